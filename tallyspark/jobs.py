@@ -158,3 +158,149 @@ def price_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarterly plan billing report of every company."""
     return plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
+
+
+def billing_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import report_views
+    report = plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
+    return report_views.billing_kpis(report)
+
+
+def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import report_views
+    report = plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
+    return report_views.format_report(report)
+
+
+# --- contracts ---------------------------------------------------------------
+
+def _companies(spark, d):
+    return T.read_companies(spark, d)
+
+
+def _taxonomy(spark, d):
+    return T.read_taxonomy(spark, d)
+
+
+def _contract_inputs(spark, d):
+    return _events(spark, d), _companies(spark, d), _taxonomy(spark, d)
+
+
+def flatten_contract_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.flatten_contract_terms(_companies(spark, tables_dir))
+
+
+def classify_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.classify_events(_events(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def active_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.active_contract(_events(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def latest_contract_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.latest_contract_events(_events(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def match_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.match_rules(*_contract_inputs(spark, tables_dir))
+
+
+def usage_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.usage_by_rule(*_contract_inputs(spark, tables_dir))
+
+
+def contract_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    return contracts.contract_transactions(*_contract_inputs(spark, tables_dir))
+
+
+def usage_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    usage = contracts.usage_by_rule(*_contract_inputs(spark, tables_dir))
+    return contracts.usage_matrix_wide(usage, _companies(spark, tables_dir))
+
+
+def pool_shared_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts
+    usage = contracts.usage_by_rule(*_contract_inputs(spark, tables_dir))
+    return contracts.pool_shared_buckets(usage, _companies(spark, tables_dir))
+
+
+def price_graduated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import contracts, invoicing
+    usage = contracts.usage_by_rule(*_contract_inputs(spark, tables_dir))
+    return invoicing.price_graduated(usage, _companies(spark, tables_dir))
+
+
+def _months(spark, d):
+    from tallyspark.plans import contract_billing
+    return contract_billing.invoice_months(*_contract_inputs(spark, d))
+
+
+def invoice_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import invoicing
+    return invoicing.invoice_pooled(_months(spark, tables_dir))
+
+
+def invoice_itemized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import invoicing
+    return invoicing.invoice_itemized(_months(spark, tables_dir))
+
+
+def invoice_deductible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import invoicing
+    return invoicing.invoice_deductible(_months(spark, tables_dir))
+
+
+def wallet_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import invoicing
+    return invoicing.wallet_drawdown(_months(spark, tables_dir))
+
+
+def invoice_prepaid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import invoicing
+    return invoicing.invoice_prepaid(_months(spark, tables_dir))
+
+
+def payment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly payment table of every contract customer."""
+    from tallyspark.plans import contract_billing
+    return contract_billing.payment_table(*_contract_inputs(spark, tables_dir), unit=REPORT_UNIT)
+
+
+def revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import contract_billing
+    return contract_billing.revenue_by_currency(contract_billing.monthly_invoices(*_contract_inputs(spark, tables_dir)))
+
+
+def uncovered_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import contract_billing
+    return contract_billing.uncovered_usage(_events(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def unpriced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import contract_billing
+    return contract_billing.unpriced_usage(_events(spark, tables_dir), _plans(spark, tables_dir),
+                                           _companies(spark, tables_dir))
+
+
+def plan_contract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import contract_billing
+    events, companies, taxonomy = _contract_inputs(spark, tables_dir)
+    plans = _plans(spark, tables_dir)
+    report = plan_billing.plan_billing_report(events, plans, "MONTH")
+    invoices = contract_billing.monthly_invoices(events, companies, taxonomy)
+    return contract_billing.plan_contract_reconciliation(report, invoices, plans, companies)
+
+
+def dated_minimum_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.plans import contract_billing
+    return contract_billing.dated_minimum_statement(_events(spark, tables_dir),
+                                                    T.read_table(spark, tables_dir, "minimum_schedule"))
