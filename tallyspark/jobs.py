@@ -304,3 +304,38 @@ def dated_minimum_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.plans import contract_billing
     return contract_billing.dated_minimum_statement(_events(spark, tables_dir),
                                                     T.read_table(spark, tables_dir, "minimum_schedule"))
+
+
+# --- uploaded files, stores and streams ------------------------------------------
+
+def _store_key(tables_dir: str) -> str:
+    import hashlib
+    return hashlib.sha256(tables_dir.encode("utf-8")).hexdigest()[:16]
+
+
+def _event_file_stores(spark, tables_dir):
+    from tallyspark.session import shared_path
+    key = _store_key(tables_dir)
+    return shared_path(spark, key, "ingested_events"), shared_path(spark, key, "quarantine")
+
+
+def ingest_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every uploaded file into the event store; return the stored rows of those files."""
+    from pyspark.sql import functions as F
+    from tallyspark.sources import event_files
+    files = T.read_table(spark, tables_dir, "event_files")
+    events_path, quarantine_path = _event_file_stores(spark, tables_dir)
+    event_files.load_event_files(files, events_path, quarantine_path)
+    stored = spark.read.parquet(events_path)
+    loaded = files.select(F.col("file_name").alias("source_file"))
+    return stored.join(loaded, "source_file", "left_semi").select(*event_files.INGESTED_COLUMNS)
+
+
+def quarantine_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every uploaded file; return the quarantined files and records."""
+    from tallyspark.sources import event_files
+    files = T.read_table(spark, tables_dir, "event_files")
+    events_path, quarantine_path = _event_file_stores(spark, tables_dir)
+    event_files.load_event_files(files, events_path, quarantine_path)
+    stored = spark.read.parquet(quarantine_path)
+    return stored.join(files.select("file_name"), "file_name", "left_semi").select(*event_files.QUARANTINE_COLUMNS)
