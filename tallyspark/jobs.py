@@ -339,3 +339,79 @@ def quarantine_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     event_files.load_event_files(files, events_path, quarantine_path)
     stored = spark.read.parquet(quarantine_path)
     return stored.join(files.select("file_name"), "file_name", "left_semi").select(*event_files.QUARANTINE_COLUMNS)
+
+
+def streaming_monthly_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the event log through the live session counter; return its current table."""
+    from tallyspark.session import shared_path
+    from tallyspark.streaming import sessions
+    key = _store_key(tables_dir)
+    target = shared_path(spark, key, "live_monthly_sessions")
+    sessions.run_monthly_sessions(spark, tables_dir, shared_path(spark, key, "live_monthly_sessions_checkpoint"),
+                                  target, file_glob="usage_events.parquet")
+    return spark.read.parquet(target)
+
+
+def stream_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the uploaded files into the event store; return the stored rows of those files."""
+    from pyspark.sql import functions as F
+    from tallyspark.session import shared_path
+    from tallyspark.sources import event_files
+    from tallyspark.streaming import files as file_stream
+    key = _store_key(tables_dir)
+    events_path = shared_path(spark, key, "streamed_events")
+    quarantine_path = shared_path(spark, key, "streamed_quarantine")
+    file_stream.run_file_ingest(spark, tables_dir, shared_path(spark, key, "streamed_events_checkpoint"),
+                                events_path, quarantine_path, file_glob="event_files.parquet")
+    files = T.read_table(spark, tables_dir, "event_files").select(F.col("file_name").alias("source_file"))
+    stored = spark.read.parquet(events_path)
+    return stored.join(files, "source_file", "left_semi").select(*event_files.INGESTED_COLUMNS)
+
+
+def _usage_store(spark, tables_dir):
+    from tallyspark.session import shared_path
+    return shared_path(spark, _store_key(tables_dir), "monthly_usage")
+
+
+def materialize_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the whole unpriced monthly usage store; return its rows."""
+    from tallyspark.plans import stores
+    return stores.materialize_monthly_usage(_events(spark, tables_dir), _plans(spark, tables_dir),
+                                            _usage_store(spark, tables_dir))
+
+
+def restate_late_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restate the company-months touched by events that arrived after the default checkpoint."""
+    from tallyspark.plans import stores
+    from tallyspark.session import shared_path
+    return stores.run_restatement(spark, _events(spark, tables_dir), _plans(spark, tables_dir),
+                                  _usage_store(spark, tables_dir),
+                                  shared_path(spark, _store_key(tables_dir), "restatement_checkpoint"),
+                                  since=RESTATE_AFTER)
+
+
+def monthly_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice every company-month and store the invoices table; return its rows."""
+    from tallyspark.plans import contract_billing, stores
+    from tallyspark.session import shared_path
+    target = shared_path(spark, _store_key(tables_dir), "invoices")
+    stores.write_invoices(contract_billing.monthly_invoices(*_contract_inputs(spark, tables_dir)), target)
+    return spark.read.schema(stores.INVOICES).parquet(target).select(*stores.INVOICE_COLUMNS)
+
+
+def close_billing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close the default month: store its invoices, replacing an earlier close of it."""
+    from tallyspark.plans import stores
+    from tallyspark.session import shared_path
+    target = shared_path(spark, _store_key(tables_dir), "closed_invoices")
+    return stores.close_billing_month(*_contract_inputs(spark, tables_dir), CLOSE_MONTH, target)
+
+
+def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import quality
+    return quality.event_quality_report(_events(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def unmapped_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import quality
+    return quality.unmapped_event_names(_events(spark, tables_dir), _taxonomy(spark, tables_dir))

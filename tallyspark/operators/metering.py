@@ -257,9 +257,8 @@ def custom_monthly(events: DataFrame, meters: DataFrame) -> DataFrame:
     sub = ev.join(checked_broadcast(meters), "company_id").withColumn(
         "month", periods.month_start()).withColumn("day", periods.event_date())
     if len(pairs) > 1:
-        from tallyspark.session import checkpoint_dir
-        checkpoint_dir(spark)
-        sub = sub.checkpoint()
+        from tallyspark.session import checkpointed
+        sub = checkpointed(sub)
     branches = []
     for pair in pairs:
         branch = sub.where((F.col("custom_aggregate") == F.lit(pair["custom_aggregate"]))

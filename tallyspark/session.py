@@ -58,3 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), "tallyspark", *parts)
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    Used where a result is both read and then written over the same store,
+    and where several branches would otherwise recompute the same input.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
