@@ -415,3 +415,17 @@ def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.operators import quality
     return quality.unmapped_event_names(_events(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def breakdown_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan action counts per company and service for the default month."""
+    from tallyspark.operators import breakdown
+    return breakdown.breakdown_actions(_events(spark, tables_dir), _plans(spark, tables_dir), BREAKDOWN_UNIT,
+                                       BREAKDOWN_PERIOD)
+
+
+def breakdown_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sessions per company and service for the default month."""
+    from tallyspark.operators import breakdown
+    return breakdown.breakdown_sessions(_events(spark, tables_dir), _plans(spark, tables_dir), BREAKDOWN_UNIT,
+                                        BREAKDOWN_PERIOD)

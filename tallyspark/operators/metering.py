@@ -107,7 +107,8 @@ def matches_meter(m) -> F.Column:
              .otherwise(F.lit(False)))
 
 
-def metered_events(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False) -> DataFrame:
+def metered_events(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid events paired with each meter entry of their company that they match.
 
     ``company_meters`` holds one row per company with an array ``meters`` of
@@ -116,12 +117,14 @@ def metered_events(events: DataFrame, company_meters: DataFrame, include_unmeter
     rows.  With ``include_unmetered`` companies absent from ``company_meters``
     are metered by the default event.
     """
+    extra = [c for c in keep if c not in ("event_name", "service_name")]
     ev = valid_events(events).select("company_id", periods.month_start().alias("month"),
-                                     periods.event_date().alias("day"), "event_name", "service_name", "session_id")
+                                     periods.event_date().alias("day"), "event_name", "service_name", "session_id",
+                                     *extra)
     cm = checked_broadcast(company_meters.select("company_id", "meters"))
     joined = ev.join(cm, "company_id", "left" if include_unmetered else "inner")
     meters = F.coalesce(F.col("meters"), default_meters()) if include_unmetered else F.col("meters")
-    return joined.select("company_id", "month", "day", "session_id",
+    return joined.select("company_id", "month", "day", "session_id", *keep,
                          F.explode(F.filter(meters, matches_meter)).alias("m"))
 
 
@@ -216,22 +219,21 @@ def usage_per_service_period(events: DataFrame, plans: DataFrame, unit: str = "M
 # Custom meters: a plan's own aggregate and filter, stored as Spark SQL text.
 # ---------------------------------------------------------------------------
 
-def custom_meters(plans: DataFrame, by_precedence: bool = False) -> DataFrame:
-    """Companies whose plan carries its own SQL: (company_id, custom_aggregate, custom_filter).
+def has_custom_sql(rules: F.Column | None = None) -> F.Column:
+    br = rules if rules is not None else F.col("billing_rules")
+    return (F.coalesce(F.length(br["action_expression"]), F.lit(0)) > 0) | \
+        (F.coalesce(F.length(br["additional_filters"]), F.lit(0)) > 0)
 
-    With ``by_precedence`` only plans whose meter source resolves to 'custom'
-    are kept; otherwise every governing plan with SQL text.
+
+def sql_meters(governing: DataFrame) -> DataFrame:
+    """(company_id, custom_aggregate, custom_filter) of governing plans carrying SQL text.
+
+    The filter is ``additional_filters`` without its leading 'AND' (NULL: every
+    event); the aggregate defaults to distinct sessions of the default event.
     """
-    pm = plan_meters(plans)
-    if by_precedence:
-        pm = pm.where(F.col("meter_source") == "custom")
-        return pm.select("company_id", "custom_aggregate", "custom_filter")
-    gp = governing_plans(plans)
     br = F.col("billing_rules")
-    has_sql = (F.coalesce(F.length(br["action_expression"]), F.lit(0)) > 0) | \
-              (F.coalesce(F.length(br["additional_filters"]), F.lit(0)) > 0)
     stripped = F.trim(F.regexp_replace(F.coalesce(br["additional_filters"], F.lit("")), r"(?i)^\s*AND\s+", ""))
-    return gp.where(has_sql).select(
+    return governing.where(has_custom_sql()).select(
         "company_id",
         F.coalesce(F.nullif(br["action_expression"], F.lit("")),
                    F.lit(f"COUNT(DISTINCT CASE WHEN event_name = '{DEFAULT_EVENT}' THEN session_id END)"))
@@ -239,6 +241,18 @@ def custom_meters(plans: DataFrame, by_precedence: bool = False) -> DataFrame:
         F.nullif(stripped, F.lit("")).alias("custom_filter"))
 
 
+def custom_meters(plans: DataFrame, by_precedence: bool = False) -> DataFrame:
+    """Companies whose plan carries its own SQL: (company_id, custom_aggregate, custom_filter).
+
+    With ``by_precedence`` only plans whose meter source resolves to 'custom'
+    are kept; otherwise every governing plan with SQL text.
+    """
+    if by_precedence:
+        pm = plan_meters(plans).where(F.col("meter_source") == "custom")
+        return pm.select("company_id", "custom_aggregate", "custom_filter")
+    return sql_meters(governing_plans(plans))
+
+
 def custom_monthly(events: DataFrame, meters: DataFrame) -> DataFrame:
     """Evaluate each company's stored aggregate over its filtered monthly events.
 
