@@ -429,3 +429,30 @@ def breakdown_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.operators import breakdown
     return breakdown.breakdown_sessions(_events(spark, tables_dir), _plans(spark, tables_dir), BREAKDOWN_UNIT,
                                         BREAKDOWN_PERIOD)
+
+
+# --- terms upkeep --------------------------------------------------------------
+
+def validate_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import terms
+    return terms.validate_plans(_plans(spark, tables_dir))
+
+
+def validate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import terms
+    return terms.validate_contracts(_companies(spark, tables_dir))
+
+
+def flatten_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import terms
+    return terms.flatten_plans(_plans(spark, tables_dir))
+
+
+def normalize_plan_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import terms
+    return terms.normalize_plan_forms(T.read_table(spark, tables_dir, "plan_forms"))
+
+
+def assign_plan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import plan_ids
+    return plan_ids.assign_plan_ids(T.read_table(spark, tables_dir, "plan_forms"), _plans(spark, tables_dir))
