@@ -456,3 +456,34 @@ def normalize_plan_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_plan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.operators import plan_ids
     return plan_ids.assign_plan_ids(T.read_table(spark, tables_dir, "plan_forms"), _plans(spark, tables_dir))
+
+
+def _change_inputs(spark, d):
+    return (T.read_table(spark, d, "term_changes"), _plans(spark, d), _companies(spark, d))
+
+
+def apply_term_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all change batches: store outcomes and both new snapshots; return the outcomes."""
+    from tallyspark.operators import changes
+    from tallyspark.session import checkpointed, shared_path
+    from tallyspark.sources import stores
+    change_rows, plans, companies = _change_inputs(spark, tables_dir)
+    key = _store_key(tables_dir)
+    evaluated = checkpointed(changes.evaluate_changes(change_rows, plans, companies))
+    outcomes = evaluated.select("change_id", "batch_id", "target", "op", "record_id", "outcome")
+    outcomes.write.mode("overwrite").options(**stores.COMMIT).parquet(shared_path(spark, key, "change_outcomes"))
+    changes.plan_snapshot(evaluated, plans).write.mode("overwrite").options(**stores.COMMIT).parquet(
+        shared_path(spark, key, "plans_snapshot"))
+    changes.company_snapshot(evaluated, companies).write.mode("overwrite").options(**stores.COMMIT).parquet(
+        shared_path(spark, key, "companies_snapshot"))
+    return spark.read.parquet(shared_path(spark, key, "change_outcomes"))
+
+
+def plans_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import changes
+    return changes.plan_summary(changes.plans_after_changes(*_change_inputs(spark, tables_dir)))
+
+
+def companies_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tallyspark.operators import changes
+    return changes.company_summary(changes.companies_after_changes(*_change_inputs(spark, tables_dir)))
