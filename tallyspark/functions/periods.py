@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 UNITS = {"MONTH": "MM", "QUARTER": "quarter", "YEAR": "year"}
 
 
+QUARTER_LABELS_SQL = """
+SELECT company_id, event_timestamp, session_id,
+       CAST(year(event_timestamp) AS INTEGER) AS year, CAST(month(event_timestamp) AS INTEGER) AS month,
+       CAST(date_trunc('quarter', event_timestamp) AS DATE) AS period_start,
+       strftime(event_timestamp, '%Y') || '-Q' || CAST(quarter(event_timestamp) AS VARCHAR) AS time_label
+FROM usage_events
+WHERE event_timestamp IS NOT NULL
+"""
+
+
 def normalize_unit(unit: str) -> str:
     """MONTH, QUARTER or YEAR in any letter case; anything else raises."""
     if not isinstance(unit, str) or unit.upper() not in UNITS:

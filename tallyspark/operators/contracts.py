@@ -22,6 +22,30 @@ NO_COMPANY = "NO_COMPANY"
 
 
 
+CLASSIFIED_EVENTS_SQL = """
+SELECT e.company_id, e.event_timestamp, e.service_name, e.event_name, e.flow_id, e.form_name, e.session_id,
+       e.ingested_at, t.billable_event
+FROM usage_events e LEFT JOIN event_taxonomy t ON t.raw_event_name = e.event_name
+"""
+
+EVENT_CONTRACTS_SQL = """
+SELECT e.company_id, e.event_timestamp, e.service_name, e.event_name, e.flow_id, e.form_name, e.session_id,
+       e.ingested_at,
+       CASE WHEN c.company_id IS NOT NULL AND e.company_id <> '' THEN CAST(list_min(list_filter(
+         range(len(c.contract_configurations)),
+         lambda i: c.contract_configurations[i + 1].contract_start_date <= CAST(e.event_timestamp AS DATE)
+          AND CAST(e.event_timestamp AS DATE) <= c.contract_configurations[i + 1].contract_end_date)) AS INTEGER)
+       END AS contract_idx,
+       CASE WHEN c.company_id IS NULL OR e.company_id = '' THEN 'NO_COMPANY'
+            WHEN e.event_timestamp IS NULL OR list_min(list_filter(
+              range(len(c.contract_configurations)),
+              lambda i: c.contract_configurations[i + 1].contract_start_date <= CAST(e.event_timestamp AS DATE)
+               AND CAST(e.event_timestamp AS DATE) <= c.contract_configurations[i + 1].contract_end_date)) IS NULL
+            THEN 'NO_ACTIVE_CONTRACT' ELSE 'OK' END AS contract_status
+FROM usage_events e LEFT JOIN company_contracts c ON c.company_id = e.company_id
+"""
+
+
 def flatten_contract_terms(companies: DataFrame) -> DataFrame:
     """One row per tier of every rule of every contract, with 0-based positions.
 

@@ -19,6 +19,28 @@ from tallyspark.operators.plan_terms import DEFAULT_EVENT, plan_meters
 INTERNAL_SERVICES = ["gateway", "client_api", "onboarding"]
 
 
+# Events of one company in the first quarter of 2025, both ends inclusive.
+COMPANY_QUARTER_EVENTS_SQL = """
+SELECT company_id, event_timestamp, service_name, event_name, flow_id, form_name, session_id, ingested_at
+FROM usage_events
+WHERE company_id = '66c6718ba80ac8d436a1d9ae'
+  AND CAST(event_timestamp AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+"""
+
+SECOND_QUARTER_2025_EVENTS_SQL = """
+SELECT company_id, event_timestamp, service_name, event_name, flow_id, form_name, session_id, ingested_at
+FROM usage_events
+WHERE CAST(date_trunc('quarter', event_timestamp) AS DATE) = DATE '2025-04-01'
+"""
+
+CUSTOMER_SERVICE_EVENTS_SQL = """
+SELECT company_id, event_timestamp, COALESCE(NULLIF(service_name, ''), 'unknown') AS service_name, event_name,
+       flow_id, form_name, session_id, ingested_at
+FROM usage_events
+WHERE COALESCE(NULLIF(service_name, ''), 'unknown') NOT IN ('gateway', 'client_api', 'onboarding')
+"""
+
+
 def ts_literal(day: dt.date) -> F.Column:
     """Midnight UTC of ``day`` as a zone-less timestamp literal."""
     return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")

@@ -27,6 +27,38 @@ HAVING COUNT(DISTINCT CASE WHEN event_name = 'send_create_session_request' THEN
 """
 
 
+QUARTERLY_SESSION_ROLLUP_SQL = """
+WITH monthly AS (
+  SELECT company_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month,
+         COUNT(DISTINCT session_id) AS sessions
+  FROM usage_events
+  WHERE company_id IS NOT NULL AND company_id <> '' AND event_timestamp IS NOT NULL AND event_name = 'send_create_session_request'
+  GROUP BY 1, 2 HAVING COUNT(DISTINCT session_id) > 0
+)
+SELECT company_id, CAST(date_trunc('quarter', month) AS DATE) AS period_start,
+       strftime(month, '%Y') || '-Q' || CAST(quarter(month) AS VARCHAR) AS time_label,
+       CAST(SUM(sessions) AS BIGINT) AS transaction_count
+FROM monthly GROUP BY 1, 2, 3
+"""
+
+QUARTERLY_ACTIVE_DAYS_SQL = """
+SELECT company_id, CAST(date_trunc('quarter', event_timestamp) AS DATE) AS period_start,
+       COUNT(DISTINCT CAST(event_timestamp AS DATE)) AS active_days
+FROM usage_events
+WHERE company_id IS NOT NULL AND company_id <> '' AND event_timestamp IS NOT NULL AND event_name = 'send_create_session_request'
+GROUP BY 1, 2
+"""
+
+QUARTERLY_ACTIVE_SPAN_SQL = """
+SELECT company_id, CAST(date_trunc('quarter', event_timestamp) AS DATE) AS period_start,
+       CAST(date_diff('day', MIN(CAST(event_timestamp AS DATE)), MAX(CAST(event_timestamp AS DATE))) + 1 AS INTEGER)
+         AS span_days
+FROM usage_events
+WHERE company_id IS NOT NULL AND company_id <> '' AND event_timestamp IS NOT NULL AND event_name = 'send_create_session_request'
+GROUP BY 1, 2
+"""
+
+
 def valid_events(events: DataFrame) -> DataFrame:
     """Events that can be billed: a non-empty company and a timestamp."""
     return events.where(non_empty(F.col("company_id")) & F.col("event_timestamp").isNotNull())

@@ -17,6 +17,25 @@ DEFAULT_EVENT = "send_create_session_request"
 METER_ENTRY = "struct<kind:string,match_value:string,weight:decimal(18,4)>"
 
 
+ATTACHED_PLANS_SQL = """
+WITH companies AS (
+  SELECT DISTINCT company_id FROM usage_events WHERE company_id IS NOT NULL AND company_id <> ''
+), first_plan AS (
+  SELECT bqCompanyId AS company_id, MIN(plan_idx) AS plan_idx
+  FROM billing_plans WHERE bqCompanyId IS NOT NULL AND bqCompanyId <> '' GROUP BY 1
+)
+SELECT c.company_id, f.plan_idx IS NOT NULL AS has_plan, f.plan_idx, p.companyID, p.currency,
+       p.billing_rules.pricing_model AS pricing_model
+FROM companies c LEFT JOIN first_plan f USING (company_id) LEFT JOIN billing_plans p ON p.plan_idx = f.plan_idx
+"""
+
+CUSTOMER_DIRECTORY_SQL = """
+SELECT 'plan' AS source, companyID AS company_id, companyname AS company_name FROM billing_plans
+UNION ALL
+SELECT 'company' AS source, company_id, company_name FROM company_contracts
+"""
+
+
 def non_empty(col) -> F.Column:
     return col.isNotNull() & (col != F.lit(""))
 

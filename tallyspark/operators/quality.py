@@ -10,6 +10,36 @@ from tallyspark.operators.joins import checked_broadcast
 from tallyspark.operators.plan_terms import non_empty
 
 
+EVENT_QUALITY_SQL = """
+WITH groups AS (
+  SELECT company_id, event_timestamp, service_name, event_name, flow_id, form_name, session_id, ingested_at,
+         COUNT(*) AS n
+  FROM usage_events GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', ingested_at) AS DATE) AS arrival_month,
+       CAST(SUM(n) AS BIGINT) AS rows,
+       CAST(SUM(n - 1) AS BIGINT) AS repeated_rows,
+       CAST(SUM(CASE WHEN company_id IS NULL OR company_id = '' THEN n ELSE 0 END) AS BIGINT) AS missing_company,
+       CAST(SUM(CASE WHEN event_timestamp IS NULL THEN n ELSE 0 END) AS BIGINT) AS missing_timestamp,
+       CAST(SUM(CASE WHEN session_id IS NULL THEN n ELSE 0 END) AS BIGINT) AS missing_session,
+       CAST(SUM(CASE WHEN event_name NOT IN (SELECT raw_event_name FROM event_taxonomy) THEN n ELSE 0 END) AS BIGINT)
+         AS unmapped_events,
+       CAST(SUM(CASE WHEN event_timestamp IS NOT NULL
+                      AND ingested_at >= date_trunc('month', event_timestamp) + INTERVAL 1 MONTH
+                     THEN n ELSE 0 END) AS BIGINT) AS closed_month_arrivals,
+       CAST(SUM(CASE WHEN ingested_at < event_timestamp THEN n ELSE 0 END) AS BIGINT) AS early_arrivals
+FROM groups GROUP BY 1
+"""
+
+UNMAPPED_EVENT_NAMES_SQL = """
+SELECT event_name, COUNT(*) AS rows, COUNT(DISTINCT NULLIF(company_id, '')) AS companies,
+       MIN(event_timestamp) AS first_seen, MAX(event_timestamp) AS last_seen
+FROM usage_events
+WHERE event_name NOT IN (SELECT raw_event_name FROM event_taxonomy)
+GROUP BY 1
+"""
+
+
 def event_quality_report(events: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Per arrival month: repeated rows, missing keys, unmapped names, late and early arrivals.
 

@@ -14,6 +14,38 @@ from tallyspark.operators.joins import checked_broadcast
 from tallyspark.operators.plan_terms import governing_plans
 
 
+DATED_MINIMUM_STATEMENT_SQL = """
+WITH usage AS (
+  SELECT company_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month,
+         COUNT(DISTINCT CASE WHEN event_name = 'send_create_session_request' THEN session_id END) AS sessions
+  FROM usage_events
+  WHERE company_id IS NOT NULL AND company_id <> '' AND event_timestamp IS NOT NULL AND company_id IN (SELECT company_id FROM minimum_schedule)
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT u.*, s.unit_price, s.monthly_floor, s.currency,
+         ROW_NUMBER() OVER (PARTITION BY u.company_id, u.month
+                            ORDER BY s.effective_from DESC, s.monthly_floor DESC, s.unit_price DESC) AS rn
+  FROM usage u JOIN minimum_schedule s ON s.company_id = u.company_id AND s.effective_from <= u.month
+)
+SELECT company_id, month, CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER) AS month_of_year,
+       sessions AS transaction_count,
+       CAST(GREATEST(CAST(sessions AS DECIMAL(20, 0)) * CAST(unit_price AS DECIMAL(18, 6)), monthly_floor)
+            AS DECIMAL(28, 6)) AS payment,
+       currency
+FROM ranked WHERE rn = 1
+"""
+
+UNPRICED_USAGE_SQL = """
+SELECT company_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month,
+       COUNT(DISTINCT session_id) AS sessions,
+       company_id IN (SELECT company_id FROM company_contracts) AS has_contract_document
+FROM usage_events
+WHERE company_id IS NOT NULL AND company_id <> '' AND event_timestamp IS NOT NULL AND event_name = 'send_create_session_request'
+  AND company_id NOT IN (SELECT bqCompanyId FROM billing_plans WHERE bqCompanyId IS NOT NULL)
+GROUP BY 1, 2 HAVING COUNT(DISTINCT session_id) > 0
+"""
+
+
 def invoice_months(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """All contract-month invoices with their inputs (see ``invoicing.contract_months``)."""
     rule_usage = contracts.usage_by_rule(events, companies, taxonomy)
