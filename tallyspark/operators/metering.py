@@ -305,7 +305,9 @@ def custom_monthly(events: DataFrame, meters: DataFrame) -> DataFrame:
     do not rescan the log.
     Columns: company_id, month, usage, first_day, last_day.
     """
-    pairs = meters.select("custom_aggregate", "custom_filter").distinct().collect()
+    pairs = sorted({(r["custom_aggregate"], r["custom_filter"])
+                    for r in meters.select("custom_aggregate", "custom_filter").collect()}, key=str)
+    pairs = [{"custom_aggregate": a, "custom_filter": f} for a, f in pairs]
     spark = events.sparkSession
     empty_schema = ("company_id string, month date, usage decimal(18,4), first_day date, last_day date")
     if not pairs:

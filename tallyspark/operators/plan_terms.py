@@ -6,6 +6,8 @@ several plans name the same id, the first listed (lowest ``plan_idx``) wins.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,23 @@ def non_empty(col) -> F.Column:
     return col.isNotNull() & (col != F.lit(""))
 
 
+_GOVERNING: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+_METERS: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def governing_plans(plans: DataFrame) -> DataFrame:
-    """One plan per non-empty bqCompanyId: the lowest plan_idx, as ``company_id``."""
-    metered = plans.where(non_empty(F.col("bqCompanyId")))
-    cols = [c for c in plans.columns]
-    best = (metered.groupBy("bqCompanyId")
-            .agg(F.min_by(F.struct(*cols), F.col("plan_idx")).alias("p")))
-    return best.select(F.col("bqCompanyId").alias("company_id"), "p.*")
+    """One plan per non-empty bqCompanyId: the lowest plan_idx, as ``company_id``.
+
+    Built once per input DataFrame and reused by every step of a job.
+    """
+    if plans in _GOVERNING:
+        return _GOVERNING[plans]
+    metered = plans.where("bqCompanyId IS NOT NULL AND bqCompanyId <> ''")
+    cols = ", ".join(f"`{c}`" for c in plans.columns)
+    best = metered.groupBy("bqCompanyId").agg(F.expr(f"min_by(struct({cols}), plan_idx)").alias("p"))
+    out = best.select(F.col("bqCompanyId").alias("company_id"), "p.*")
+    _GOVERNING[plans] = out
+    return out
 
 
 def meter_source_col(rules: F.Column | None = None) -> F.Column:
@@ -98,32 +110,74 @@ def meter_entries_col(source: F.Column, rules: F.Column | None = None) -> F.Colu
              .otherwise(F.array().cast(f"array<{METER_ENTRY}>")))
 
 
+# The billing precedence, as one SQL expression over ``billing_rules``.
+METER_SOURCE_SQL = """
+CASE WHEN coalesce(size(billing_rules.service_pricing), 0) > 0 THEN 'service_pricing'
+     WHEN coalesce(size(billing_rules.weighted_actions), 0) > 0 THEN 'weighted_actions'
+     WHEN coalesce(length(billing_rules.action_expression), 0) > 0
+       OR coalesce(length(billing_rules.additional_filters), 0) > 0 THEN 'custom'
+     WHEN billing_rules.weighted_events IS NOT NULL THEN 'weighted_events'
+     WHEN billing_rules.service_name_filters IS NOT NULL THEN 'service_name_filters'
+     WHEN coalesce(length(billing_rules.event_name_filter), 0) > 0 THEN 'event_name_filter'
+     ELSE 'default' END
+"""
+
+
+def _entry_sql(kind: str, value: str, weight: str) -> str:
+    return (f"named_struct('kind', '{kind}', 'match_value', CAST({value} AS STRING), "
+            f"'weight', CAST({weight} AS DECIMAL(18,4)))")
+
+
+def _summed_sql(entries: str, name: str, weight: str) -> str:
+    return (f"transform(array_distinct(transform({entries}, e -> e.{name})), n -> "
+            + _entry_sql("event", "n", f"aggregate(filter({entries}, e -> e.{name} <=> n), CAST(0 AS DECIMAL(18,4)), "
+                                        f"(acc, e) -> CAST(acc + e.{weight} AS DECIMAL(18,4)))") + ")")
+
+
+# What each meter source counts, as one SQL expression of ``meter_source``.
+METER_ENTRIES_SQL = f"""
+CASE meter_source
+  WHEN 'service_pricing' THEN transform(map_keys(billing_rules.service_pricing), k -> {_entry_sql("service", "k", "1")})
+  WHEN 'weighted_actions' THEN {_summed_sql("billing_rules.weighted_actions", "event_name", "weight")}
+  WHEN 'weighted_events' THEN {_summed_sql("map_entries(billing_rules.weighted_events)", "key", "value")}
+  WHEN 'service_name_filters' THEN transform(array_distinct(billing_rules.service_name_filters),
+                                             s -> {_entry_sql("service", "s", "1")})
+  WHEN 'event_name_filter' THEN array({_entry_sql("event", "billing_rules.event_name_filter", "1")})
+  WHEN 'default' THEN array({_entry_sql("event", f"'{DEFAULT_EVENT}'", "1")})
+  ELSE CAST(array() AS ARRAY<{METER_ENTRY}>) END
+"""
+
+CUSTOM_AGGREGATE_SQL = f"""
+CASE WHEN meter_source = 'custom' THEN coalesce(nullif(billing_rules.action_expression, ''),
+  'COUNT(DISTINCT CASE WHEN event_name = ''{DEFAULT_EVENT}'' THEN session_id END)') END
+"""
+
+CUSTOM_FILTER_SQL = r"""
+CASE WHEN meter_source = 'custom'
+     THEN nullif(trim(regexp_replace(coalesce(billing_rules.additional_filters, ''), '(?i)^\\s*AND\\s+', '')), '') END
+"""
+
+
 def plan_meters(plans: DataFrame) -> DataFrame:
     """One row per metered company with its governing plan's meter.
 
     Columns: company_id, plan_idx, meter_source, meters (array of
     kind/match_value/weight), custom_aggregate, custom_filter, plus the
     plan's pricing fields.  This compact, one-row-per-company table is what
-    the event log is joined to.
+    the event log is joined to.  Built once per input DataFrame.
     """
+    if plans in _METERS:
+        return _METERS[plans]
     gp = governing_plans(plans)
-    src = meter_source_col()
-    br = F.col("billing_rules")
-    custom_filter = F.regexp_replace(F.coalesce(br["additional_filters"], F.lit("")), r"(?i)^\s*AND\s+", "")
-    return (gp.withColumn("meter_source", src)
-              .withColumn("meters", meter_entries_col(F.col("meter_source")))
-              .withColumn("custom_aggregate",
-                          F.when(F.col("meter_source") == "custom",
-                                 F.coalesce(F.nullif(br["action_expression"], F.lit("")),
-                                            F.lit(f"COUNT(DISTINCT CASE WHEN event_name = '{DEFAULT_EVENT}' "
-                                                  "THEN session_id END)"))))
-              .withColumn("custom_filter",
-                          F.when(F.col("meter_source") == "custom",
-                                 F.nullif(F.trim(custom_filter), F.lit(""))))
-              .select("company_id", "plan_idx", "meter_source", "meters", "custom_aggregate", "custom_filter",
-                      "SingalActionCost", "minMonthlyCost", "currency", "levels",
-                      br["pricing_model"].alias("pricing_model"),
-                      br["service_pricing"].alias("service_pricing")))
+    out = (gp.withColumn("meter_source", F.expr(METER_SOURCE_SQL))
+             .select("company_id", "plan_idx", "meter_source", F.expr(METER_ENTRIES_SQL).alias("meters"),
+                     F.expr(CUSTOM_AGGREGATE_SQL).alias("custom_aggregate"),
+                     F.expr(CUSTOM_FILTER_SQL).alias("custom_filter"),
+                     "SingalActionCost", "minMonthlyCost", "currency", "levels",
+                     F.col("billing_rules.pricing_model").alias("pricing_model"),
+                     F.col("billing_rules.service_pricing").alias("service_pricing")))
+    _METERS[plans] = out
+    return out
 
 
 def resolve_meters(plans: DataFrame) -> DataFrame:
