@@ -159,3 +159,41 @@ def test_session_stream_counts_late_events(spark, data_root):
     streamed = spark.read.parquet(f"{out}/sessions")
     batch = metering.usage_by_event(events)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_plan_and_company_documents_round_trip(spark, data_root):
+    import os
+    from tallyspark.sources import documents
+    folder = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="tallyspark-test-")
+    plans = tables.read_plans(spark, folder).orderBy("plan_idx")
+    docs = [json.loads(r) for r in plans.drop("plan_idx").toJSON().collect()]
+    with open(os.path.join(out, "plans.json"), "w", encoding="utf-8") as fh:
+        json.dump(docs, fh, ensure_ascii=False)
+    back = documents.read_plan_documents(spark, os.path.join(out, "plans.json"))
+    positions = {r.plan_idx: i for i, r in enumerate(plans.select("plan_idx").collect())}
+
+    def rendered(df, renumber=False):
+        rows = df.select("plan_idx", F.to_json(F.struct(*[c for c in df.columns if c != "plan_idx"])).alias("j"))
+        return sorted((positions[r.plan_idx] if renumber else r.plan_idx, r.j) for r in rows.collect())
+
+    assert rendered(back) == rendered(plans, renumber=True)
+    companies = tables.read_companies(spark, folder)
+    with open(os.path.join(out, "companies.json"), "w", encoding="utf-8") as fh:
+        json.dump([json.loads(r) for r in companies.toJSON().collect()], fh, ensure_ascii=False)
+    again = documents.read_company_documents(spark, os.path.join(out, "companies.json"))
+
+    def as_json(df):
+        return sorted(r.j for r in df.select(F.to_json(F.struct(*df.columns)).alias("j")).collect())
+
+    assert as_json(again) == as_json(companies)
+
+
+def test_append_events_partitions_by_month(spark, golden_events):
+    from tallyspark.sources import documents
+    out = tempfile.mkdtemp(prefix="tallyspark-test-")
+    documents.append_events(golden_events, f"{out}/events")
+    stored = spark.read.parquet(f"{out}/events")
+    assert stored.count() == golden_events.count()
+    assert {r.event_month for r in stored.select("event_month").distinct().collect()} == {
+        dt.date(2026, 1, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1)}
