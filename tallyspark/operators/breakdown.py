@@ -103,14 +103,15 @@ def breakdown_sessions(events: DataFrame, plans: DataFrame, unit: str, period_st
     """
     ev = _period_events(events, unit, period_start, service, date_from, date_to)
     ev = metering.valid_events(ev).select(
-        "company_id", "event_name", "session_id", periods.event_date().alias("day"),
-        F.coalesce(F.nullif(F.col("service_name"), F.lit("")), F.lit("unknown")).alias("service_name"))
+        "company_id", "event_name", "service_name", "session_id", periods.event_date().alias("day"),
+        F.coalesce(F.nullif(F.col("service_name"), F.lit("")), F.lit("unknown")).alias("shown_service"))
     bm = checked_broadcast(breakdown_meters(plans))
     joined = ev.join(bm, "company_id", "left")
     keep = (F.when(F.col("mode").isNull() | (F.col("mode") == "non_internal"),
-                   ~F.col("service_name").isin(filters.INTERNAL_SERVICES))
+                   ~F.col("shown_service").isin(filters.INTERNAL_SERVICES))
              .otherwise(F.exists(F.col("meters"), metering.matches_meter)))
-    kept = joined.where(F.coalesce(keep, F.lit(False)))
+    kept = (joined.where(F.coalesce(keep, F.lit(False)))
+            .drop("service_name").withColumnRenamed("shown_service", "service_name"))
     counts = (kept.groupBy("company_id", "service_name")
               .agg(F.count_distinct("session_id").alias("action_count"),
                    F.min("day").alias("first_day"), F.max("day").alias("last_day")))

@@ -101,7 +101,7 @@ def revenue_by_currency(invoices: DataFrame) -> DataFrame:
     return (invoices.groupBy("target_month", "currency")
             .agg(F.count(F.lit(1)).alias("invoice_count"),
                  F.count_distinct("company_id").alias("companies"),
-                 F.coalesce(F.sum("final_invoice_amount"), F.lit(0)).cast("decimal(38,6)").alias("total_amount"),
+                 F.sum("final_invoice_amount").cast("decimal(38,6)").alias("total_amount"),
                  F.count_if(F.col("invoice_status") != F.lit(invoicing.SUCCESS)).alias("review_count")))
 
 

@@ -119,3 +119,30 @@ def test_contract_transactions_aliases(spark, make_companies, taxonomy):
     row = contracts.contract_transactions(ev, companies, taxonomy).first()
     assert (row.year, row.month) == (2026, 1)
     assert row.counts == {"bio_ended_count_0": 1, "bio_ended_count_1": 1, "ocr_count": 0, "rule_count": 0}
+
+
+def test_match_rules_matches_brute_force(spark, data_root):
+    from collections import Counter
+    folder = f"{data_root}/odd"
+    tax = {r["raw_event_name"]: r["billable_event"]
+           for r in pq.read_table(f"{folder}/event_taxonomy.parquet").to_pylist()}
+    docs = {r["company_id"]: r["contract_configurations"] or []
+            for r in pq.read_table(f"{folder}/company_contracts.parquet").to_pylist()}
+    expected = Counter()
+    for e in pq.read_table(f"{folder}/usage_events.parquet").to_pylist():
+        for ci, c in enumerate(docs.get(e["company_id"], [])):
+            for ri, r in enumerate(c["payment_rules"] or []):
+                if r["service_name"]:
+                    hit = r["service_name"] == e["service_name"]
+                elif r["event_name"]:
+                    hit = r["event_name"] == tax.get(e["event_name"])
+                else:
+                    hit = False
+                hit = hit and (not r["flow_id"] or e["flow_id"] in r["flow_id"])
+                hit = hit and (not r["form_name"] or r["form_name"] == e["form_name"])
+                if hit:
+                    expected[(e["company_id"], ci, ri, e["event_timestamp"], e["session_id"])] += 1
+    got = Counter((r.company_id, r.contract_idx, r.rule_idx, r.event_timestamp, r.session_id)
+                  for r in contracts.match_rules(tables.scan_events(spark, folder), tables.read_companies(spark, folder),
+                                                 tables.read_taxonomy(spark, folder)).collect())
+    assert got == expected
