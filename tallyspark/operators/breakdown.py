@@ -105,7 +105,7 @@ def breakdown_sessions(events: DataFrame, plans: DataFrame, unit: str, period_st
     ev = metering.valid_events(ev).select(
         "company_id", "event_name", "service_name", "session_id", periods.event_date().alias("day"),
         F.coalesce(F.nullif(F.col("service_name"), F.lit("")), F.lit("unknown")).alias("shown_service"))
-    bm = checked_broadcast(breakdown_meters(plans))
+    bm = checked_broadcast(breakdown_meters(plans), bound_by=governing_plans(plans))
     joined = ev.join(bm, "company_id", "left")
     keep = (F.when(F.col("mode").isNull() | (F.col("mode") == "non_internal"),
                    ~F.col("shown_service").isin(filters.INTERNAL_SERVICES))

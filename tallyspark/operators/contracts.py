@@ -112,7 +112,7 @@ def _documents(companies: DataFrame) -> DataFrame:
 
 def active_contract(events: DataFrame, companies: DataFrame) -> DataFrame:
     """Every event with the contract in force on its UTC date, or a status saying why not."""
-    docs = checked_broadcast(_documents(companies).withColumn("has_document", F.lit(True)))
+    docs = checked_broadcast(_documents(companies).withColumn("has_document", F.lit(True)), bound_by=companies)
     joined = events.join(docs, "company_id", "left")
     idx = covering_contract(F.col("contracts"), periods.event_date())
     status = (F.when(F.col("has_document").isNull() | ~non_empty(F.col("company_id")), F.lit(NO_COMPANY))
@@ -129,7 +129,7 @@ def latest_contract_events(events: DataFrame, companies: DataFrame) -> DataFrame
     docs = (_documents(companies).where(F.coalesce(F.size("contracts"), F.lit(0)) > 0)
             .select("company_id", F.element_at("contracts", -1).alias("last"),
                     (F.size("contracts") - 1).cast("int").alias("contract_idx")))
-    joined = events.join(checked_broadcast(docs), "company_id")
+    joined = events.join(checked_broadcast(docs, bound_by=companies), "company_id")
     day = periods.event_date()
     kept = joined.where((F.col("last.contract_start_date") <= day) & (day <= F.col("last.contract_end_date")))
     return kept.select(*schemas.EVENT_COLUMNS, "contract_idx")
@@ -142,7 +142,8 @@ def _all_rules(contracts: F.Column) -> F.Column:
 
 def match_rules(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Every (event, rule) pair where the event satisfies a rule of any contract of its company."""
-    docs = checked_broadcast(_documents(companies).select("company_id", _all_rules(F.col("contracts")).alias("rules")))
+    docs = checked_broadcast(_documents(companies).select("company_id", _all_rules(F.col("contracts")).alias("rules")),
+                             bound_by=companies)
     ev = classify_events(events, taxonomy).join(docs, "company_id")
     pairs = ev.select("*", F.explode(F.filter("rules", lambda x: rule_matches(x["r"]))).alias("m"))
     return pairs.select("company_id", F.col("m.contract_idx").cast("int").alias("contract_idx"),
@@ -202,7 +203,7 @@ def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame)
     """
     ev = events.where(F.col("event_timestamp").isNotNull()).select(
         "company_id", "event_timestamp", "service_name", "event_name", "flow_id", "form_name", "session_id")
-    docs = checked_broadcast(_documents(companies))
+    docs = checked_broadcast(_documents(companies), bound_by=companies)
     joined = classify_events(ev, taxonomy).join(docs, "company_id")
     idx = covering_contract(F.col("contracts"), periods.event_date())
     assigned = joined.withColumn("contract_idx", idx.cast("int")).where(F.col("contract_idx").isNotNull())
@@ -218,7 +219,7 @@ def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: Dat
     """Monthly count map per company over the term of its last listed contract."""
     kept = latest_contract_events(events, companies)
     docs = checked_broadcast(_documents(companies).select(
-        "company_id", F.element_at("contracts", -1)["payment_rules"].alias("rules")))
+        "company_id", F.element_at("contracts", -1)["payment_rules"].alias("rules")), bound_by=companies)
     joined = classify_events(kept, taxonomy).join(docs, "company_id")
     matched = F.transform(F.filter(F.transform("rules", lambda r, i: F.struct(i.alias("i"), r.alias("r"))),
                                    lambda x: rule_matches(x["r"])), lambda x: x["i"])

@@ -104,7 +104,7 @@ def billable_events(events: DataFrame, plans: DataFrame) -> DataFrame:
     """
     pm = plan_meters(plans).select("company_id", "meter_source", "meters", "custom_filter")
     ev = events.where(F.col("company_id").isNotNull() & (F.col("company_id") != ""))
-    joined = ev.join(checked_broadcast(pm), "company_id", "left")
+    joined = ev.join(checked_broadcast(pm, bound_by=plan_meters(plans)), "company_id", "left")
     keep = (F.when(F.col("meter_source").isNull(), F.col("event_name") == F.lit(DEFAULT_EVENT))
              .when(F.col("meter_source") != "custom", F.exists(F.col("meters"), _meter_match))
              .otherwise(F.lit(False)))

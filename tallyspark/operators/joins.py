@@ -16,14 +16,28 @@ def broadcast_rows_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+_CHECKED: dict[tuple[int, int, int], bool] = {}
+
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (remembered per session and plan)."""
+    limit = max_rows if max_rows is not None else broadcast_rows_limit(df)
+    key = (id(df.sparkSession), df.semanticHash(), limit)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _CHECKED[key] = small
+    return small
+
+
+def checked_broadcast(df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
     The bounded count reads at most ``max_rows + 1`` rows of the dimension, so
     the check costs little; a dimension that outgrows the bound is joined by
-    shuffle instead of exhausting executor memory.
+    shuffle instead of exhausting executor memory.  ``bound_by`` names a
+    table with at least as many rows as ``df`` (the one it was derived from
+    with one row per key), so that the projections of one dimension used by
+    the steps of a job are checked once.
     """
-    limit = max_rows if max_rows is not None else broadcast_rows_limit(df)
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(bound_by if bound_by is not None else df, max_rows) else df

@@ -151,7 +151,7 @@ def matches_meter(m) -> F.Column:
 
 
 def metered_events(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), bound_by: DataFrame | None = None) -> DataFrame:
     """Valid events paired with each meter entry of their company that they match.
 
     ``company_meters`` holds one row per company with an array ``meters`` of
@@ -164,20 +164,21 @@ def metered_events(events: DataFrame, company_meters: DataFrame, include_unmeter
     ev = valid_events(events).select("company_id", periods.month_start().alias("month"),
                                      periods.event_date().alias("day"), "event_name", "service_name", "session_id",
                                      *extra)
-    cm = checked_broadcast(company_meters.select("company_id", "meters"))
+    cm = checked_broadcast(company_meters.select("company_id", "meters"), bound_by=bound_by)
     joined = ev.join(cm, "company_id", "left" if include_unmetered else "inner")
     meters = F.coalesce(F.col("meters"), default_meters()) if include_unmetered else F.col("meters")
     return joined.select("company_id", "month", "day", "session_id", *keep,
                          F.explode(F.filter(meters, matches_meter)).alias("m"))
 
 
-def meter_monthly(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False) -> DataFrame:
+def meter_monthly(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False,
+                  bound_by: DataFrame | None = None) -> DataFrame:
     """Per company, month and meter entry: distinct sessions and first/last active day.
 
     Columns: company_id, month, kind, match_value, weight, sessions, first_day, last_day.
     Events with a NULL session mark active days but are never counted.
     """
-    me = metered_events(events, company_meters, include_unmetered)
+    me = metered_events(events, company_meters, include_unmetered, bound_by=bound_by)
     return (me.groupBy("company_id", "month", F.col("m.kind").alias("kind"),
                        F.col("m.match_value").alias("match_value"), F.col("m.weight").alias("weight"))
             .agg(F.count_distinct("session_id").alias("sessions"),
@@ -284,6 +285,23 @@ def sql_meters(governing: DataFrame) -> DataFrame:
         F.nullif(stripped, F.lit("")).alias("custom_filter"))
 
 
+def custom_sql_texts(plans: DataFrame, by_precedence: bool = False) -> list[dict]:
+    """The distinct (aggregate, filter) SQL texts of plans that carry their own SQL.
+
+    Read straight from the plans carrying SQL text (a superset of the
+    governing ones), so finding them takes no shuffle; only these texts reach
+    the driver.
+    """
+    from tallyspark.operators.plan_terms import CUSTOM_AGGREGATE_SQL, CUSTOM_FILTER_SQL, METER_SOURCE_SQL
+    candidates = plans.where(has_custom_sql()).withColumn("meter_source", F.expr(METER_SOURCE_SQL))
+    if by_precedence:
+        candidates = candidates.where(F.col("meter_source") == "custom")
+    else:
+        candidates = candidates.withColumn("meter_source", F.lit("custom"))
+    rows = candidates.select(F.expr(CUSTOM_AGGREGATE_SQL).alias("a"), F.expr(CUSTOM_FILTER_SQL).alias("f")).collect()
+    return [{"custom_aggregate": a, "custom_filter": f} for a, f in sorted({(r.a, r.f) for r in rows}, key=str)]
+
+
 def custom_meters(plans: DataFrame, by_precedence: bool = False) -> DataFrame:
     """Companies whose plan carries its own SQL: (company_id, custom_aggregate, custom_filter).
 
@@ -296,7 +314,8 @@ def custom_meters(plans: DataFrame, by_precedence: bool = False) -> DataFrame:
     return sql_meters(governing_plans(plans))
 
 
-def custom_monthly(events: DataFrame, meters: DataFrame) -> DataFrame:
+def custom_monthly(events: DataFrame, meters: DataFrame, pairs: list[dict] | None = None,
+                   bound_by: DataFrame | None = None) -> DataFrame:
     """Evaluate each company's stored aggregate over its filtered monthly events.
 
     Only the distinct SQL texts reach the driver (to build one branch per
@@ -305,15 +324,16 @@ def custom_monthly(events: DataFrame, meters: DataFrame) -> DataFrame:
     do not rescan the log.
     Columns: company_id, month, usage, first_day, last_day.
     """
-    pairs = sorted({(r["custom_aggregate"], r["custom_filter"])
-                    for r in meters.select("custom_aggregate", "custom_filter").collect()}, key=str)
-    pairs = [{"custom_aggregate": a, "custom_filter": f} for a, f in pairs]
+    if pairs is None:
+        pairs = sorted({(r["custom_aggregate"], r["custom_filter"])
+                        for r in meters.select("custom_aggregate", "custom_filter").distinct().collect()}, key=str)
+        pairs = [{"custom_aggregate": a, "custom_filter": f} for a, f in pairs]
     spark = events.sparkSession
     empty_schema = ("company_id string, month date, usage decimal(18,4), first_day date, last_day date")
     if not pairs:
         return spark.createDataFrame([], empty_schema)
     ev = events.where(F.col("company_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    sub = ev.join(checked_broadcast(meters), "company_id").withColumn(
+    sub = ev.join(checked_broadcast(meters, bound_by=bound_by), "company_id").withColumn(
         "month", periods.month_start()).withColumn("day", periods.event_date())
     if len(pairs) > 1:
         from tallyspark.session import checkpointed
@@ -335,4 +355,5 @@ def custom_monthly(events: DataFrame, meters: DataFrame) -> DataFrame:
 
 def usage_custom_expr(events: DataFrame, plans: DataFrame) -> DataFrame:
     """Monthly usage of plans that define their own aggregate and filter in SQL."""
-    return custom_monthly(events, custom_meters(plans)).select("company_id", "month", "usage")
+    return custom_monthly(events, custom_meters(plans), custom_sql_texts(plans),
+                          bound_by=governing_plans(plans)).select("company_id", "month", "usage")

@@ -47,7 +47,8 @@ def floored_total(minimum: F.Column, payment: F.Column) -> F.Column:
 def _priced_usage(events: DataFrame, plans: DataFrame) -> DataFrame:
     usage = metering.usage_by_event(events)
     gp = governing_plans(plans).select("company_id", "SingalActionCost", "levels", "minMonthlyCost")
-    return usage.join(checked_broadcast(gp), "company_id").withColumnRenamed("sessions", "transaction_count")
+    return usage.join(checked_broadcast(gp, bound_by=governing_plans(plans)), "company_id").withColumnRenamed(
+        "sessions", "transaction_count")
 
 
 def _payment(df: DataFrame, expr: F.Column) -> DataFrame:
@@ -82,7 +83,8 @@ def apply_minimum(events: DataFrame, plans: DataFrame) -> DataFrame:
     flat = price_flat(events, plans)
     spans = metering.active_days_span(events, "MONTH").withColumnRenamed("period_start", "month")
     gp = governing_plans(plans).select("company_id", "minMonthlyCost")
-    df = flat.join(spans, ["company_id", "month"], "left").join(checked_broadcast(gp), "company_id")
+    df = flat.join(spans, ["company_id", "month"], "left").join(
+        checked_broadcast(gp, bound_by=governing_plans(plans)), "company_id")
     minimum = minimum_charge(F.col("span_days"), F.col("minMonthlyCost"))
     return df.select("company_id", "month", "payment", F.col("span_days").alias("active_days"),
                      minimum.alias("minimum_charge"),
@@ -102,7 +104,7 @@ def price_service_periods(monthly: DataFrame, plans: DataFrame, unit: str) -> Da
     per_service = (df.groupBy("company_id", "period_start", "match_value")
                    .agg(F.sum("sessions").alias("service_count"),
                         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
-    priced = per_service.join(checked_broadcast(gp), "company_id")
+    priced = per_service.join(checked_broadcast(gp, bound_by=governing_plans(plans)), "company_id")
     line = (F.col("service_count").cast("decimal(20,0)")
             * F.coalesce(F.try_element_at(F.col("prices"), F.col("match_value")), F.lit(0).cast(schemas.MONEY)))
     out = (priced.groupBy("company_id", "period_start", "minMonthlyCost", "currency")

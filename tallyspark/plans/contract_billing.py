@@ -121,7 +121,8 @@ def unpriced_usage(events: DataFrame, plans: DataFrame, companies: DataFrame) ->
     plan_ids = plans.where(F.col("bqCompanyId").isNotNull()).select(F.col("bqCompanyId").alias("company_id")).distinct()
     orphan_events = events.join(checked_broadcast(plan_ids), "company_id", "left_anti")
     usage = metering.usage_by_event(orphan_events)
-    docs = checked_broadcast(companies.select("company_id", F.lit(True).alias("has_contract_document")))
+    docs = checked_broadcast(companies.select("company_id", F.lit(True).alias("has_contract_document")),
+                             bound_by=companies)
     out = usage.join(docs, "company_id", "left")
     return out.select("company_id", "month", "sessions",
                       F.coalesce(F.col("has_contract_document"), F.lit(False)).alias("has_contract_document"))

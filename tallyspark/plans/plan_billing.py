@@ -36,15 +36,17 @@ def monthly_plan_usage(events: DataFrame, plans: DataFrame) -> tuple[DataFrame,
     last_day for service-priced plans.
     """
     meters = report_meters(plans)
-    mm = metering.meter_monthly(events, meters, include_unmetered=True)
-    sources = checked_broadcast(meters.select("company_id", "meter_source"))
+    bound = plan_meters(plans)
+    mm = metering.meter_monthly(events, meters, include_unmetered=True, bound_by=bound)
+    sources = checked_broadcast(meters.select("company_id", "meter_source"), bound_by=bound)
     tagged = mm.join(sources, "company_id", "left")
     per_service = tagged.where(F.col("meter_source") == "service_pricing").drop("meter_source")
     plain = tagged.where(F.col("meter_source").isNull() | (F.col("meter_source") != "service_pricing"))
     usage = (plain.groupBy("company_id", "month")
              .agg(F.sum(F.col("weight") * F.col("sessions")).cast(schemas.QUANTITY).alias("usage"),
                   F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
-    custom = metering.custom_monthly(events, metering.custom_meters(plans, by_precedence=True))
+    custom = metering.custom_monthly(events, metering.custom_meters(plans, by_precedence=True),
+                                     metering.custom_sql_texts(plans, by_precedence=True), bound_by=bound)
     return usage.unionByName(custom), per_service
 
 
@@ -77,7 +79,7 @@ def plan_billing_report(events: DataFrame, plans: DataFrame, unit: str = "MONTH"
               .where(F.col("transaction_count") != 0))
     pm = plan_meters(plans).select("company_id", "SingalActionCost", "minMonthlyCost", "currency", "levels",
                                    "pricing_model", F.lit(True).alias("has_plan"))
-    priced = rolled.join(checked_broadcast(pm), "company_id", "left")
+    priced = rolled.join(checked_broadcast(pm, bound_by=plan_meters(plans)), "company_id", "left")
     payment = price_period_total(F.col("transaction_count"))
     minimum = rating.minimum_charge(F.col("active_days"), F.col("minMonthlyCost"))
     plain = priced.select(
