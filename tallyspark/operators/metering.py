@@ -124,8 +124,10 @@ def approx_session_counts(events: DataFrame, rsd: float = 0.01, exact_below: int
     """
     ev = valid_events(events).where(F.col("session_id").isNotNull()).select(
         "company_id", periods.month_start().alias("month"), "session_id")
-    approx = ev.groupBy("company_id", "month").agg(
-        F.approx_count_distinct("session_id", rsd).alias("estimate"))
+    from tallyspark.session import checkpointed
+    # one small row per company-month, kept so the log is sketched only once
+    approx = checkpointed(ev.groupBy("company_id", "month").agg(
+        F.approx_count_distinct("session_id", rsd).alias("estimate")))
     small = approx.where(F.col("estimate") < exact_below).select("company_id", "month")
     exact = (ev.join(checked_broadcast(small), ["company_id", "month"], "left_semi")
              .groupBy("company_id", "month").agg(F.count_distinct("session_id").alias("exact")))
@@ -145,8 +147,13 @@ def default_meters() -> F.Column:
 
 
 def matches_meter(m) -> F.Column:
+    """Whether the current event row matches a meter entry.
+
+    'event' entries match the raw event name; 'service' and 'priced_service'
+    entries (a service with its own price) match the service name.
+    """
     return (F.when(m["kind"] == "event", m["match_value"] == F.col("event_name"))
-             .when(m["kind"] == "service", m["match_value"] == F.col("service_name"))
+             .when(m["kind"].isin("service", "priced_service"), m["match_value"] == F.col("service_name"))
              .otherwise(F.lit(False)))
 
 

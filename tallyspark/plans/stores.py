@@ -45,15 +45,10 @@ def default_fingerprint() -> F.Column:
 
 def monthly_usage_rows(events: DataFrame, plans: DataFrame) -> DataFrame:
     """Rows of the usage store: positive monthly usage per company (or per priced service)."""
-    usage, per_service = plan_billing.monthly_plan_usage(events, plans)
-    company_rows = usage.where(F.col("usage") > 0).select(
-        "company_id", "month", F.lit(None).cast("string").alias("meter_key"), "usage",
+    usage = plan_billing.monthly_plan_usage(events, plans)
+    rows = usage.where(F.col("usage") > 0).select(
+        "company_id", "month", "meter_key", "usage",
         F.col("first_day").alias("first_active_day"), F.col("last_day").alias("last_active_day"))
-    service_rows = per_service.where(F.col("sessions") > 0).select(
-        "company_id", "month", F.col("match_value").alias("meter_key"),
-        F.col("sessions").cast(schemas.QUANTITY).alias("usage"),
-        F.col("first_day").alias("first_active_day"), F.col("last_day").alias("last_active_day"))
-    rows = company_rows.unionByName(service_rows)
     prints = checked_broadcast(meter_fingerprints(plans))
     out = rows.join(prints, "company_id", "left")
     return out.select(*USAGE_COLUMNS[:-1],

@@ -192,3 +192,41 @@ def test_dated_minimum_statement(spark):
         "company_id string, effective_from date, unit_price decimal(18,6), monthly_floor decimal(18,6), currency string")
     got = {r.month: r.payment for r in contract_billing.dated_minimum_statement(event_rows(spark, rows), schedule).collect()}
     assert got == {dt.date(2026, 2, 1): Decimal("2250"), dt.date(2026, 3, 1): Decimal("2700")}
+
+
+def test_report_agrees_with_each_meter_query(spark, data_root):
+    """Monthly report counts equal the standalone query of each company's meter source."""
+    from tallyspark.operators import metering, plan_terms
+    from tallyspark.sources import tables
+    folder = f"{data_root}/sf0.1"
+    events, plans = tables.scan_events(spark, folder), tables.read_plans(spark, folder)
+    report = {(r.company_id, r.period_start): r for r in
+              plan_billing.plan_billing_report(events, plans, "MONTH").collect()}
+    sources = {r.company_id: r.meter_source for r in plan_terms.plan_meters(plans).collect()}
+    filters = {r.company_id: r.match_value for r in plan_terms.resolve_meters(plans).collect()
+               if r.meter_source == "event_name_filter"}
+    expected = {}
+    for r in metering.usage_weighted(events, plans).collect():
+        if sources.get(r.company_id) in ("weighted_actions", "weighted_events"):
+            expected[(r.company_id, r.month)] = r.usage
+    for r in metering.usage_by_service_set(events, plans).collect():
+        if sources.get(r.company_id) == "service_name_filters":
+            expected[(r.company_id, r.month)] = r.usage
+    for r in metering.usage_custom_expr(events, plans).collect():
+        if sources.get(r.company_id) == "custom":
+            expected[(r.company_id, r.month)] = r.usage
+    for r in metering.usage_by_event(events).collect():
+        if sources.get(r.company_id) in (None, "default"):
+            expected[(r.company_id, r.month)] = r.sessions
+    for name in set(filters.values()):
+        for r in metering.usage_by_event(events, name).collect():
+            if filters.get(r.company_id) == name:
+                expected[(r.company_id, r.month)] = r.sessions
+    for r in rating.price_per_service(events, plans, "MONTH").collect():
+        expected[(r.company_id, r.period_start)] = r.transaction_count
+        assert report[(r.company_id, r.period_start)].total_payment == r.total_payment
+        assert report[(r.company_id, r.period_start)].active_days == r.active_days
+    expected = {k: Decimal(v) for k, v in expected.items() if v != 0}
+    got = {k: r.transaction_count for k, r in report.items()}
+    assert got == expected
+    assert all((r.total_payment is None) == (sources.get(r.company_id) is None) for r in report.values())
