@@ -62,11 +62,17 @@ def filter_events(events: DataFrame, company_id: str | None = None, service: str
         add(F.col("company_id") == F.lit(company_id))
     if service:
         add(F.col("service_name") == F.lit(service))
+    partitioned = "event_month" in events.columns
     if date_from:
-        add(F.col("event_timestamp") >= ts_literal(periods.parse_date(date_from, "date_from")))
+        start = periods.parse_date(date_from, "date_from")
+        add(F.col("event_timestamp") >= ts_literal(start))
+        if partitioned:
+            add(F.col("event_month") >= F.lit(start.replace(day=1)))
     if date_to:
         end = periods.parse_date(date_to, "date_to") + dt.timedelta(days=1)
         add(F.col("event_timestamp") < ts_literal(end))
+        if partitioned:
+            add(F.col("event_month") < F.lit(periods.next_period(end.replace(day=1), "MONTH")))
     return events if cond is None else events.where(cond)
 
 
@@ -80,7 +86,11 @@ def filter_period(events: DataFrame, unit: str, period_start) -> DataFrame:
     if not periods.is_period_start(start, unit):
         return events.where(F.lit(False))
     end = periods.next_period(start, unit)
-    return events.where((F.col("event_timestamp") >= ts_literal(start)) & (F.col("event_timestamp") < ts_literal(end)))
+    cond = (F.col("event_timestamp") >= ts_literal(start)) & (F.col("event_timestamp") < ts_literal(end))
+    if "event_month" in events.columns:
+        # month partitions of a partitioned event table are pruned as well
+        cond = cond & (F.col("event_month") >= F.lit(start)) & (F.col("event_month") < F.lit(end))
+    return events.where(cond)
 
 
 def exclude_internal_services(events: DataFrame) -> DataFrame:

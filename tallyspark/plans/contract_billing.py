@@ -85,14 +85,36 @@ def month_start_arg(value) -> dt.date:
     return day
 
 
+def contract_term_bounds(companies: DataFrame, month: dt.date) -> DataFrame:
+    """Per company, the earliest start among its contracts in force during ``month``.
+
+    An invoice of the month depends only on events of its contract's term
+    (its own month and, for wallets, the contract's earlier months), so no
+    event before this date can change the month's invoices.
+    """
+    end = periods.next_period(month, "MONTH") - dt.timedelta(days=1)
+    terms = companies.select("company_id", F.explode("contract_configurations").alias("c"))
+    active = terms.where((F.col("c.contract_start_date") <= F.lit(end))
+                         & (F.col("c.contract_end_date") >= F.lit(month)))
+    return active.groupBy("company_id").agg(F.min("c.contract_start_date").alias("term_start"))
+
+
 def invoices_for_month(events: DataFrame, companies: DataFrame, taxonomy: DataFrame, target_month) -> DataFrame:
-    """Invoices of one month, computed over every earlier event so wallets see their history.
+    """Invoices of one month, computed over every earlier event of the contracts in force.
 
-    Events after the month cannot change it, so they are cut at the scan.
+    Events after the month cannot change it, and neither can events before
+    the start of the contracts in force: the earliest such start reaches the
+    scan as a pushed filter, and each company's own start is applied by a
+    join to one row per company.
     """
     month = month_start_arg(target_month)
-    upto = events.where(F.col("event_timestamp") < filters.ts_literal(periods.next_period(month, "MONTH")))
-    inv = monthly_invoices(upto, companies, taxonomy)
+    bounds = contract_term_bounds(companies, month)
+    earliest = bounds.agg(F.min("term_start").alias("d")).first()["d"] or month
+    window = events.where((F.col("event_timestamp") >= filters.ts_literal(earliest))
+                          & (F.col("event_timestamp") < filters.ts_literal(periods.next_period(month, "MONTH"))))
+    scoped = (window.join(checked_broadcast(bounds, bound_by=companies), "company_id")
+              .where(periods.event_date() >= F.col("term_start")).drop("term_start"))
+    inv = monthly_invoices(scoped, companies, taxonomy)
     return inv.where(F.col("target_month") == F.lit(month))
 
 

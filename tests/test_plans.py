@@ -53,3 +53,16 @@ def test_report_scans_the_log_a_bounded_number_of_times(spark, data_root):
     plan = formatted_plan(jobs.plan_billing_report(spark, f"{data_root}/sf0.01"))
     # one scan for every non-custom meter; custom SQL meters read it once more
     assert 1 <= len(_event_scans(plan)) <= 2
+
+
+def test_month_partitions_are_pruned(spark, golden_events):
+    import tempfile
+    from tallyspark.operators import filters
+    from tallyspark.sources import documents
+    target = tempfile.mkdtemp(prefix="tallyspark-test-") + "/events"
+    documents.append_events(golden_events, target)
+    stored = spark.read.parquet(target)
+    plan = formatted_plan(filters.filter_period(stored, "MONTH", "2026-02-01"))
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert partition_filters and "event_month" in partition_filters[0]
+    assert filters.filter_period(stored, "MONTH", "2026-02-01").count() == 4

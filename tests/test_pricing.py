@@ -230,3 +230,19 @@ def test_report_agrees_with_each_meter_query(spark, data_root):
     got = {k: r.transaction_count for k, r in report.items()}
     assert got == expected
     assert all((r.total_payment is None) == (sources.get(r.company_id) is None) for r in report.values())
+
+
+def test_month_close_equals_full_history(spark, data_root):
+    """Invoices of one month from the bounded scan equal those computed over the whole log."""
+    from tallyspark.sources import tables
+    folder = f"{data_root}/sf0.1"
+    inputs = (tables.scan_events(spark, folder), tables.read_companies(spark, folder), tables.read_taxonomy(spark, folder))
+    for month in (dt.date(2025, 6, 1), dt.date(2026, 2, 1)):
+        bounded = contract_billing.invoices_for_month(*inputs, month)
+        full = contract_billing.monthly_invoices(*inputs).where(F.col("target_month") == F.lit(month))
+
+        def rows(df):
+            return sorted((r.company_id, r.contract_idx, r.invoice_status, r.final_invoice_amount,
+                           tuple(sorted(r.raw_database_counts.items()))) for r in df.collect())
+
+        assert rows(bounded) == rows(full) and rows(full)
