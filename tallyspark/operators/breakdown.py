@@ -44,25 +44,22 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
     weighted = (per_name.groupBy("company_id", "service_name")
                 .agg(F.sum(F.col("weight") * F.col("sessions")).cast(schemas.QUANTITY).alias("action_count")))
     custom = metering.sql_meters(governing_plans(plans).where(~has_wa))
-    custom_counts = _custom_by_service(ev, custom)
+    custom_counts = _custom_by_service(ev, custom, governing_plans(plans))
     counts = weighted.unionByName(custom_counts).where(F.col("action_count") > 0)
     days = (metering.valid_events(ev).groupBy("company_id")
             .agg(F.count_distinct(periods.event_date()).alias("active_days")))
     return counts.join(days, "company_id").select("company_id", "service_name", "action_count", "active_days")
 
 
-def _custom_by_service(ev: DataFrame, custom: DataFrame) -> DataFrame:
-    pairs = custom.select("custom_aggregate", "custom_filter").distinct().collect()
-    spark = ev.sparkSession
-    out = spark.createDataFrame([], "company_id string, service_name string, action_count decimal(18,4)")
+def _custom_by_service(ev: DataFrame, custom: DataFrame, bound_by: DataFrame) -> DataFrame:
+    found = custom.select("custom_aggregate", "custom_filter").distinct().collect()
+    pairs = [{"custom_aggregate": a, "custom_filter": f}
+             for a, f in sorted({(r["custom_aggregate"], r["custom_filter"]) for r in found}, key=str)]
+    out = ev.sparkSession.createDataFrame([], "company_id string, service_name string, action_count decimal(18,4)")
     if not pairs:
         return out
-    sub = ev.join(checked_broadcast(custom), "company_id")
-    for pair in pairs:
-        branch = sub.where((F.col("custom_aggregate") == F.lit(pair["custom_aggregate"]))
-                           & F.col("custom_filter").eqNullSafe(F.lit(pair["custom_filter"])))
-        if pair["custom_filter"]:
-            branch = branch.where(F.expr(pair["custom_filter"]))
+    sub = metering.custom_scope(ev, custom, pairs, bound_by)
+    for pair, branch in metering.custom_branches(sub, pairs):
         out = out.unionByName(branch.groupBy("company_id", "service_name").agg(
             F.expr(pair["custom_aggregate"]).cast(schemas.QUANTITY).alias("action_count")))
     return out

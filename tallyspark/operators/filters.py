@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.functions import periods
+from tallyspark.operators import metering
 from tallyspark.operators.joins import checked_broadcast
 from tallyspark.operators.plan_terms import DEFAULT_EVENT, plan_meters
 
@@ -119,11 +120,12 @@ def billable_events(events: DataFrame, plans: DataFrame) -> DataFrame:
              .when(F.col("meter_source") != "custom", F.exists(F.col("meters"), _meter_match))
              .otherwise(F.lit(False)))
     out = joined.where(F.coalesce(keep, F.lit(False))).select(*schemas.EVENT_COLUMNS)
-    filters = [r["custom_filter"] for r in
-               pm.where(F.col("meter_source") == "custom").select("custom_filter").distinct().collect()]
-    for text in filters:
-        branch = joined.where((F.col("meter_source") == "custom") & F.col("custom_filter").eqNullSafe(F.lit(text)))
-        if text:
-            branch = branch.where(F.coalesce(F.expr(text), F.lit(False)))
-        out = out.unionByName(branch.select(*schemas.EVENT_COLUMNS))
+    custom = pm.where(F.col("meter_source") == "custom").select(
+        "company_id", F.lit("").alias("custom_aggregate"), "custom_filter")
+    texts = sorted({r["custom_filter"] for r in custom.select("custom_filter").distinct().collect()}, key=str)
+    pairs = [{"custom_aggregate": "", "custom_filter": t} for t in texts]
+    if pairs:
+        sub = metering.custom_scope(ev, custom, pairs, bound_by=plan_meters(plans))
+        for _, branch in metering.custom_branches(sub, pairs):
+            out = out.unionByName(branch.select(*schemas.EVENT_COLUMNS))
     return out

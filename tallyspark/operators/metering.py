@@ -321,42 +321,56 @@ def custom_meters(plans: DataFrame, by_precedence: bool = False) -> DataFrame:
     return sql_meters(governing_plans(plans))
 
 
+def custom_scope(events: DataFrame, meters: DataFrame, pairs: list[dict],
+                 bound_by: DataFrame | None = None) -> DataFrame:
+    """Events of companies with custom SQL meters, with their aggregate and filter texts.
+
+    With more than one distinct SQL text the subset is checkpointed once, so
+    the one-branch-per-text evaluation reads the log once instead of once
+    per text.
+    """
+    sub = events.join(checked_broadcast(meters, bound_by=bound_by), "company_id")
+    if len(pairs) > 1:
+        from tallyspark.session import checkpointed
+        sub = checkpointed(sub)
+    return sub
+
+
+def custom_branches(sub: DataFrame, pairs: list[dict]):
+    """(pair, rows of ``sub`` under that pair's companies that satisfy its filter), per pair."""
+    for pair in pairs:
+        branch = sub.where((F.col("custom_aggregate") == F.lit(pair["custom_aggregate"]))
+                           & F.col("custom_filter").eqNullSafe(F.lit(pair["custom_filter"])))
+        if pair["custom_filter"]:
+            branch = branch.where(F.coalesce(F.expr(pair["custom_filter"]), F.lit(False)))
+        yield pair, branch
+
+
 def custom_monthly(events: DataFrame, meters: DataFrame, pairs: list[dict] | None = None,
                    bound_by: DataFrame | None = None) -> DataFrame:
     """Evaluate each company's stored aggregate over its filtered monthly events.
 
     Only the distinct SQL texts reach the driver (to build one branch per
-    distinct (aggregate, filter) pair); event rows never do.  With several
-    pairs the custom companies' events are checkpointed once so the branches
-    do not rescan the log.
+    distinct (aggregate, filter) pair); event rows never do.
     Columns: company_id, month, usage, first_day, last_day.
     """
     if pairs is None:
-        pairs = sorted({(r["custom_aggregate"], r["custom_filter"])
-                        for r in meters.select("custom_aggregate", "custom_filter").distinct().collect()}, key=str)
-        pairs = [{"custom_aggregate": a, "custom_filter": f} for a, f in pairs]
+        found = meters.select("custom_aggregate", "custom_filter").distinct().collect()
+        pairs = [{"custom_aggregate": a, "custom_filter": f}
+                 for a, f in sorted({(r["custom_aggregate"], r["custom_filter"]) for r in found}, key=str)]
     spark = events.sparkSession
-    empty_schema = ("company_id string, month date, usage decimal(18,4), first_day date, last_day date")
     if not pairs:
-        return spark.createDataFrame([], empty_schema)
+        return spark.createDataFrame(
+            [], "company_id string, month date, usage decimal(18,4), first_day date, last_day date")
     ev = events.where(F.col("company_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    sub = ev.join(checked_broadcast(meters, bound_by=bound_by), "company_id").withColumn(
-        "month", periods.month_start()).withColumn("day", periods.event_date())
-    if len(pairs) > 1:
-        from tallyspark.session import checkpointed
-        sub = checkpointed(sub)
-    branches = []
-    for pair in pairs:
-        branch = sub.where((F.col("custom_aggregate") == F.lit(pair["custom_aggregate"]))
-                           & F.col("custom_filter").eqNullSafe(F.lit(pair["custom_filter"])))
-        if pair["custom_filter"]:
-            branch = branch.where(F.expr(pair["custom_filter"]))
-        branches.append(branch.groupBy("company_id", "month").agg(
+    sub = custom_scope(ev, meters, pairs, bound_by).withColumn("month", periods.month_start()).withColumn(
+        "day", periods.event_date())
+    out = None
+    for pair, branch in custom_branches(sub, pairs):
+        part = branch.groupBy("company_id", "month").agg(
             F.expr(pair["custom_aggregate"]).cast(schemas.QUANTITY).alias("usage"),
-            F.min("day").alias("first_day"), F.max("day").alias("last_day")))
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
+            F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        out = part if out is None else out.unionByName(part)
     return out
 
 
