@@ -487,3 +487,10 @@ def plans_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def companies_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.operators import changes
     return changes.company_summary(changes.companies_after_changes(*_change_inputs(spark, tables_dir)))
+
+
+def stale_usage_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage months made stale by the pending term change batches."""
+    from tallyspark.plans import stores
+    change_rows, plans, companies = _change_inputs(spark, tables_dir)
+    return stores.stale_usage_months(_events(spark, tables_dir), plans, change_rows, companies)

@@ -163,3 +163,25 @@ def close_billing_month(events: DataFrame, companies: DataFrame, taxonomy: DataF
         stores.overwrite_partitions(rows, target, "target_month")
     stored = spark.read.schema(INVOICES).parquet(target).select(*INVOICE_COLUMNS)
     return stored.where(F.col("target_month") == F.lit(month))
+
+
+def stale_usage_months(events: DataFrame, plans: DataFrame, changes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Stored usage months whose meter changes once the pending term changes are applied.
+
+    The usage store keeps counts, not prices, with a fingerprint of the meter
+    that counted them.  A change batch that only touches prices leaves the
+    store valid; one that changes what a company counts (or gives it a plan,
+    or takes its plan away) makes every stored month of that company stale.
+    Columns: company_id, month, stored_fingerprint, new_fingerprint.
+    """
+    from tallyspark import schemas as S
+    from tallyspark.operators import changes as term_changes
+    stored = (monthly_usage_rows(events, plans)
+              .select("company_id", "month", F.col("meter_fingerprint").alias("stored_fingerprint")).distinct())
+    after = term_changes.plans_after_changes(changes, plans, companies).select(
+        "plan_idx", *[f.name for f in S.PLAN_FIELDS])
+    prints = meter_fingerprints(after).withColumnRenamed("meter_fingerprint", "planned")
+    joined = stored.join(checked_broadcast(prints, bound_by=after), "company_id", "left")
+    new = F.coalesce(F.col("planned"), default_fingerprint())
+    return (joined.where(F.col("stored_fingerprint") != new)
+            .select("company_id", "month", "stored_fingerprint", new.alias("new_fingerprint")))

@@ -158,3 +158,18 @@ def test_resolve_meters_precedence(spark, make_plans):
                    ("b", "weighted_events", "event", None, None),
                    ("c", "custom", "custom", None, None),
                    ("d", "default", "event", "send_create_session_request", Decimal("1"))]
+
+
+def test_stale_usage_months(spark, golden_events, make_plans, make_companies):
+    from tallyspark.plans import stores
+    plans = make_plans([plan(0, "c1", rules={"service_name_filters": ["ocr"]}, companyID="p_c1"),
+                        plan(1, "c2", companyID="p_c2")])
+    docs = make_companies([])
+    meter_change = _plan_payload("p_c1", name="C1", bqCompanyId="c1", billing_rules={"service_name_filters": ["liveness"]})
+    price_change = _plan_payload("p_c2", name="C2", cost=9, bqCompanyId="c2")
+    batch = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), "plan", "replace", "p_c1", meter_change),
+                                   (1, 0, dt.datetime(2026, 3, 1), "plan", "replace", "p_c2", price_change)],
+                                  schemas.TERM_CHANGES)
+    stale = stores.stale_usage_months(golden_events, plans, batch, docs).collect()
+    assert sorted((r.company_id, r.month) for r in stale) == [("c1", dt.date(2026, 1, 1)), ("c1", dt.date(2026, 2, 1))]
+    assert all(r.stored_fingerprint != r.new_fingerprint for r in stale)
