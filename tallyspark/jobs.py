@@ -476,6 +476,8 @@ def apply_term_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         shared_path(spark, key, "plans_snapshot"))
     changes.company_snapshot(evaluated, companies).write.mode("overwrite").options(**stores.COMMIT).parquet(
         shared_path(spark, key, "companies_snapshot"))
+    for name in ("change_outcomes", "plans_snapshot", "companies_snapshot"):
+        spark.catalog.refreshByPath(shared_path(spark, key, name))
     return spark.read.parquet(shared_path(spark, key, "change_outcomes"))
 
 

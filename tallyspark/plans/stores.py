@@ -77,6 +77,7 @@ def materialize_monthly_usage(events: DataFrame, plans: DataFrame, target: str,
         rows = monthly_usage_rows(events, plans)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**stores.COMMIT)
          .partitionBy("month").parquet(target))
+        spark.catalog.refreshByPath(target)
         return spark.read.schema(USAGE_STORE).parquet(target).select(*USAGE_COLUMNS)
     wanted = sorted({periods.parse_date(m if isinstance(m, (str, dt.date)) else str(m), "month") for m in months})
     for m in wanted:
@@ -149,6 +150,7 @@ def write_invoices(invoices: DataFrame, target: str) -> None:
     """Store every invoice, partitioned by target_month, replacing the stored table."""
     (invoices.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**stores.COMMIT)
      .partitionBy("target_month").parquet(target))
+    invoices.sparkSession.catalog.refreshByPath(target)
 
 
 def close_billing_month(events: DataFrame, companies: DataFrame, taxonomy: DataFrame, target_month,

@@ -41,12 +41,14 @@ def append_new(df: DataFrame, path: str, key_cols: list[str], partition_by: str
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**COMMIT)
        .partitionBy(partition_by).parquet(path))
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def clear_partition(spark: SparkSession, path: str, partition_col: str, value: str, schema) -> None:
@@ -60,3 +62,5 @@ def clear_partition(spark: SparkSession, path: str, partition_col: str, value: s
     from pyspark.sql.types import StructType
     empty = spark.createDataFrame([], StructType(cols))
     empty.coalesce(1).write.mode("overwrite").options(**COMMIT).parquet(f"{path}/{partition_col}={value}")
+    # the table's cached file listing still names the replaced files
+    spark.catalog.refreshByPath(path)

@@ -48,6 +48,7 @@ def run_monthly_sessions(spark: SparkSession, source_dir: str, checkpoint: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target)
+        batch.sparkSession.catalog.refreshByPath(target)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
