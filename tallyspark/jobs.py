@@ -496,3 +496,9 @@ def stale_usage_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tallyspark.plans import stores
     change_rows, plans, companies = _change_inputs(spark, tables_dir)
     return stores.stale_usage_months(_events(spark, tables_dir), plans, change_rows, companies)
+
+
+def restatement_invoice_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice changes caused by events that arrived after the default checkpoint."""
+    from tallyspark.plans import contract_billing
+    return contract_billing.restatement_invoice_delta(*_contract_inputs(spark, tables_dir), RESTATE_AFTER)

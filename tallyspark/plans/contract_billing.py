@@ -195,3 +195,33 @@ def dated_minimum_statement(events: DataFrame, schedule: DataFrame) -> DataFrame
     return best.select("company_id", "month", F.year("month").alias("year"), F.month("month").alias("month_of_year"),
                        F.col("sessions").alias("transaction_count"), payment.cast(schemas.AMOUNT).alias("payment"),
                        F.col("row.sched_currency").alias("currency"))
+
+
+def restatement_invoice_delta(events: DataFrame, companies: DataFrame, taxonomy: DataFrame, since) -> DataFrame:
+    """Invoice amounts before and after the events that arrived after ``since``.
+
+    Late events restate invoices that may already have been sent; finance
+    issues a credit or debit note for each difference.  Both invoice runs
+    are limited to companies with late events (wallets carry a late month
+    into every later month of its contract, so all their months are
+    recomputed).  One row per company, contract and month whose amount or
+    status changed; an invoice that did not exist before has NULL
+    amount_before.
+    """
+    since_ts = F.lit(str(since)).cast("timestamp_ntz")
+    late = (events.where((F.col("ingested_at") > since_ts) & F.col("company_id").isNotNull())
+            .select("company_id").distinct())
+    scoped = events.join(checked_broadcast(late, bound_by=companies), "company_id", "left_semi")
+    keys = ["company_id", "contract_idx", "target_month"]
+    before = monthly_invoices(scoped.where(F.col("ingested_at") <= since_ts), companies, taxonomy).select(
+        *keys, F.col("final_invoice_amount").alias("amount_before"), F.col("invoice_status").alias("status_before"))
+    after = monthly_invoices(scoped, companies, taxonomy).select(
+        *keys, "currency", F.col("final_invoice_amount").alias("amount_after"),
+        F.col("invoice_status").alias("status_after"))
+    joined = after.join(before, keys, "full_outer")
+    changed = ~F.col("amount_before").eqNullSafe(F.col("amount_after")) | \
+        ~F.col("status_before").eqNullSafe(F.col("status_after"))
+    return joined.where(changed).select(
+        *keys, "currency", "amount_before", "amount_after",
+        (F.coalesce(F.col("amount_after"), F.lit(0)) - F.coalesce(F.col("amount_before"), F.lit(0)))
+        .cast(schemas.AMOUNT).alias("difference"))

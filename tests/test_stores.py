@@ -75,3 +75,23 @@ def test_close_month_is_idempotent_and_checks_its_argument(spark, data_root):
         dt.date(2025, 6, 1), dt.date(2025, 7, 1)}
     with pytest.raises(ValueError):
         contract_billing.month_start_arg("2025-06-15")
+
+
+def test_restatement_invoice_delta_matches_two_full_runs(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    events = tables.scan_events(spark, folder)
+    companies, taxonomy = tables.read_companies(spark, folder), tables.read_taxonomy(spark, folder)
+    since = dt.datetime(2026, 4, 1)
+    delta = {(r.company_id, r.contract_idx, r.target_month): (r.amount_before, r.amount_after)
+             for r in contract_billing.restatement_invoice_delta(events, companies, taxonomy, since).collect()}
+
+    def amounts(df):
+        return {(r.company_id, r.contract_idx, r.target_month): (r.final_invoice_amount, r.invoice_status)
+                for r in df.collect()}
+
+    before = amounts(contract_billing.monthly_invoices(events.where(F.col("ingested_at") <= since), companies,
+                                                        taxonomy))
+    after = amounts(contract_billing.monthly_invoices(events, companies, taxonomy))
+    expected = {k: (before.get(k, (None, None))[0], after.get(k, (None, None))[0])
+                for k in set(before) | set(after) if before.get(k) != after.get(k)}
+    assert delta == expected and delta
