@@ -82,18 +82,16 @@ def _json_object(text: F.Column) -> F.Column:
 
 
 def _payload_ok(target: str) -> F.Column:
-    payload = F.col("payload")
+    """Whether a request's payload is one valid document of its target, naming its own record."""
     if target == "plan":
-        doc_type, own_id = schemas.PLAN_DOCUMENT, "companyID"
-        doc = F.from_json(payload, doc_type)
+        doc_type, own_id, doc = schemas.PLAN_DOCUMENT, "companyID", "plan_doc"
         rules_ok = F.size(terms.plan_violations(doc)) == 0
     else:
-        doc_type, own_id = schemas.COMPANIES, "company_id"
-        doc = F.from_json(payload, doc_type)
+        doc_type, own_id, doc = schemas.COMPANIES, "company_id", "company_doc"
         rules_ok = F.size(terms.contract_violations(doc)) == 0
     typed = conforms("payload", doc_type)
-    same_id = doc[own_id].eqNullSafe(F.col("record_id"))
-    return F.coalesce(_json_object(payload) & typed & rules_ok & same_id, F.lit(False))
+    same_id = F.col(doc)[own_id].eqNullSafe(F.col("record_id"))
+    return F.coalesce(_json_object(F.col("payload")) & typed & rules_ok & same_id, F.lit(False))
 
 
 def evaluate_changes(changes: DataFrame, plans: DataFrame, companies: DataFrame) -> DataFrame:
@@ -102,6 +100,9 @@ def evaluate_changes(changes: DataFrame, plans: DataFrame, companies: DataFrame)
               .unionByName(companies.select(F.lit("company").alias("target"), F.col("company_id").alias("record_id")))
               .where(F.col("record_id").isNotNull()).distinct().withColumn("stored", F.lit(True)))
     ch = changes.join(stored, ["target", "record_id"], "left")
+    ch = (ch.withColumn("plan_doc", F.when(F.col("target") == "plan", F.from_json("payload", schemas.PLAN_DOCUMENT)))
+            .withColumn("company_doc", F.when(F.col("target") == "company",
+                                              F.from_json("payload", schemas.COMPANIES))))
     ch = ch.withColumn("payload_ok", F.when(F.col("target") == "plan", _payload_ok("plan"))
                        .when(F.col("target") == "company", _payload_ok("company")).otherwise(F.lit(False)))
     same_batch = Window.partitionBy("batch_id", "target", "record_id")
@@ -118,7 +119,7 @@ def evaluate_changes(changes: DataFrame, plans: DataFrame, companies: DataFrame)
                 .when((op == "create") & F.col("present_before"), F.lit("duplicate_id"))
                 .when(op.isin("create", "replace", "delete"), F.lit("applied"))
                 .otherwise(F.lit("invalid")))
-    return ch.withColumn("outcome", outcome)
+    return ch.withColumn("outcome", outcome).drop("plan_doc", "company_doc")
 
 
 def apply_term_changes(changes: DataFrame, plans: DataFrame, companies: DataFrame) -> DataFrame:

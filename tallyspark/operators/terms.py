@@ -32,113 +32,135 @@ PLAN_VIOLATION = "struct<field:string,code:string>"
 CONTRACT_VIOLATION = "struct<contract_idx:int,rule_idx:int,tier_idx:int,field:string,code:string>"
 
 
-def _v(field, code) -> F.Column:
-    return F.struct((F.lit(field) if isinstance(field, str) else field).alias("field"), F.lit(code).alias("code"))
+def _q(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
 
 
-def _compact(items) -> F.Column:
-    return F.array_compact(F.array(*items))
+def _in(values) -> str:
+    return "(" + ", ".join(_q(v) for v in values) + ")"
 
 
-def _nested(array_col: F.Column, per_item, empty_type: str) -> F.Column:
-    return F.coalesce(F.flatten(F.transform(array_col, per_item)), F.array().cast(f"array<{empty_type}>"))
+def _nonempty(expr: str) -> str:
+    return f"({expr} IS NOT NULL AND {expr} <> '')"
 
 
-def _path(prefix: str, i, suffix: str = "") -> F.Column:
-    return F.concat(F.lit(prefix + "["), i.cast("string"), F.lit("]" + suffix))
+def _when(cond: str, struct: str) -> str:
+    return f"CASE WHEN {cond} THEN {struct} END"
 
 
-def plan_violations(doc: F.Column) -> F.Column:
-    """Array of (field, code) violations of one plan document."""
-    top = [F.when(doc[name].isNull(), _v(name, "missing")) for name in PLAN_REQUIRED]
-    top.append(F.when(doc["currency"].isNotNull() & ~doc["currency"].isin(PLAN_CURRENCIES),
-                      _v("currency", "bad_currency")))
-    top.append(F.when(F.coalesce(F.size(doc["levels"]), F.lit(0)) > MAX_LEVELS, _v("levels", "too_many_levels")))
-    model = doc["billing_rules"]["pricing_model"]
-    top.append(F.when(model.isNotNull() & ~model.isin(PRICING_MODELS),
-                      _v("billing_rules.pricing_model", "bad_pricing_model")))
+def _nested_sql(array_expr: str, var: str, index: str, items: list[str], item_type: str) -> str:
+    """Violations of every element of an array: flatten(transform(arr, (var, index) -> compact(items)))."""
+    body = f"array_compact(array({', '.join(items)}))"
+    return (f"coalesce(flatten(transform({array_expr}, ({var}, {index}) -> {body})), "
+            f"CAST(array() AS ARRAY<{item_type}>))")
 
-    def level(lv, i):
-        return _compact([
-            F.when(lv["level"].isNull(), _v(_path("levels", i, ".level"), "missing")),
-            F.when(lv["from"].isNull(), _v(_path("levels", i, ".from"), "missing")),
-            F.when(lv["actionCost"].isNull(), _v(_path("levels", i, ".actionCost"), "missing")),
-            F.when(~F.coalesce(lv["actionCurrency"].isin(PLAN_CURRENCIES), F.lit(False)),
-                   _v(_path("levels", i, ".actionCurrency"), "bad_currency")),
-        ])
 
-    def weighted(wa, i):
-        bad = (~non_empty(wa["event_name"])) | wa["weight"].isNull() | (wa["weight"] <= 0)
-        return _compact([F.when(bad, _v(_path("billing_rules.weighted_actions", i), "bad_weighted_action"))])
+def _path_sql(prefix: str, index: str, suffix: str = "") -> str:
+    return f"concat('{prefix}[', CAST({index} AS STRING), ']{suffix}')"
 
-    return F.concat(_compact(top), _nested(doc["levels"], level, PLAN_VIOLATION),
-                    _nested(doc["billing_rules"]["weighted_actions"], weighted, PLAN_VIOLATION))
+
+def plan_violations_sql(doc: str) -> str:
+    """SQL expression: array of (field, code) violations of the plan document in column ``doc``.
+
+    Generated as text so that building it is one call, however many rules.
+    """
+    def v(field_sql, code):
+        return f"named_struct('field', {field_sql}, 'code', {_q(code)})"
+
+    top = [_when(f"{doc}.`{name}` IS NULL", v(_q(name), "missing")) for name in PLAN_REQUIRED]
+    top.append(_when(f"{doc}.currency IS NOT NULL AND {doc}.currency NOT IN {_in(PLAN_CURRENCIES)}",
+                     v(_q("currency"), "bad_currency")))
+    top.append(_when(f"coalesce(size({doc}.levels), 0) > {MAX_LEVELS}", v(_q("levels"), "too_many_levels")))
+    model = f"{doc}.billing_rules.pricing_model"
+    top.append(_when(f"{model} IS NOT NULL AND {model} NOT IN {_in(PRICING_MODELS)}",
+                     v(_q("billing_rules.pricing_model"), "bad_pricing_model")))
+    level_items = [
+        _when("lv.`level` IS NULL", v(_path_sql("levels", "i", ".level"), "missing")),
+        _when("lv.`from` IS NULL", v(_path_sql("levels", "i", ".from"), "missing")),
+        _when("lv.actionCost IS NULL", v(_path_sql("levels", "i", ".actionCost"), "missing")),
+        _when(f"NOT coalesce(lv.actionCurrency IN {_in(PLAN_CURRENCIES)}, false)",
+              v(_path_sql("levels", "i", ".actionCurrency"), "bad_currency")),
+    ]
+    weighted_items = [
+        _when(f"NOT {_nonempty('w.event_name')} OR w.weight IS NULL OR w.weight <= 0",
+              v(_path_sql("billing_rules.weighted_actions", "i"), "bad_weighted_action")),
+    ]
+    return (f"concat(array_compact(array({', '.join(top)})), "
+            f"{_nested_sql(f'{doc}.levels', 'lv', 'i', level_items, PLAN_VIOLATION)}, "
+            f"{_nested_sql(f'{doc}.billing_rules.weighted_actions', 'w', 'i', weighted_items, PLAN_VIOLATION)})")
+
+
+def plan_violations(doc: str) -> F.Column:
+    """Array of (field, code) violations of the plan document in column ``doc``."""
+    return F.expr(plan_violations_sql(doc))
 
 
 def validate_plans(plans: DataFrame) -> DataFrame:
     """One row per violation of the plan schema."""
     doc = F.struct(*[F.col(c) for c in plans.columns])
-    return (plans.select("plan_idx", "companyID", F.explode(plan_violations(doc)).alias("v"))
+    return (plans.withColumn("doc", doc).select("plan_idx", "companyID", F.explode(plan_violations("doc")).alias("v"))
             .select("plan_idx", "companyID", "v.field", "v.code"))
 
 
-def _cv(code, field, ci=None, ri=None, ti=None) -> F.Column:
-    def pos(x):
-        return (x if x is not None else F.lit(None)).cast("int")
-    return F.struct(pos(ci).alias("contract_idx"), pos(ri).alias("rule_idx"), pos(ti).alias("tier_idx"),
-                    F.lit(field).alias("field"), F.lit(code).alias("code"))
-
-
-def contract_violations(doc: F.Column) -> F.Column:
-    """Array of (contract_idx, rule_idx, tier_idx, field, code) violations of one company document."""
-    top = [F.when(doc["company_name"].isNull(), _cv("missing", "company_name")),
-           F.when(doc["currency"].isNull(), _cv("missing", "currency")),
-           F.when(doc["currency"].isNotNull() & ~doc["currency"].isin(CONTRACT_CURRENCIES),
-                  _cv("bad_currency", "currency"))]
-
-    def contract(c, ci):
-        start, end, model, rules = c["contract_start_date"], c["contract_end_date"], c["billing_model"], \
-            c["payment_rules"]
-        own = _compact([
-            F.when(start.isNull(), _cv("missing", "contract_start_date", ci)),
-            F.when(end.isNull(), _cv("missing", "contract_end_date", ci)),
-            F.when(model.isNull(), _cv("missing", "billing_model", ci)),
-            F.when(rules.isNull(), _cv("missing", "payment_rules", ci)),
-            F.when(end < start, _cv("end_before_start", "contract_end_date", ci)),
-            F.when(model.isNotNull() & ~model.isin(BILLING_MODELS), _cv("bad_billing_model", "billing_model", ci)),
-            F.when(F.size(rules) == 0, _cv("empty_rules", "payment_rules", ci)),
-        ])
-
-        def rule(r, ri):
-            ev, sv, form = r["event_name"], r["service_name"], r["form_name"]
-            rule_own = _compact([
-                F.when(~non_empty(ev) & ~non_empty(sv), _cv("no_target", "event_name", ci, ri)),
-                F.when(non_empty(ev) & ~ev.isin(BILLABLE_EVENTS), _cv("bad_event_name", "event_name", ci, ri)),
-                F.when(non_empty(sv) & ~sv.isin(CONTRACT_SERVICES), _cv("bad_service_name", "service_name", ci, ri)),
-                F.when((sv == "mobile_form") & ~non_empty(form), _cv("form_name_required", "form_name", ci, ri)),
-            ])
-
-            def tier(t, ti):
-                up = t["up_to_num_actions"]
-                number = tiers.plain_number(up)
-                return _compact([
-                    F.when(t["from_num_actions"].isNull(), _cv("missing", "from_num_actions", ci, ri, ti)),
-                    F.when(t["price_per_unit"].isNull(), _cv("missing", "price_per_unit", ci, ri, ti)),
-                    F.when(~tiers.up_to_valid(up), _cv("bad_bound", "up_to_num_actions", ci, ri, ti)),
-                    F.when(number < t["from_num_actions"], _cv("inverted_tier", "up_to_num_actions", ci, ri, ti)),
-                ])
-
-            return F.concat(rule_own, _nested(r["tiers"], tier, CONTRACT_VIOLATION))
-
-        return F.concat(own, _nested(rules, rule, CONTRACT_VIOLATION))
-
-    return F.concat(_compact(top), _nested(doc["contract_configurations"], contract, CONTRACT_VIOLATION))
+def contract_violations_sql(doc: str) -> str:
+    """SQL expression: array of (contract_idx, rule_idx, tier_idx, field, code) violations of the
+    company document in column ``doc``."""
+    def v(code, field, ci="NULL", ri="NULL", ti="NULL"):
+        return (f"named_struct('contract_idx', CAST({ci} AS INT), 'rule_idx', CAST({ri} AS INT), "
+                f"'tier_idx', CAST({ti} AS INT), 'field', {_q(field)}, 'code', {_q(code)})")
+
+    top = [_when(f"{doc}.company_name IS NULL", v("missing", "company_name")),
+           _when(f"{doc}.currency IS NULL", v("missing", "currency")),
+           _when(f"{doc}.currency IS NOT NULL AND {doc}.currency NOT IN {_in(CONTRACT_CURRENCIES)}",
+                 v("bad_currency", "currency"))]
+    tier_items = [
+        _when("t.from_num_actions IS NULL", v("missing", "from_num_actions", "ci", "ri", "ti")),
+        _when("t.price_per_unit IS NULL", v("missing", "price_per_unit", "ci", "ri", "ti")),
+        _when("NOT coalesce(t.up_to_num_actions = 'unlimited' OR t.up_to_num_actions RLIKE '^[0-9]+(\\\\.[0-9]+)?$', false)",
+              v("bad_bound", "up_to_num_actions", "ci", "ri", "ti")),
+        _when("t.up_to_num_actions RLIKE '^[0-9]+(\\\\.[0-9]+)?$' AND "
+              "try_cast(t.up_to_num_actions AS DECIMAL(18,4)) < t.from_num_actions",
+              v("inverted_tier", "up_to_num_actions", "ci", "ri", "ti")),
+    ]
+    rule_items = [
+        _when(f"NOT {_nonempty('r.event_name')} AND NOT {_nonempty('r.service_name')}",
+              v("no_target", "event_name", "ci", "ri")),
+        _when(f"{_nonempty('r.event_name')} AND r.event_name NOT IN {_in(BILLABLE_EVENTS)}",
+              v("bad_event_name", "event_name", "ci", "ri")),
+        _when(f"{_nonempty('r.service_name')} AND r.service_name NOT IN {_in(CONTRACT_SERVICES)}",
+              v("bad_service_name", "service_name", "ci", "ri")),
+        _when(f"r.service_name = 'mobile_form' AND NOT {_nonempty('r.form_name')}",
+              v("form_name_required", "form_name", "ci", "ri")),
+    ]
+    rule_body = (f"concat(array_compact(array({', '.join(rule_items)})), "
+                 f"{_nested_sql('r.tiers', 't', 'ti', tier_items, CONTRACT_VIOLATION)})")
+    rules = (f"coalesce(flatten(transform(c.payment_rules, (r, ri) -> {rule_body})), "
+             f"CAST(array() AS ARRAY<{CONTRACT_VIOLATION}>))")
+    contract_items = [
+        _when("c.contract_start_date IS NULL", v("missing", "contract_start_date", "ci")),
+        _when("c.contract_end_date IS NULL", v("missing", "contract_end_date", "ci")),
+        _when("c.billing_model IS NULL", v("missing", "billing_model", "ci")),
+        _when("c.payment_rules IS NULL", v("missing", "payment_rules", "ci")),
+        _when("c.contract_end_date < c.contract_start_date", v("end_before_start", "contract_end_date", "ci")),
+        _when(f"c.billing_model IS NOT NULL AND c.billing_model NOT IN {_in(BILLING_MODELS)}",
+              v("bad_billing_model", "billing_model", "ci")),
+        _when("size(c.payment_rules) = 0", v("empty_rules", "payment_rules", "ci")),
+    ]
+    contract_body = f"concat(array_compact(array({', '.join(contract_items)})), {rules})"
+    contracts = (f"coalesce(flatten(transform({doc}.contract_configurations, (c, ci) -> {contract_body})), "
+                 f"CAST(array() AS ARRAY<{CONTRACT_VIOLATION}>))")
+    return f"concat(array_compact(array({', '.join(top)})), {contracts})"
+
+
+def contract_violations(doc: str) -> F.Column:
+    """Array of violations of the company document in column ``doc``."""
+    return F.expr(contract_violations_sql(doc))
 
 
 def validate_contracts(companies: DataFrame) -> DataFrame:
     """One row per violation of the company-document schema."""
     doc = F.struct(*[F.col(c) for c in companies.columns])
-    return (companies.select("company_id", F.explode(contract_violations(doc)).alias("v"))
+    return (companies.withColumn("doc", doc).select("company_id", F.explode(contract_violations("doc")).alias("v"))
             .select("company_id", "v.contract_idx", "v.rule_idx", "v.tier_idx", "v.field", "v.code"))
 
 
