@@ -18,7 +18,6 @@ from tallyspark.sources import tables as T
 REPORT_UNIT = "QUARTER"
 BREAKDOWN_UNIT = "MONTH"
 BREAKDOWN_PERIOD = "2025-03-01"
-FILTER_COMPANY = "66c6718ba80ac8d436a1d9ae"
 FILTER_DATE_FROM = "2025-01-01"
 FILTER_DATE_TO = "2025-03-31"
 PERIOD_UNIT = "QUARTER"
@@ -37,9 +36,18 @@ def _plans(spark, d):
 
 # --- selection -------------------------------------------------------------
 
+def busiest_company(events: DataFrame) -> str | None:
+    """The company with the most stored events (ties: the smallest id)."""
+    from pyspark.sql import functions as F
+    top = (events.where("company_id IS NOT NULL AND company_id <> ''").groupBy("company_id").count()
+           .orderBy(F.desc("count"), "company_id").first())
+    return top["company_id"] if top else None
+
+
 def filter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events of one company within an inclusive date range."""
-    return filters.filter_events(_events(spark, tables_dir), company_id=FILTER_COMPANY,
+    """Events of the busiest company within the first quarter of 2025 (inclusive dates)."""
+    events = _events(spark, tables_dir)
+    return filters.filter_events(events, company_id=busiest_company(events),
                                  date_from=FILTER_DATE_FROM, date_to=FILTER_DATE_TO)
 
 

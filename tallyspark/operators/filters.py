@@ -20,11 +20,13 @@ from tallyspark.operators.plan_terms import DEFAULT_EVENT, plan_meters
 INTERNAL_SERVICES = ["gateway", "client_api", "onboarding"]
 
 
-# Events of one company in the first quarter of 2025, both ends inclusive.
-COMPANY_QUARTER_EVENTS_SQL = """
+# Events of the busiest company (most stored events, ties by id) in the first
+# quarter of 2025, both ends inclusive.
+BUSIEST_COMPANY_QUARTER_EVENTS_SQL = """
 SELECT company_id, event_timestamp, service_name, event_name, flow_id, form_name, session_id, ingested_at
 FROM usage_events
-WHERE company_id = '66c6718ba80ac8d436a1d9ae'
+WHERE company_id = (SELECT company_id FROM usage_events WHERE company_id IS NOT NULL AND company_id <> ''
+                    GROUP BY company_id ORDER BY COUNT(*) DESC, company_id LIMIT 1)
   AND CAST(event_timestamp AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 """
 

@@ -19,7 +19,7 @@ CASES = {
     "active_days_distinct": (jobs.active_days_distinct, metering.QUARTERLY_ACTIVE_DAYS_SQL),
     "active_days_span": (jobs.active_days_span, metering.QUARTERLY_ACTIVE_SPAN_SQL),
     "price_flat": (jobs.price_flat, rating.FLAT_PRICE_SQL),
-    "filter_events": (jobs.filter_events, filters.COMPANY_QUARTER_EVENTS_SQL),
+    "filter_events": (jobs.filter_events, filters.BUSIEST_COMPANY_QUARTER_EVENTS_SQL),
     "filter_period": (jobs.filter_period, filters.SECOND_QUARTER_2025_EVENTS_SQL),
     "exclude_internal_services": (jobs.exclude_internal_services, filters.CUSTOMER_SERVICE_EVENTS_SQL),
     "period_labels": (jobs.period_labels, periods.QUARTER_LABELS_SQL),
