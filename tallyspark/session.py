@@ -58,8 +58,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "tallyspark", *parts)
+    """A path below the shared folder, stable across runs of the application.
+
+    Stores (the event table, the usage store, invoices) must outlive one
+    run, so they live below the configured ``spark.checkpoint.dir`` itself
+    rather than the per-application folder Spark creates inside it.  Without
+    that setting the session's checkpoint folder is used.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return os.path.join(base, "tallyspark", *parts)
 
 
 def checkpointed(df):
