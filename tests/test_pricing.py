@@ -127,7 +127,7 @@ def _months(spark, make_companies, contracts, usage):
             for r in invoicing.contract_months(_rule_usage(spark, usage), companies).collect()}
 
 
-def test_deductible_reference_case(spark, make_companies):
+def test_deductible_worked_example(spark, make_companies):
     rules = [rule("ocr_started", tiers=[tier(0, "unlimited", 1)])] + \
         [rule(e, tiers=[tier(0, "unlimited", 0.5)]) for e in ("liveness_started", "stt_started", "bio_ended")]
     usage = [("k1", 0, i, "2026-01-01", n) for i, n in enumerate([2769, 1895, 1717, 1681])]
