@@ -59,6 +59,17 @@ def parse_timestamp_text(text: F.Column) -> F.Column:
     return F.when(iso | spaced, utc)
 
 
+def _single_value(text) -> F.Column:
+    """The one JSON value that makes up ``text``, else NULL.
+
+    The text is parsed inside an extra pair of brackets, so the parser has to
+    consume everything up to the closing bracket: trailing text after the
+    value, or a second value, makes the parse fail instead of being ignored.
+    """
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per file: file_name, ok (valid for its layout) and ``records``.
 
@@ -67,14 +78,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     is_array = content.rlike(r"^\s*\[")
-    doc = F.try_parse_json(content)
-    array_objects = F.try_variant_get(doc, "$", "array<variant>")
-    array_ok = (doc.isNotNull() & F.coalesce(F.rtrim(content).endswith("]"), F.lit(False))
-                & array_objects.isNotNull() & F.forall(array_objects, _is_object))
+    array_objects = F.try_variant_get(_single_value(content), "$", "array<variant>")
+    array_ok = array_objects.isNotNull() & F.forall(array_objects, _is_object)
     lines = F.filter(F.split(content, "\n"), lambda line: ~line.rlike(r"^\s*$"))
-    line_objects = F.transform(lines, lambda line: F.try_parse_json(line))
-    lines_ok = (F.forall(lines, lambda line: F.rtrim(line).endswith("}"))
-                & F.forall(line_objects, lambda v: v.isNotNull() & _is_object(v)))
+    line_objects = F.transform(lines, _single_value)
+    lines_ok = F.forall(line_objects, lambda v: v.isNotNull() & _is_object(v))
     return files.select(
         "file_name", "received_at",
         F.when(is_array, array_ok).otherwise(lines_ok).alias("ok"),

@@ -33,6 +33,10 @@ GOOD_LINES = "\n".join([
 ])
 TRUNCATED_LINES = '{"company_id": "k3", "event_timestamp": "2026-03-01 00:00:00"}\n{"company_id": "k3", "event_ti'
 TRUNCATED_ARRAY = '[{"company_id": "k4", "event_timestamp": "2026-03-01 00:00:00"}, {"company_id": "k4"'
+TRAILING_TEXT = '[{"company_id": "k5", "event_timestamp": "2026-03-01 00:00:00"}] trailing'
+TWO_ON_A_LINE = ('{"company_id": "k6", "event_timestamp": "2026-03-01 00:00:00"} '
+                 '{"company_id": "k6", "event_timestamp": "2026-03-01 00:00:00"}')
+NOT_OBJECTS = '[1, 2]'
 
 
 def _files(spark, rows):
@@ -41,7 +45,8 @@ def _files(spark, rows):
 
 def test_layouts_rejections_and_timestamps(spark):
     files = _files(spark, [("a.json", GOOD_ARRAY), ("b.ndjson", GOOD_LINES), ("c.ndjson", TRUNCATED_LINES),
-                           ("d.json", TRUNCATED_ARRAY), ("e.ndjson", "")])
+                           ("d.json", TRUNCATED_ARRAY), ("e.ndjson", ""), ("f.json", TRAILING_TEXT),
+                           ("g.ndjson", TWO_ON_A_LINE), ("h.json", NOT_OBJECTS)])
     accepted = sorted(event_files.ingest_event_files(files).collect(), key=lambda r: (r.source_file, r.event_timestamp))
     assert [(r.source_file, r.company_id, r.event_timestamp, r.flow_id, r.session_id, r.event_month)
             for r in accepted] == [
@@ -53,7 +58,9 @@ def test_layouts_rejections_and_timestamps(spark):
                       for r in event_files.quarantine_event_files(files).collect())
     assert rejected == [("a.json", 3, "bad_timestamp"), ("b.ndjson", 2, "bad_timestamp"),
                         ("b.ndjson", 3, "bad_timestamp"), ("b.ndjson", 4, "bad_timestamp"),
-                        ("c.ndjson", 0, "malformed_json"), ("d.json", 0, "malformed_json")]
+                        ("c.ndjson", 0, "malformed_json"), ("d.json", 0, "malformed_json"),
+                        ("f.json", 0, "malformed_json"), ("g.ndjson", 0, "malformed_json"),
+                        ("h.json", 0, "malformed_json")]
 
 
 ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})$")
