@@ -201,7 +201,7 @@ def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame)
     A company-month appears for a contract when at least one of its events is
     assigned to that contract; every rule of the contract then has a row.
     """
-    ev = events.where(F.col("event_timestamp").isNotNull()).select(
+    ev = events.where(F.col("event_timestamp").isNotNull() & non_empty(F.col("company_id"))).select(
         "company_id", "event_timestamp", "service_name", "event_name", "flow_id", "form_name", "session_id")
     docs = checked_broadcast(_documents(companies), bound_by=companies)
     joined = classify_events(ev, taxonomy).join(docs, "company_id")
