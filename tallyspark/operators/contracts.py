@@ -176,14 +176,31 @@ def contract_rules(companies: DataFrame) -> DataFrame:
                           .otherwise(F.col("alias")))
 
 
-def _zero_filled(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every rule of the contract for every present (company, contract, month), 0 when unmatched."""
-    months = counts.select("company_id", "contract_idx", "month").distinct()
-    grid = months.join(rules.select("company_id", "contract_idx", "rule_idx"), ["company_id", "contract_idx"])
-    hits = counts.where(F.col("rule_idx").isNotNull())
-    out = grid.join(hits, ["company_id", "contract_idx", "month", "rule_idx"], "left")
-    return out.select("company_id", "contract_idx", "rule_idx", "month",
-                      F.coalesce(F.col("usage"), F.lit(0)).cast("long").alias("usage"))
+def _monthly_hits(counts: DataFrame) -> DataFrame:
+    """Per (company, contract, month): a map rule_idx -> distinct sessions of the matched rules.
+
+    Months whose events matched no rule still appear, with an empty map.  The
+    map holds at most one entry per rule of the contract.
+    """
+    entry = F.when(F.col("rule_idx").isNotNull(), F.struct("rule_idx", "usage"))
+    return (counts.groupBy("company_id", "contract_idx", "month")
+            .agg(F.map_from_entries(F.collect_list(entry)).alias("hits")))
+
+
+def _zero_filled(counts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every rule of the contract for every present (company, contract, month), 0 when unmatched.
+
+    The rules are walked inside the row from the company document, so the
+    aggregated counts are not joined back to themselves (which would make
+    the optimiser aggregate, and read, the event log twice).
+    """
+    docs = checked_broadcast(_documents(companies), bound_by=companies)
+    joined = _monthly_hits(counts).join(docs, "company_id")
+    rules = F.get(F.col("contracts"), F.col("contract_idx"))["payment_rules"]
+    out = joined.select("company_id", "contract_idx", "month", "hits", F.posexplode(rules).alias("rule_idx", "r"))
+    return out.select("company_id", "contract_idx", F.col("rule_idx").cast("int").alias("rule_idx"), "month",
+                      F.coalesce(F.element_at(F.col("hits"), F.col("rule_idx")), F.lit(0)).cast("long")
+                      .alias("usage"))
 
 
 def _count_rule_sessions(assigned: DataFrame) -> DataFrame:
@@ -212,7 +229,7 @@ def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame)
                                    lambda x: rule_matches(x["r"])), lambda x: x["i"])
     assigned = assigned.select("company_id", "contract_idx", periods.month_start().alias("month"), "session_id",
                                matched.alias("rule_idxs"))
-    return _zero_filled(_count_rule_sessions(assigned), contract_rules(companies))
+    return _zero_filled(_count_rule_sessions(assigned), companies)
 
 
 def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -225,19 +242,16 @@ def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: Dat
                                    lambda x: rule_matches(x["r"])), lambda x: x["i"])
     assigned = joined.select("company_id", "contract_idx", periods.month_start().alias("month"), "session_id",
                              matched.alias("rule_idxs"))
-    counts = _count_rule_sessions(assigned)
-    rules = contract_rules(companies)
-    months = counts.select("company_id", "contract_idx", "month").distinct()
-    grid = months.join(rules.select("company_id", "contract_idx", "rule_idx", "alias"),
-                       ["company_id", "contract_idx"], "left")
-    hits = counts.where(F.col("rule_idx").isNotNull())
-    filled = grid.join(hits, ["company_id", "contract_idx", "month", "rule_idx"], "left")
-    entry = F.when(F.col("rule_idx").isNotNull(),
-                   F.struct(F.col("alias"), F.coalesce(F.col("usage"), F.lit(0)).cast("long").alias("usage")))
-    out = (filled.groupBy("company_id", "contract_idx", "month")
-           .agg(F.map_from_entries(F.collect_list(entry)).alias("counts")))
-    return out.select("company_id", "contract_idx", F.year("month").alias("year"),
-                      F.month("month").alias("month"), "counts")
+    hits = _monthly_hits(_count_rule_sessions(assigned)).join(docs, "company_id")
+    aliases = F.transform("rules", rule_alias)
+    unique = F.transform(aliases, lambda a, i: F.when(F.size(F.filter(aliases, lambda b: b == a)) > 1,
+                                                       F.concat(a, F.lit("_"), i.cast("string"))).otherwise(a))
+    counts = F.coalesce(F.map_from_entries(F.transform("rules", lambda r, i: F.struct(
+        F.get(unique, i).alias("alias"),
+        F.coalesce(F.element_at(F.col("hits"), i), F.lit(0)).cast("long").alias("usage")))),
+        F.create_map().cast("map<string,bigint>"))
+    return hits.select("company_id", "contract_idx", F.year("month").alias("year"),
+                       F.month("month").alias("month"), counts.alias("counts"))
 
 
 def usage_matrix_wide(rule_usage: DataFrame, companies: DataFrame) -> DataFrame:
