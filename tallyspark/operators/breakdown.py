@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
@@ -112,7 +112,8 @@ def breakdown_sessions(events: DataFrame, plans: DataFrame, unit: str, period_st
     counts = (kept.groupBy("company_id", "service_name")
               .agg(F.count_distinct("session_id").alias("action_count"),
                    F.min("day").alias("first_day"), F.max("day").alias("last_day")))
-    span = (counts.groupBy("company_id")
-            .agg((F.datediff(F.max("last_day"), F.min("first_day")) + 1).cast("int").alias("span_days")))
-    return (counts.where(F.col("action_count") > 0).join(span, "company_id")
+    # the company's span over all kept events, computed on the small aggregated rows
+    company = Window.partitionBy("company_id")
+    span = (F.datediff(F.max("last_day").over(company), F.min("first_day").over(company)) + 1).cast("int")
+    return (counts.withColumn("span_days", span).where(F.col("action_count") > 0)
             .select("company_id", "service_name", "action_count", "span_days"))

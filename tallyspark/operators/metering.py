@@ -8,7 +8,7 @@ all events over every partition, and then combines small partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
@@ -259,10 +259,10 @@ def usage_per_service_period(events: DataFrame, plans: DataFrame, unit: str = "M
     counts = (me.groupBy("company_id", "period_start", "service_name")
               .agg(F.count_distinct("session_id").alias("service_count"),
                    F.min("day").alias("first_day"), F.max("day").alias("last_day")))
-    span = (counts.groupBy("company_id", "period_start")
-            .agg((F.datediff(F.max("last_day"), F.min("first_day")) + 1).cast("int").alias("span_days")))
-    return (counts.where(F.col("service_count") > 0)
-            .join(span, ["company_id", "period_start"])
+    # the span over all priced services, computed on the small aggregated rows
+    period = Window.partitionBy("company_id", "period_start")
+    span = (F.datediff(F.max("last_day").over(period), F.min("first_day").over(period)) + 1).cast("int")
+    return (counts.withColumn("span_days", span).where(F.col("service_count") > 0)
             .select("company_id", "period_start", "service_name", "service_count", "span_days"))
 
 

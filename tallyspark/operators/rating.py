@@ -79,16 +79,23 @@ def price_marginal(events: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def apply_minimum(events: DataFrame, plans: DataFrame) -> DataFrame:
-    """Flat monthly payments raised to the span-based monthly minimum."""
-    flat = price_flat(events, plans)
-    spans = metering.active_days_span(events, "MONTH").withColumnRenamed("period_start", "month")
-    gp = governing_plans(plans).select("company_id", "minMonthlyCost")
-    df = flat.join(spans, ["company_id", "month"], "left").join(
-        checked_broadcast(gp, bound_by=governing_plans(plans)), "company_id")
-    minimum = minimum_charge(F.col("span_days"), F.col("minMonthlyCost"))
-    return df.select("company_id", "month", "payment", F.col("span_days").alias("active_days"),
-                     minimum.alias("minimum_charge"),
-                     floored_total(minimum, F.col("payment")).alias("total_payment"))
+    """Flat monthly payments raised to the span-based monthly minimum.
+
+    Sessions and the day span of the default event come from one
+    aggregation, so the log is read once.
+    """
+    ev = metering.valid_events(events).where(F.col("event_name") == F.lit(metering.DEFAULT_EVENT))
+    day = periods.event_date()
+    monthly = (ev.groupBy("company_id", periods.month_start().alias("month"))
+               .agg(F.count_distinct("session_id").alias("transaction_count"),
+                    (F.datediff(F.max(day), F.min(day)) + 1).cast("int").alias("active_days"))
+               .where(F.col("transaction_count") > 0))
+    gp = governing_plans(plans).select("company_id", "SingalActionCost", "minMonthlyCost")
+    df = monthly.join(checked_broadcast(gp, bound_by=governing_plans(plans)), "company_id")
+    payment = (F.col("transaction_count").cast("decimal(20,0)") * F.col("SingalActionCost")).cast(schemas.AMOUNT)
+    minimum = minimum_charge(F.col("active_days"), F.col("minMonthlyCost"))
+    return df.select("company_id", "month", payment.alias("payment"), "active_days",
+                     minimum.alias("minimum_charge"), floored_total(minimum, payment).alias("total_payment"))
 
 
 def price_service_periods(monthly: DataFrame, plans: DataFrame, unit: str) -> DataFrame:

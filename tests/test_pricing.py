@@ -246,3 +246,14 @@ def test_month_close_equals_full_history(spark, data_root):
                            tuple(sorted(r.raw_database_counts.items()))) for r in df.collect())
 
         assert rows(bounded) == rows(full) and rows(full)
+
+
+def test_apply_minimum_equals_flat_price_and_span(spark, data_root):
+    from tallyspark.operators import metering
+    from tallyspark.sources import tables
+    folder = f"{data_root}/sf0.01"
+    events, plans = tables.scan_events(spark, folder), tables.read_plans(spark, folder)
+    flat = {(r.company_id, r.month): r.payment for r in rating.price_flat(events, plans).collect()}
+    span = {(r.company_id, r.period_start): r.span_days for r in metering.active_days_span(events, "MONTH").collect()}
+    got = {(r.company_id, r.month): (r.payment, r.active_days) for r in rating.apply_minimum(events, plans).collect()}
+    assert got == {k: (v, span[k]) for k, v in flat.items()}
