@@ -51,3 +51,44 @@ def test_one_company_bill_does_not_depend_on_others(spark, data_root):
     alone = plan_billing.plan_billing_report(events.where(F.col("company_id") == company), plans, "MONTH")
     together = plan_billing.plan_billing_report(events, plans, "MONTH").where(F.col("company_id") == company)
     assert sorted(alone.collect()) == sorted(together.collect()) and alone.count() > 0
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet="abcXYZ_-05 אב", min_size=0, max_size=8))
+MOMENT = st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2030, 12, 31))
+OFFSET = st.integers(min_value=-12 * 60, max_value=14 * 60)
+
+
+def _stamp(moment, form, offset):
+    if form == "spaced":
+        return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S"), moment.replace(microsecond=0)
+    if form == "zulu":
+        return moment.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), moment
+    local = moment + dt.timedelta(minutes=offset)
+    sign = "+" if offset >= 0 else "-"
+    text = local.strftime("%Y-%m-%dT%H:%M:%S") + f"{sign}{abs(offset) // 60:02d}:{abs(offset) % 60:02d}"
+    return text, moment.replace(microsecond=0)
+
+
+@SLOW
+@given(events=st.lists(st.tuples(TEXT, TEXT, TEXT, MOMENT, st.sampled_from(["spaced", "zulu", "offset"]), OFFSET),
+                       min_size=0, max_size=6),
+       layout=st.sampled_from(["array", "indented", "lines"]), blanks=st.integers(min_value=0, max_value=2))
+def test_file_ingest_round_trip(spark, events, layout, blanks):
+    import json
+    from tallyspark import schemas
+    from tallyspark.sources import event_files
+    objects, expected = [], []
+    for company, service, session, moment, form, offset in events:
+        text, utc = _stamp(moment, form, offset)
+        objects.append({"company_id": company, "event_timestamp": text, "service_name": service,
+                        "event_name": "otp_session_init", "session_id": session})
+        expected.append((company, utc, service, "otp_session_init", None, None, session,
+                         utc.date().replace(day=1), "f"))
+    if layout == "lines":
+        content = ("\n" * (blanks + 1)).join(json.dumps(o, ensure_ascii=False) for o in objects)
+    else:
+        content = json.dumps(objects, ensure_ascii=False, indent=2 if layout == "indented" else None)
+    files = spark.createDataFrame([("f", dt.datetime(2026, 1, 1), content)], schemas.EVENT_FILES)
+    got = [tuple(r) for r in event_files.ingest_event_files(files).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert event_files.quarantine_event_files(files).count() == 0
