@@ -37,18 +37,31 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
         "company_id",
         F.when(has_wa, summed_weights(wa, "event_name", "weight"))
          .when(has_sql, empty).otherwise(metering.default_meters()).alias("meters"))
-    me = metering.metered_events(ev, meters, include_unmetered=True, keep=("service_name",))
-    per_name = (me.groupBy("company_id", "service_name", F.col("m.match_value").alias("name"),
-                           F.col("m.weight").alias("weight"))
-                .agg(F.count_distinct("session_id").alias("sessions")))
-    weighted = (per_name.groupBy("company_id", "service_name")
-                .agg(F.sum(F.col("weight") * F.col("sessions")).cast(schemas.QUANTITY).alias("action_count")))
+    # Unmatched events are kept (NULL entry) because active days count every event of the company.
+    valid = metering.valid_events(ev).select("company_id", "service_name", "event_name", "session_id",
+                                             periods.event_date().alias("day"))
+    joined = valid.join(checked_broadcast(meters, bound_by=governing_plans(plans)), "company_id", "left")
+    entries = F.coalesce(F.col("meters"), metering.default_meters())
+    exploded = joined.select("company_id", "service_name", "session_id", "day",
+                             F.explode_outer(F.filter(entries, metering.matches_meter)).alias("m"))
+    name = F.col("m.match_value")
+    # a group's day set holds at most the days of one period, however many events it has
+    per_name = (exploded.groupBy("company_id", "service_name", name.alias("name"), F.col("m.weight").alias("weight"))
+                .agg(F.count_distinct(F.when(name.isNotNull(), F.col("session_id"))).alias("sessions"),
+                     F.collect_set("day").alias("days")))
+    per_service = (per_name.groupBy("company_id", "service_name")
+                   .agg(F.sum(F.when(F.col("name").isNotNull(), F.col("weight") * F.col("sessions")))
+                        .cast(schemas.QUANTITY).alias("action_count"),
+                        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")))
     custom = metering.sql_meters(governing_plans(plans).where(~has_wa))
-    custom_counts = _custom_by_service(ev, custom, governing_plans(plans))
-    counts = weighted.unionByName(custom_counts).where(F.col("action_count") > 0)
-    days = (metering.valid_events(ev).groupBy("company_id")
-            .agg(F.count_distinct(periods.event_date()).alias("active_days")))
-    return counts.join(days, "company_id").select("company_id", "service_name", "action_count", "active_days")
+    custom_counts = _custom_by_service(ev, custom, governing_plans(plans)).withColumn(
+        "days", F.lit(None).cast("array<date>"))
+    # every company with events in the period has rows here, so its days are found without a join
+    company = Window.partitionBy("company_id")
+    active_days = F.size(F.array_distinct(F.flatten(F.collect_list("days").over(company)))).cast("long")
+    rows = per_service.unionByName(custom_counts).withColumn("active_days", active_days)
+    return (rows.where(F.col("action_count") > 0)
+            .select("company_id", "service_name", "action_count", "active_days"))
 
 
 def _custom_by_service(ev: DataFrame, custom: DataFrame, bound_by: DataFrame) -> DataFrame:

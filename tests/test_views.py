@@ -164,3 +164,92 @@ def test_lookup_and_directory(spark, folder):
         if p["bqCompanyId"]:
             first.setdefault(p["bqCompanyId"], p["companyname"])
     assert plan_rows == first
+
+
+def test_breakdown_actions_recomputed(spark, data_root):
+    from tallyspark.operators import breakdown
+    sf = f"{data_root}/sf0.1"
+    events, plans = tables.scan_events(spark, sf), tables.read_plans(spark, sf)
+    got = {(r.company_id, r.service_name): (r.action_count, r.active_days) for r in
+           breakdown.breakdown_actions(events, plans, "MONTH", "2025-03-01").collect()}
+    governing = {}
+    for p in sorted(pq.read_table(f"{sf}/billing_plans.parquet").to_pylist(), key=lambda p: p["plan_idx"]):
+        if p["bqCompanyId"]:
+            governing.setdefault(p["bqCompanyId"], p)
+    period = [e for e in pq.read_table(f"{sf}/usage_events.parquet").to_pylist()
+              if e["company_id"] and e["event_timestamp"] is not None
+              and e["event_timestamp"].date().replace(day=1) == dt.date(2025, 3, 1)]
+    days = defaultdict(set)
+    sessions = defaultdict(set)
+    for e in period:
+        days[e["company_id"]].add(e["event_timestamp"].date())
+        if e["session_id"] is not None:
+            sessions[(e["company_id"], e["service_name"], e["event_name"])].add(e["session_id"])
+    expected, custom = {}, {}
+    for company in days:
+        rules = (governing.get(company) or {}).get("billing_rules") or {}
+        weights = defaultdict(Decimal)
+        if rules.get("weighted_actions"):
+            for w in rules["weighted_actions"]:
+                weights[w["event_name"]] += w["weight"]
+        elif rules.get("action_expression") or rules.get("additional_filters"):
+            custom[company] = rules
+            continue
+        else:
+            weights["send_create_session_request"] = Decimal(1)
+        totals = defaultdict(Decimal)
+        for (c, service, name), members in sessions.items():
+            if c == company and name in weights:
+                totals[service] += weights[name] * len(members)
+        for service, total in totals.items():
+            if total > 0:
+                expected[(company, service)] = (total, len(days[company]))
+    spark.createDataFrame(period, schema=events.schema).createOrReplaceTempView("period_events")
+    for company, rules in custom.items():
+        aggregate = rules.get("action_expression") or \
+            "COUNT(DISTINCT CASE WHEN event_name = 'send_create_session_request' THEN session_id END)"
+        condition = (rules.get("additional_filters") or "").strip()
+        condition = condition[3:].strip() if condition.upper().startswith("AND") else condition
+        where = f"company_id = '{company}'" + (f" AND ({condition})" if condition else "")
+        for r in spark.sql(f"SELECT service_name, {aggregate} AS n FROM period_events WHERE {where} "
+                           f"GROUP BY service_name").collect():
+            if r.n > 0:
+                expected[(company, r.service_name)] = (Decimal(r.n), len(days[company]))
+    assert got == expected
+
+
+def test_breakdown_sessions_recomputed(spark, data_root):
+    from tallyspark.operators import breakdown
+    sf = f"{data_root}/sf0.1"
+    got = {(r.company_id, r.service_name): (r.action_count, r.span_days) for r in breakdown.breakdown_sessions(
+        tables.scan_events(spark, sf), tables.read_plans(spark, sf), "MONTH", "2025-03-01").collect()}
+    governing = {}
+    for p in sorted(pq.read_table(f"{sf}/billing_plans.parquet").to_pylist(), key=lambda p: p["plan_idx"]):
+        if p["bqCompanyId"]:
+            governing.setdefault(p["bqCompanyId"], p)
+
+    def keeps(company, e):
+        rules = (governing.get(company) or {}).get("billing_rules") or {}
+        if rules.get("service_pricing"):
+            return e["service_name"] in dict(rules["service_pricing"])
+        if rules.get("service_name_filters") is not None:
+            return e["service_name"] in rules["service_name_filters"]
+        if rules.get("weighted_actions") or rules.get("weighted_events") is not None:
+            names = [w["event_name"] for w in rules["weighted_actions"]] if rules.get("weighted_actions") \
+                else list(dict(rules["weighted_events"]))
+            return e["event_name"] in names
+        return (e["service_name"] or "unknown") not in ("gateway", "client_api", "onboarding")
+
+    sessions, days = defaultdict(set), defaultdict(set)
+    for e in pq.read_table(f"{sf}/usage_events.parquet").to_pylist():
+        c = e["company_id"]
+        if not c or e["event_timestamp"] is None or e["event_timestamp"].date().replace(day=1) != dt.date(2025, 3, 1):
+            continue
+        if keeps(c, e):
+            days[c].add(e["event_timestamp"].date())
+            shown = e["service_name"] or "unknown"
+            sessions.setdefault((c, shown), set())
+            if e["session_id"] is not None:
+                sessions[(c, shown)].add(e["session_id"])
+    expected = {k: (len(v), (max(days[k[0]]) - min(days[k[0]])).days + 1) for k, v in sessions.items() if v}
+    assert got == expected
