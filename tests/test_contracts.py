@@ -146,3 +146,40 @@ def test_match_rules_matches_brute_force(spark, data_root):
                   for r in contracts.match_rules(tables.scan_events(spark, folder), tables.read_companies(spark, folder),
                                                  tables.read_taxonomy(spark, folder)).collect())
     assert got == expected
+
+
+def test_contract_transactions_match_brute_force(spark, data_root):
+    folder = f"{data_root}/odd"
+    tax = {r["raw_event_name"]: r["billable_event"]
+           for r in pq.read_table(f"{folder}/event_taxonomy.parquet").to_pylist()}
+    docs = {r["company_id"]: r["contract_configurations"] or []
+            for r in pq.read_table(f"{folder}/company_contracts.parquet").to_pylist()}
+    sessions, months = defaultdict(set), set()
+    for e in pq.read_table(f"{folder}/usage_events.parquet").to_pylist():
+        contracts_ = docs.get(e["company_id"])
+        if not contracts_ or e["event_timestamp"] is None:
+            continue
+        last = contracts_[-1]
+        day = e["event_timestamp"].date()
+        if not last["contract_start_date"] <= day <= last["contract_end_date"]:
+            continue
+        key = (e["company_id"], len(contracts_) - 1, day.year, day.month)
+        months.add(key)
+        for ri, r in enumerate(last["payment_rules"] or []):
+            hit = (r["service_name"] == e["service_name"]) if r["service_name"] else \
+                (r["event_name"] == tax.get(e["event_name"])) if r["event_name"] else False
+            hit = hit and (not r["flow_id"] or e["flow_id"] in r["flow_id"])
+            hit = hit and (not r["form_name"] or r["form_name"] == e["form_name"])
+            if hit and e["session_id"] is not None:
+                sessions[key + (ri,)].add(e["session_id"])
+    expected = {}
+    for key in months:
+        rules = docs[key[0]][-1]["payment_rules"] or []
+        names = [(r["service_name"] + "_count") if r["service_name"] else
+                 (r["event_name"] + "_count") if r["event_name"] else "rule_count" for r in rules]
+        expected[key] = {(f"{a}_{i}" if names.count(a) > 1 else a): len(sessions.get(key + (i,), ()))
+                         for i, a in enumerate(names)}
+    got = {(r.company_id, r.contract_idx, r.year, r.month): dict(r.counts) for r in contracts.contract_transactions(
+        tables.scan_events(spark, folder), tables.read_companies(spark, folder),
+        tables.read_taxonomy(spark, folder)).collect()}
+    assert got == expected

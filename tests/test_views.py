@@ -253,3 +253,31 @@ def test_breakdown_sessions_recomputed(spark, data_root):
                 sessions[(c, shown)].add(e["session_id"])
     expected = {k: (len(v), (max(days[k[0]]) - min(days[k[0]])).days + 1) for k, v in sessions.items() if v}
     assert got == expected
+
+
+def test_reconciliation(spark, folder):
+    events, plans = tables.scan_events(spark, folder), tables.read_plans(spark, folder)
+    companies, taxonomy = tables.read_companies(spark, folder), tables.read_taxonomy(spark, folder)
+    report = plan_billing.plan_billing_report(events, plans, "MONTH")
+    invoices = contract_billing.monthly_invoices(events, companies, taxonomy)
+    got = {(r.company_id, r.month): r for r in
+           contract_billing.plan_contract_reconciliation(report, invoices, plans, companies).collect()}
+    metered = {p["bqCompanyId"] for p in pq.read_table(f"{folder}/billing_plans.parquet").to_pylist() if p["bqCompanyId"]}
+    currency = {d["company_id"]: d["currency"] for d in pq.read_table(f"{folder}/company_contracts.parquet").to_pylist()}
+    both = metered & set(currency)
+    plan_side = {(r.company_id, r.period_start): r for r in report.collect() if r.company_id in both}
+    contract_side = defaultdict(list)
+    for r in invoices.collect():
+        if r.company_id in both:
+            contract_side[(r.company_id, r.target_month)].append(r.final_invoice_amount)
+    assert set(got) == set(plan_side) | set(contract_side)
+    for key, row in got.items():
+        plan_row = plan_side.get(key)
+        amounts = contract_side.get(key)
+        contract_total = None if not amounts or any(a is None for a in amounts) else sum(amounts, Decimal(0))
+        plan_total = plan_row.total_payment if plan_row else None
+        plan_currency = plan_row.currency if plan_row else None
+        same = plan_currency is not None and plan_currency == currency[key[0]]
+        diff = plan_total - contract_total if same and plan_total is not None and contract_total is not None else None
+        assert (row.plan_total, row.plan_currency, row.contract_total, row.contract_currency, row.difference) == (
+            plan_total, plan_currency, contract_total, currency[key[0]], diff)
