@@ -32,8 +32,8 @@ FROM usage u JOIN plan p USING (company_id)
 def minimum_charge(active_days: F.Column, monthly_minimum: F.Column) -> F.Column:
     """One monthly minimum per started 30 days of the active span: ceil(days / 30) x minimum.
 
-    A 31-day span therefore owes two minimums.  This follows the established
-    billing code rather than the one-floor wording of its documentation.
+    A 31-day span therefore owes two minimums; that is the rule as billed, not
+    one floor per calendar month.
     """
     starts = F.floor((active_days.cast("long") + F.lit(29)) / F.lit(30))
     return (starts.cast("decimal(20,0)") * monthly_minimum).cast(schemas.AMOUNT)

@@ -74,8 +74,8 @@ def plan_billing_report(events: DataFrame, plans: DataFrame, unit: str = "MONTH"
 
     Filters apply to events before metering, so tiers and minimums see only
     the selected events.  A quarter is priced as one total against the plan's
-    levels (levels are monthly, so this is an approximation carried over
-    from the established billing rules).  Service-priced plans price each
+    levels (levels are monthly, so this is an approximation, kept because
+    it is how plans are billed).  Service-priced plans price each
     service's count at its own price instead.
     """
     unit = periods.normalize_unit(unit)
