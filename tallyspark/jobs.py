@@ -510,3 +510,9 @@ def restatement_invoice_delta(spark: SparkSession, tables_dir: str) -> DataFrame
     """Invoice changes caused by events that arrived after the default checkpoint."""
     from tallyspark.plans import contract_billing
     return contract_billing.restatement_invoice_delta(*_contract_inputs(spark, tables_dir), RESTATE_AFTER)
+
+
+def plan_level_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level definitions of every stored plan that change what it bills."""
+    from tallyspark.operators import terms
+    return terms.plan_level_issues(_plans(spark, tables_dir))

@@ -173,3 +173,12 @@ def test_stale_usage_months(spark, golden_events, make_plans, make_companies):
     stale = stores.stale_usage_months(golden_events, plans, batch, docs).collect()
     assert sorted((r.company_id, r.month) for r in stale) == [("c1", dt.date(2026, 1, 1)), ("c1", dt.date(2026, 2, 1))]
     assert all(r.stored_fingerprint != r.new_fingerprint for r in stale)
+
+
+def test_plan_level_issues(spark, make_plans):
+    plans = make_plans([plan(0, "a", levels=[(2, 10, 20, 1), (1, 0, 9, 2), (3, 25, None, 1)]),
+                        plan(1, "b", levels=[(1, 0, None, 1), (2, 5, 9, 1)]),
+                        plan(2, "c", levels=[(1, 0, 10, 1), (2, 11, None, 1)])])
+    got = sorted((r.plan_idx, r.level_pos, r.issue) for r in terms.plan_level_issues(plans).collect())
+    assert got == [(0, 0, "out_of_order"), (0, 1, "out_of_order"), (0, 2, "gap"),
+                   (1, 0, "open_not_last"), (1, 1, "bounded_last"), (1, 1, "overlap")]
