@@ -183,3 +183,19 @@ def test_contract_transactions_match_brute_force(spark, data_root):
         tables.scan_events(spark, folder), tables.read_companies(spark, folder),
         tables.read_taxonomy(spark, folder)).collect()}
     assert got == expected
+
+
+def test_wide_matrix_holds_rule_usage_under_aliases(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    companies = tables.read_companies(spark, folder)
+    usage = contracts.usage_by_rule(tables.scan_events(spark, folder), companies, tables.read_taxonomy(spark, folder))
+    rules = {(r.company_id, r.contract_idx, r.rule_idx): r.alias for r in contracts.contract_rules(companies).collect()}
+    wide = contracts.usage_matrix_wide(usage, companies).collect()
+    cells = {}
+    for row in wide:
+        for name, value in row.asDict().items():
+            if name not in ("company_id", "contract_idx", "year", "month") and value is not None:
+                cells[(row.company_id, row.contract_idx, row.year, row.month, name)] = value
+    expected = {(r.company_id, r.contract_idx, r.month.year, r.month.month,
+                 rules[(r.company_id, r.contract_idx, r.rule_idx)]): r.usage for r in usage.collect()}
+    assert cells == expected
