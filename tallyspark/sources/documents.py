@@ -19,8 +19,8 @@ from tallyspark.functions import periods
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("wholetext", True).text(path)
-            .select(F.input_file_name().alias("source_file"), F.col("value").alias("content")))
+    return (spark.read.text(path, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content")))
 
 
 def read_plan_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -137,3 +137,23 @@ def load_event_files(files: DataFrame, events_path: str, quarantine_path: str) -
     from tallyspark.sources import stores
     stores.append_new(rejected_items(parsed), quarantine_path, ["file_name", "record_no", "reason"])
     stores.append_new(accepted_events(parsed), events_path, ["source_file"], partition_by="event_month")
+
+
+def read_event_files(spark, path: str) -> DataFrame:
+    """Uploaded files at ``path`` (a folder, file or glob) as rows of the upload table.
+
+    Each file is read whole, so its layout is detected from its own text.
+    ``received_at`` is the file's modification time as UTC wall-clock time,
+    independent of the session time zone.
+    """
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    raw = spark.read.text(path, wholetext=True)
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return raw.select(F.col("_metadata.file_path").alias("file_name"),
+                      F.convert_timezone(F.lit(session_zone), F.lit("UTC"), modified).alias("received_at"),
+                      F.col("value").alias("content"))
+
+
+def read_events_json(spark, path: str) -> DataFrame:
+    """Accepted events of the JSON files at ``path`` (arrays or newline-delimited objects)."""
+    return ingest_event_files(read_event_files(spark, path))

@@ -176,7 +176,7 @@ def test_plan_and_company_documents_round_trip(spark, data_root):
     plans = tables.read_plans(spark, folder).orderBy("plan_idx")
     docs = [json.loads(r) for r in plans.drop("plan_idx").toJSON().collect()]
     with open(os.path.join(out, "plans.json"), "w", encoding="utf-8") as fh:
-        json.dump(docs, fh, ensure_ascii=False)
+        json.dump(docs, fh, ensure_ascii=False, indent=2)
     back = documents.read_plan_documents(spark, os.path.join(out, "plans.json"))
     positions = {r.plan_idx: i for i, r in enumerate(plans.select("plan_idx").collect())}
 
@@ -187,7 +187,7 @@ def test_plan_and_company_documents_round_trip(spark, data_root):
     assert rendered(back) == rendered(plans, renumber=True)
     companies = tables.read_companies(spark, folder)
     with open(os.path.join(out, "companies.json"), "w", encoding="utf-8") as fh:
-        json.dump([json.loads(r) for r in companies.toJSON().collect()], fh, ensure_ascii=False)
+        json.dump([json.loads(r) for r in companies.toJSON().collect()], fh, ensure_ascii=False, indent=2)
     again = documents.read_company_documents(spark, os.path.join(out, "companies.json"))
 
     def as_json(df):
@@ -204,3 +204,20 @@ def test_append_events_partitions_by_month(spark, golden_events):
     assert stored.count() == golden_events.count()
     assert {r.event_month for r in stored.select("event_month").distinct().collect()} == {
         dt.date(2026, 1, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1)}
+
+
+def test_reads_event_files_from_a_folder(spark):
+    import os
+    folder = tempfile.mkdtemp(prefix="tallyspark-test-")
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write(GOOD_ARRAY)
+    with open(os.path.join(folder, "b.ndjson"), "w", encoding="utf-8") as fh:
+        fh.write(GOOD_LINES)
+    with open(os.path.join(folder, "c.ndjson"), "w", encoding="utf-8") as fh:
+        fh.write(TRUNCATED_LINES)
+    files = event_files.read_event_files(spark, folder)
+    assert files.count() == 3 and files.where("received_at IS NULL").count() == 0
+    got = sorted((os.path.basename(r.source_file), r.event_timestamp)
+                 for r in event_files.read_events_json(spark, folder).collect())
+    assert got == [("a.json", dt.datetime(2026, 1, 31, 22, 30, 0, 123456)), ("a.json", dt.datetime(2026, 1, 31, 23, 30)),
+                   ("b.ndjson", dt.datetime(2026, 3, 1))]
