@@ -195,9 +195,14 @@ def company_snapshot(evaluated: DataFrame, companies: DataFrame) -> DataFrame:
 def company_summary(snapshot: DataFrame) -> DataFrame:
     """Contract and rule counts of a company-document snapshot."""
     contracts = F.col("contract_configurations")
-    rules = F.aggregate(contracts, F.lit(0), lambda acc, c: acc + F.coalesce(F.size(c["payment_rules"]), F.lit(0)))
+
+    def count(arr):
+        # explicit NULL test: size(NULL) is -1 when ANSI mode is off
+        return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+    rules = F.aggregate(contracts, F.lit(0), lambda acc, c: acc + count(c["payment_rules"]))
     return snapshot.select("company_id", "company_name", "currency",
-                           F.coalesce(F.size(contracts), F.lit(0)).cast("int").alias("contract_count"),
+                           count(contracts).cast("int").alias("contract_count"),
                            F.coalesce(rules, F.lit(0)).cast("int").alias("rule_count"), "status", "last_change_id")
 
 

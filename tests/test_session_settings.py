@@ -1,4 +1,4 @@
-"""Results must not depend on the session time zone: timestamps are zone-less UTC values."""
+"""Results must not depend on session settings: the time zone (timestamps are zone-less UTC) or ANSI mode."""
 
 import pytest
 
@@ -26,3 +26,23 @@ def test_same_result_in_any_session_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert in_utc == elsewhere and in_utc
+
+
+ARRAY_AND_CAST_HEAVY = ["companies_after_changes", "validate_contracts", "validate_plans", "resolve_meters",
+                        "plan_billing_report", "usage_by_rule", "invoice_itemized", "normalize_plan_forms",
+                        "flatten_contract_terms", "flatten_plans", "breakdown_actions", "price_marginal"]
+
+
+@pytest.mark.parametrize("name", ARRAY_AND_CAST_HEAVY)
+def test_same_result_with_ansi_mode_off(spark, data_root, name):
+    folder = f"{data_root}/odd"
+    job = getattr(jobs, name)
+    original = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = _rows(job(spark, folder))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = _rows(job(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", original)
+    assert strict == lenient and strict
