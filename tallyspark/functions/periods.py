@@ -71,6 +71,7 @@ def time_label(start: Column, unit: str) -> Column:
 
 
 def is_period_start(day: dt.date, unit: str) -> bool:
+    """Whether ``day`` is the first day of a month, calendar quarter or year."""
     unit = normalize_unit(unit)
     if day.day != 1:
         return False
@@ -82,6 +83,7 @@ def is_period_start(day: dt.date, unit: str) -> bool:
 
 
 def next_period(day: dt.date, unit: str) -> dt.date:
+    """First day of the period after the one starting on ``day``."""
     months = {"MONTH": 1, "QUARTER": 3, "YEAR": 12}[normalize_unit(unit)]
     total = day.year * 12 + (day.month - 1) + months
     return dt.date(total // 12, total % 12 + 1, 1)

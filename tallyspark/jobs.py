@@ -300,6 +300,7 @@ def unpriced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plan_contract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly plan bill against contract invoices for companies billed both ways."""
     from tallyspark.plans import contract_billing
     events, companies, taxonomy = _contract_inputs(spark, tables_dir)
     plans = _plans(spark, tables_dir)
