@@ -517,3 +517,9 @@ def plan_level_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level definitions of every stored plan that change what it bills."""
     from tallyspark.operators import terms
     return terms.plan_level_issues(_plans(spark, tables_dir))
+
+
+def contract_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which contract customers have events no contract covers."""
+    from tallyspark.plans import contract_billing
+    return contract_billing.contract_coverage_gaps(_events(spark, tables_dir), _companies(spark, tables_dir))

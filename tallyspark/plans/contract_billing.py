@@ -225,3 +225,25 @@ def restatement_invoice_delta(events: DataFrame, companies: DataFrame, taxonomy:
         *keys, "currency", "amount_before", "amount_after",
         (F.coalesce(F.col("amount_after"), F.lit(0)) - F.coalesce(F.col("amount_before"), F.lit(0)))
         .cast(schemas.AMOUNT).alias("difference"))
+
+
+def contract_coverage_gaps(events: DataFrame, companies: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a contract customer has events but no contract covers them.
+
+    Uncovered events are first reduced to one row per company and day, so the
+    window that numbers the days holds at most one row per calendar day of a
+    company, however many events it has.  A run is a maximal sequence of
+    consecutive uncovered days with events (gaps and islands: day minus its
+    rank is constant within a run).
+    Columns: company_id, gap_start, gap_end, days_with_events, uncovered_events.
+    """
+    from pyspark.sql import Window
+    ac = contracts.active_contract(events, companies)
+    gaps = ac.where((F.col("contract_status") == contracts.NO_ACTIVE_CONTRACT) & F.col("event_timestamp").isNotNull())
+    days = gaps.groupBy("company_id", periods.event_date().alias("day")).agg(F.count(F.lit(1)).alias("events"))
+    order = Window.partitionBy("company_id").orderBy("day")
+    runs = days.withColumn("run", F.date_sub(F.col("day"), F.row_number().over(order).cast("int")))
+    return (runs.groupBy("company_id", "run")
+            .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"),
+                 F.count(F.lit(1)).alias("days_with_events"), F.sum("events").alias("uncovered_events"))
+            .drop("run"))

@@ -281,3 +281,25 @@ def test_reconciliation(spark, folder):
         diff = plan_total - contract_total if same and plan_total is not None and contract_total is not None else None
         assert (row.plan_total, row.plan_currency, row.contract_total, row.contract_currency, row.difference) == (
             plan_total, plan_currency, contract_total, currency[key[0]], diff)
+
+
+def test_coverage_gaps_are_runs_of_uncovered_days(spark, folder):
+    events, companies = tables.scan_events(spark, folder), tables.read_companies(spark, folder)
+    uncovered = defaultdict(lambda: defaultdict(int))
+    for r in contracts.active_contract(events, companies).collect():
+        if r.contract_status == "NO_ACTIVE_CONTRACT" and r.event_timestamp is not None:
+            uncovered[r.company_id][r.event_timestamp.date()] += 1
+    expected = set()
+    for company, days in uncovered.items():
+        ordered = sorted(days)
+        start = prev = ordered[0]
+        for day in ordered[1:] + [None]:
+            if day is not None and day == prev + dt.timedelta(days=1):
+                prev = day
+                continue
+            span = [d for d in ordered if start <= d <= prev]
+            expected.add((company, start, prev, len(span), sum(days[d] for d in span)))
+            start = prev = day
+    got = {(r.company_id, r.gap_start, r.gap_end, r.days_with_events, r.uncovered_events)
+           for r in contract_billing.contract_coverage_gaps(events, companies).collect()}
+    assert got == expected and got
