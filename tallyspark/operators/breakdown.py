@@ -43,7 +43,7 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
     joined = valid.join(checked_broadcast(meters, bound_by=governing_plans(plans)), "company_id", "left")
     entries = F.coalesce(F.col("meters"), metering.default_meters())
     exploded = joined.select("company_id", "service_name", "session_id", "day",
-                             F.explode_outer(F.filter(entries, metering.matches_meter)).alias("m"))
+                             F.explode_outer(metering.matching_meters(entries)).alias("m"))
     name = F.col("m.match_value")
     # a group's day set holds at most the days of one period, however many events it has
     per_name = (exploded.groupBy("company_id", "service_name", name.alias("name"), F.col("m.weight").alias("weight"))
@@ -119,7 +119,7 @@ def breakdown_sessions(events: DataFrame, plans: DataFrame, unit: str, period_st
     joined = ev.join(bm, "company_id", "left")
     keep = (F.when(F.col("mode").isNull() | (F.col("mode") == "non_internal"),
                    ~F.col("shown_service").isin(filters.INTERNAL_SERVICES))
-             .otherwise(F.exists(F.col("meters"), metering.matches_meter)))
+             .otherwise(F.size(metering.matching_meters(F.col("meters"))) > 0))
     kept = (joined.where(F.coalesce(keep, F.lit(False)))
             .drop("service_name").withColumnRenamed("shown_service", "service_name"))
     counts = (kept.groupBy("company_id", "service_name")

@@ -101,9 +101,17 @@ def rule_matches(rule) -> F.Column:
 
 
 def covering_contract(contracts: F.Column, day: F.Column) -> F.Column:
-    """0-based position of the first contract with start <= day <= end, else NULL."""
-    return F.array_min(F.transform(contracts, lambda c, i: F.when(
-        (c["contract_start_date"] <= day) & (day <= c["contract_end_date"]), i)))
+    """0-based position of the first contract with start <= day <= end, else NULL.
+
+    The day is paired with each contract outside the lambda (see
+    ``metering.with_row``), so a filter on the result can never be pushed to
+    the side of a join that holds only the contracts.
+    """
+    covers = F.zip_with(contracts, F.array_repeat(day, F.size(contracts)),
+                        lambda c, d: F.coalesce((c["contract_start_date"] <= d) & (d <= c["contract_end_date"]),
+                                                F.lit(False)))
+    position = F.array_position(covers, True)
+    return F.when(position > 0, (position - 1).cast("int"))
 
 
 def _documents(companies: DataFrame) -> DataFrame:
@@ -145,7 +153,8 @@ def match_rules(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) ->
     docs = checked_broadcast(_documents(companies).select("company_id", _all_rules(F.col("contracts")).alias("rules")),
                              bound_by=companies)
     ev = classify_events(events, taxonomy).join(docs, "company_id")
-    pairs = ev.select("*", F.explode(F.filter("rules", lambda x: rule_matches(x["r"]))).alias("m"))
+    pairs = ev.select("*", F.explode_outer(F.filter("rules", lambda x: rule_matches(x["r"]))).alias("m"))
+    pairs = pairs.where(F.col("m").isNotNull())
     return pairs.select("company_id", F.col("m.contract_idx").cast("int").alias("contract_idx"),
                         F.col("m.rule_idx").cast("int").alias("rule_idx"),
                         "event_timestamp", "service_name", "event_name", "flow_id", "form_name", "session_id")

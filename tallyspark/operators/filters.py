@@ -103,12 +103,6 @@ def exclude_internal_services(events: DataFrame) -> DataFrame:
     return out.where(~F.col("service_name").isin(INTERNAL_SERVICES))
 
 
-def _meter_match(m) -> F.Column:
-    return (F.when(m["kind"] == "event", m["match_value"] == F.col("event_name"))
-             .when(m["kind"] == "service", m["match_value"] == F.col("service_name"))
-             .otherwise(F.lit(False)))
-
-
 def billable_events(events: DataFrame, plans: DataFrame) -> DataFrame:
     """Events that count under their company's meter, or the default event without a plan.
 
@@ -119,7 +113,7 @@ def billable_events(events: DataFrame, plans: DataFrame) -> DataFrame:
     ev = events.where(F.col("company_id").isNotNull() & (F.col("company_id") != ""))
     joined = ev.join(checked_broadcast(pm, bound_by=plan_meters(plans)), "company_id", "left")
     keep = (F.when(F.col("meter_source").isNull(), F.col("event_name") == F.lit(DEFAULT_EVENT))
-             .when(F.col("meter_source") != "custom", F.exists(F.col("meters"), _meter_match))
+             .when(F.col("meter_source") != "custom", F.size(metering.matching_meters(F.col("meters"))) > 0)
              .otherwise(F.lit(False)))
     out = joined.where(F.coalesce(keep, F.lit(False))).select(*schemas.EVENT_COLUMNS)
     custom = pm.where(F.col("meter_source") == "custom").select(

@@ -146,17 +146,33 @@ def default_meters() -> F.Column:
                             F.lit(1).cast(schemas.QUANTITY).alias("weight")))
 
 
-def matches_meter(m) -> F.Column:
-    """Whether the current event row matches a meter entry.
+def with_row(array_col: F.Column, *cols: str) -> F.Column:
+    """Each element of ``array_col`` paired with the row's own ``cols``: array<struct<m, e>>.
 
-    'event' entries match the raw event name; 'service' and 'priced_service'
-    entries (a service with its own price) match the service name.
+    Lambdas over the result need no outer column.  Spark may infer a filter
+    from a predicate over an array and push it to the side of a join that
+    holds the array; a lambda that refers to the other side's columns would
+    then fail, so matching runs on these pairs instead.
     """
-    return (F.when(m["kind"] == "event", m["match_value"] == F.col("event_name"))
-             .when(m["kind"].isin("service", "priced_service"), m["match_value"] == F.col("service_name"))
+    row = F.struct(*[F.col(c) for c in cols])
+    return F.zip_with(array_col, F.array_repeat(row, F.size(array_col)),
+                      lambda m, e: F.struct(m.alias("m"), e.alias("e")))
+
+
+def meter_matches_row(pair) -> F.Column:
+    """Whether a (meter entry, event values) pair from ``with_row`` matches."""
+    m, e = pair["m"], pair["e"]
+    return (F.when(m["kind"] == "event", m["match_value"] == e["event_name"])
+             .when(m["kind"].isin("service", "priced_service"), m["match_value"] == e["service_name"])
              .otherwise(F.lit(False)))
 
 
+def matching_meters(meters: F.Column) -> F.Column:
+    """The meter entries of ``meters`` that the current event row matches."""
+    pairs = with_row(meters, "event_name", "service_name")
+    return F.transform(F.filter(pairs, meter_matches_row), lambda p: p["m"])
+
+
 def metered_events(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False,
                    keep: tuple[str, ...] = (), bound_by: DataFrame | None = None) -> DataFrame:
     """Valid events paired with each meter entry of their company that they match.
@@ -174,8 +190,9 @@ def metered_events(events: DataFrame, company_meters: DataFrame, include_unmeter
     cm = checked_broadcast(company_meters.select("company_id", "meters"), bound_by=bound_by)
     joined = ev.join(cm, "company_id", "left" if include_unmetered else "inner")
     meters = F.coalesce(F.col("meters"), default_meters()) if include_unmetered else F.col("meters")
-    return joined.select("company_id", "month", "day", "session_id", *keep,
-                         F.explode(F.filter(meters, matches_meter)).alias("m"))
+    exploded = joined.select("company_id", "month", "day", "session_id", *keep,
+                             F.explode_outer(matching_meters(meters)).alias("m"))
+    return exploded.where(F.col("m").isNotNull())
 
 
 def meter_monthly(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False,
