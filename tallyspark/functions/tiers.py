@@ -25,9 +25,15 @@ def up_to_valid(text: Column) -> Column:
 
 
 def volume_rate(n: Column, levels: Column, base: Column) -> Column:
-    """Rate of the first level (stored order) with from <= n <= to (NULL to is open), else ``base``."""
-    covering = F.filter(levels, lambda lv: (lv["from"] <= n) & (lv["to"].isNull() | (n <= lv["to"])))
-    return F.coalesce(F.get(covering, 0)["actionCost"], base)
+    """Rate of the first level (stored order) with from <= n <= to (NULL to is open), else ``base``.
+
+    The count is paired with each level outside the lambda, so the lambda
+    refers to no column of the row.
+    """
+    pairs = F.zip_with(levels, F.array_repeat(n, F.size(levels)), lambda lv, c: F.struct(lv.alias("lv"), c.alias("n")))
+    covering = F.filter(pairs, lambda p: (p["lv"]["from"] <= p["n"])
+                        & (p["lv"]["to"].isNull() | (p["n"] <= p["lv"]["to"])))
+    return F.coalesce(F.get(covering, 0)["lv"]["actionCost"], base)
 
 
 def marginal_cost(n: Column, levels: Column) -> Column:

@@ -84,22 +84,34 @@ def rule_alias(rule) -> F.Column:
              .otherwise(F.lit("rule_count")))
 
 
-def rule_matches(rule) -> F.Column:
-    """Whether the current event row satisfies a payment rule.
+def rule_matches(rule, event) -> F.Column:
+    """Whether an event satisfies a payment rule.
 
     A rule with a service matches on service (its event is then ignored),
     otherwise on the billable event; a rule with neither matches nothing.  A
     non-empty flow list and a non-empty form name further restrict it.
+    ``event`` is the struct of the event's values paired with the rule (see
+    ``matching_rules``), so no lambda refers to the row's own columns.
     """
-    target = (F.when(non_empty(rule["service_name"]), rule["service_name"] == F.col("service_name"))
-               .when(non_empty(rule["event_name"]), rule["event_name"] == F.col("billable_event"))
+    target = (F.when(non_empty(rule["service_name"]), rule["service_name"] == event["service_name"])
+               .when(non_empty(rule["event_name"]), rule["event_name"] == event["billable_event"])
                .otherwise(F.lit(False)))
     flow_ok = F.when(F.coalesce(F.size(rule["flow_id"]), F.lit(0)) > 0,
-                     F.array_contains(rule["flow_id"], F.col("flow_id"))).otherwise(F.lit(True))
-    form_ok = F.when(non_empty(rule["form_name"]), rule["form_name"] == F.col("form_name")).otherwise(F.lit(True))
+                     F.array_contains(rule["flow_id"], event["flow_id"])).otherwise(F.lit(True))
+    form_ok = F.when(non_empty(rule["form_name"]), rule["form_name"] == event["form_name"]).otherwise(F.lit(True))
     return F.coalesce(target & flow_ok & form_ok, F.lit(False))
 
 
+EVENT_MATCH_FIELDS = ("service_name", "billable_event", "flow_id", "form_name")
+
+
+def matching_rules(items: F.Column, rule_of=lambda x: x) -> F.Column:
+    """The elements of ``items`` whose rule (``rule_of(element)``) the current event row satisfies."""
+    row = F.struct(*[F.col(c) for c in EVENT_MATCH_FIELDS])
+    pairs = F.zip_with(items, F.array_repeat(row, F.size(items)), lambda x, e: F.struct(x.alias("x"), e.alias("e")))
+    return F.transform(F.filter(pairs, lambda p: rule_matches(rule_of(p["x"]), p["e"])), lambda p: p["x"])
+
+
 def covering_contract(contracts: F.Column, day: F.Column) -> F.Column:
     """0-based position of the first contract with start <= day <= end, else NULL.
 
@@ -153,7 +165,7 @@ def match_rules(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) ->
     docs = checked_broadcast(_documents(companies).select("company_id", _all_rules(F.col("contracts")).alias("rules")),
                              bound_by=companies)
     ev = classify_events(events, taxonomy).join(docs, "company_id")
-    pairs = ev.select("*", F.explode_outer(F.filter("rules", lambda x: rule_matches(x["r"]))).alias("m"))
+    pairs = ev.select("*", F.explode_outer(matching_rules(F.col("rules"), lambda x: x["r"])).alias("m"))
     pairs = pairs.where(F.col("m").isNotNull())
     return pairs.select("company_id", F.col("m.contract_idx").cast("int").alias("contract_idx"),
                         F.col("m.rule_idx").cast("int").alias("rule_idx"),
@@ -234,8 +246,8 @@ def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame)
     idx = covering_contract(F.col("contracts"), periods.event_date())
     assigned = joined.withColumn("contract_idx", idx.cast("int")).where(F.col("contract_idx").isNotNull())
     rules = F.get(F.col("contracts"), F.col("contract_idx"))["payment_rules"]
-    matched = F.transform(F.filter(F.transform(rules, lambda r, i: F.struct(i.alias("i"), r.alias("r"))),
-                                   lambda x: rule_matches(x["r"])), lambda x: x["i"])
+    indexed = F.transform(rules, lambda r, i: F.struct(i.alias("i"), r.alias("r")))
+    matched = F.transform(matching_rules(indexed, lambda x: x["r"]), lambda x: x["i"])
     assigned = assigned.select("company_id", "contract_idx", periods.month_start().alias("month"), "session_id",
                                matched.alias("rule_idxs"))
     return _zero_filled(_count_rule_sessions(assigned), companies)
@@ -247,8 +259,8 @@ def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: Dat
     docs = checked_broadcast(_documents(companies).select(
         "company_id", F.element_at("contracts", -1)["payment_rules"].alias("rules")), bound_by=companies)
     joined = classify_events(kept, taxonomy).join(docs, "company_id")
-    matched = F.transform(F.filter(F.transform("rules", lambda r, i: F.struct(i.alias("i"), r.alias("r"))),
-                                   lambda x: rule_matches(x["r"])), lambda x: x["i"])
+    indexed = F.transform("rules", lambda r, i: F.struct(i.alias("i"), r.alias("r")))
+    matched = F.transform(matching_rules(indexed, lambda x: x["r"]), lambda x: x["i"])
     assigned = joined.select("company_id", "contract_idx", periods.month_start().alias("month"), "session_id",
                              matched.alias("rule_idxs"))
     hits = _monthly_hits(_count_rule_sessions(assigned)).join(docs, "company_id")
