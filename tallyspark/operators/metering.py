@@ -190,9 +190,17 @@ def metered_events(events: DataFrame, company_meters: DataFrame, include_unmeter
     cm = checked_broadcast(company_meters.select("company_id", "meters"), bound_by=bound_by)
     joined = ev.join(cm, "company_id", "left" if include_unmetered else "inner")
     meters = F.coalesce(F.col("meters"), default_meters()) if include_unmetered else F.col("meters")
-    exploded = joined.select("company_id", "month", "day", "session_id", *keep,
-                             F.explode_outer(matching_meters(meters)).alias("m"))
-    return exploded.where(F.col("m").isNotNull())
+    # One row per (event, meter entry of its company), then an equality filter on plain columns: the
+    # filter refers to the generated entry, so it stays above the explode and inside generated code.
+    extra_cols = [c for c in ("event_name", "service_name") if c not in keep]
+    exploded = joined.select("company_id", "month", "day", "session_id", *keep, *extra_cols,
+                             F.explode_outer(meters).alias("m"))
+    m = F.col("m")
+    match = (F.when(m["kind"] == "event", m["match_value"] == F.col("event_name"))
+              .when(m["kind"].isin("service", "priced_service"), m["match_value"] == F.col("service_name"))
+              .otherwise(F.lit(False)))
+    return exploded.where(F.coalesce(match, F.lit(False))).select(
+        "company_id", "month", "day", "session_id", *keep, "m")
 
 
 def meter_monthly(events: DataFrame, company_meters: DataFrame, include_unmetered: bool = False,
