@@ -224,13 +224,23 @@ def _zero_filled(counts: DataFrame, companies: DataFrame) -> DataFrame:
                       .alias("usage"))
 
 
-def _count_rule_sessions(assigned: DataFrame) -> DataFrame:
-    """Distinct sessions per (company, contract, month, matched rule); unmatched events keep the month."""
-    exploded = assigned.select("company_id", "contract_idx", "month",
-                               F.explode_outer("rule_idxs").alias("rule_idx"), "session_id")
-    counted = F.when(F.col("rule_idx").isNotNull(), F.col("session_id"))
-    return (exploded.groupBy("company_id", "contract_idx", "month", "rule_idx")
-            .agg(F.count_distinct(counted).alias("usage")))
+def _rule_sessions(df: DataFrame, rules: F.Column) -> DataFrame:
+    """Distinct sessions per (company, contract, month, matched rule).
+
+    Each event row is paired with the contract's few rules and matched on
+    plain columns (the filter stays above the explode and inside generated
+    code).  Pairs that do not match keep a NULL rule, so a month whose events
+    match no rule still appears; partial aggregation collapses those rows
+    before the shuffle.
+    """
+    pairs = df.select("company_id", "contract_idx", "month", "session_id", *EVENT_MATCH_FIELDS,
+                      F.posexplode_outer(rules).alias("rule_idx", "r"))
+    hit = rule_matches(F.col("r"), F.struct(*[F.col(c) for c in EVENT_MATCH_FIELDS]))
+    return (pairs.select("company_id", "contract_idx", "month",
+                         F.when(hit, F.col("rule_idx")).cast("int").alias("rule_idx"),
+                         F.when(hit, F.col("session_id")).alias("session_id"))
+            .groupBy("company_id", "contract_idx", "month", "rule_idx")
+            .agg(F.count_distinct("session_id").alias("usage")))
 
 
 def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -246,11 +256,8 @@ def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame)
     idx = covering_contract(F.col("contracts"), periods.event_date())
     assigned = joined.withColumn("contract_idx", idx.cast("int")).where(F.col("contract_idx").isNotNull())
     rules = F.get(F.col("contracts"), F.col("contract_idx"))["payment_rules"]
-    indexed = F.transform(rules, lambda r, i: F.struct(i.alias("i"), r.alias("r")))
-    matched = F.transform(matching_rules(indexed, lambda x: x["r"]), lambda x: x["i"])
-    assigned = assigned.select("company_id", "contract_idx", periods.month_start().alias("month"), "session_id",
-                               matched.alias("rule_idxs"))
-    return _zero_filled(_count_rule_sessions(assigned), companies)
+    assigned = assigned.withColumn("month", periods.month_start())
+    return _zero_filled(_rule_sessions(assigned, rules), companies)
 
 
 def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -259,11 +266,8 @@ def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: Dat
     docs = checked_broadcast(_documents(companies).select(
         "company_id", F.element_at("contracts", -1)["payment_rules"].alias("rules")), bound_by=companies)
     joined = classify_events(kept, taxonomy).join(docs, "company_id")
-    indexed = F.transform("rules", lambda r, i: F.struct(i.alias("i"), r.alias("r")))
-    matched = F.transform(matching_rules(indexed, lambda x: x["r"]), lambda x: x["i"])
-    assigned = joined.select("company_id", "contract_idx", periods.month_start().alias("month"), "session_id",
-                             matched.alias("rule_idxs"))
-    hits = _monthly_hits(_count_rule_sessions(assigned)).join(docs, "company_id")
+    assigned = joined.withColumn("month", periods.month_start())
+    hits = _monthly_hits(_rule_sessions(assigned, F.col("rules"))).join(docs, "company_id")
     aliases = F.transform("rules", rule_alias)
     unique = F.transform(aliases, lambda a, i: F.when(F.size(F.filter(aliases, lambda b: b == a)) > 1,
                                                        F.concat(a, F.lit("_"), i.cast("string"))).otherwise(a))
