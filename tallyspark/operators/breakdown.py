@@ -42,8 +42,13 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
                                              periods.event_date().alias("day"))
     joined = valid.join(checked_broadcast(meters, bound_by=governing_plans(plans)), "company_id", "left")
     entries = F.coalesce(F.col("meters"), metering.default_meters())
-    exploded = joined.select("company_id", "service_name", "session_id", "day",
-                             F.explode_outer(metering.matching_meters(entries)).alias("m"))
+    # every event paired with each meter entry of its company; pairs that do not match keep no name
+    # but still carry their day, because active days count every event of the company
+    exploded = joined.select("company_id", "service_name", "event_name", "session_id", "day",
+                             F.explode_outer(entries).alias("entry"))
+    e = F.col("entry")
+    hit = F.coalesce((e["kind"] == "event") & (e["match_value"] == F.col("event_name")), F.lit(False))
+    exploded = exploded.withColumn("m", F.when(hit, e))
     name = F.col("m.match_value")
     # a group's day set holds at most the days of one period, however many events it has
     per_name = (exploded.groupBy("company_id", "service_name", name.alias("name"), F.col("m.weight").alias("weight"))
