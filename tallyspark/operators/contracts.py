@@ -46,6 +46,16 @@ FROM usage_events e LEFT JOIN company_contracts c ON c.company_id = e.company_id
 """
 
 
+LAST_CONTRACT_EVENTS_SQL = """
+SELECT e.company_id, e.event_timestamp, e.service_name, e.event_name, e.flow_id, e.form_name, e.session_id,
+       e.ingested_at, CAST(len(c.contract_configurations) - 1 AS INTEGER) AS contract_idx
+FROM usage_events e JOIN company_contracts c ON c.company_id = e.company_id
+WHERE len(c.contract_configurations) > 0 AND e.event_timestamp IS NOT NULL
+  AND CAST(e.event_timestamp AS DATE) >= c.contract_configurations[-1].contract_start_date
+  AND CAST(e.event_timestamp AS DATE) <= c.contract_configurations[-1].contract_end_date
+"""
+
+
 def flatten_contract_terms(companies: DataFrame) -> DataFrame:
     """One row per tier of every rule of every contract, with 0-based positions.
 

@@ -46,6 +46,17 @@ GROUP BY 1, 2 HAVING COUNT(DISTINCT session_id) > 0
 """
 
 
+UNCOVERED_USAGE_SQL = f"""
+WITH assigned AS ({contracts.EVENT_CONTRACTS_SQL})
+SELECT company_id, CAST(date_trunc('month', event_timestamp) AS DATE) AS month,
+       COUNT(*) AS uncovered_events, COUNT(DISTINCT session_id) AS uncovered_sessions,
+       MIN(CAST(event_timestamp AS DATE)) AS first_day, MAX(CAST(event_timestamp AS DATE)) AS last_day
+FROM assigned
+WHERE contract_status = 'NO_ACTIVE_CONTRACT' AND event_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def invoice_months(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """All contract-month invoices with their inputs (see ``invoicing.contract_months``)."""
     rule_usage = contracts.usage_by_rule(events, companies, taxonomy)

@@ -25,6 +25,8 @@ CASES = {
     "period_labels": (jobs.period_labels, periods.QUARTER_LABELS_SQL),
     "classify_events": (jobs.classify_events, contracts.CLASSIFIED_EVENTS_SQL),
     "active_contract": (jobs.active_contract, contracts.EVENT_CONTRACTS_SQL),
+    "latest_contract_events": (jobs.latest_contract_events, contracts.LAST_CONTRACT_EVENTS_SQL),
+    "uncovered_usage": (jobs.uncovered_usage, contract_billing.UNCOVERED_USAGE_SQL),
     "event_quality_report": (jobs.event_quality_report, quality.EVENT_QUALITY_SQL),
     "unmapped_event_names": (jobs.unmapped_event_names, quality.UNMAPPED_EVENT_NAMES_SQL),
     "attach_plan": (jobs.attach_plan, plan_terms.ATTACHED_PLANS_SQL),
