@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import near_duplicates as near
-from tallyspark.llm import disclosure, line_quality, packing, phrase_index, sharding, target_likeness, token_counts, url_filter
+from tallyspark.llm import disclosure, line_quality, packing, phrase_index, repeated_text, sharding, target_likeness, token_counts, url_filter
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count(kind) for kind in disclosure.PATTERNS]
     base = F.filter("spans", lambda x: x["kind"] != "term")
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are cut out."""
+    return repeated_text.remove_repeats(_table(spark, tables_dir, "documents"))
