@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 
 def _neighbour_minimum(links: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     under the smallest vertex it can see, until all links point at a
     component's smallest vertex.  The number of passes grows with the
     logarithm of the longest chain of links.  Only links are shuffled, and
-    each pass is written to the checkpoint folder, so a lost executor costs one
+    each pass is written to the shared folder, so a lost executor costs one
     pass at most.
     """
-    links = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                          .distinct())
     before = None
     while True:
@@ -36,6 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = (both.join(_neighbour_minimum(both), "u").where("v > u")
                   .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
         smaller = larger.join(_neighbour_minimum(larger), "u")
-        links = checkpointed(smaller.select("u", F.col("low").alias("v"))
+        links = stored(smaller.select("u", F.col("low").alias("v"))
                              .union(smaller.where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v")))
                              .distinct())

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 # Possessive forms of the patterns: no match can give characters back, so long texts cost no backtracking.
 PATTERNS = {
@@ -113,7 +113,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     exclusive.  NULL and empty texts hold nothing.
     """
     docs = docs.select("doc_id", "text")
-    entities = checkpointed(find_entities(docs))
+    entities = stored(find_entities(docs))
     sides = []
     for side in ("before", "after"):
         word = F.col("word")

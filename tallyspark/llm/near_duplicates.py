@@ -6,16 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.words import BASE, SPACED_LOWER, find_words, mix, sequences, slices, text_buffer
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 # 32 bands of 4 values: two documents at a similarity of 0.8 share no band once in 20 million pairs.
 BANDS, BAND_VALUES = 32, 4
-FIRST_HUBS, MORE_HUBS = 4, 16
+HUBS = 4
 CACHED_SHINGLES = 1 << 15
 
 
@@ -132,58 +132,76 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
        collapse to their smallest doc_id before anything else, so groups of
        copies of any size cost one vertex.
     2. Vertices that share a band form a bucket.  Within a bucket, members are
-       compared with a few hubs only, never all with all; confirmed links
-       merge components.  Buckets whose members still belong to several
-       components go on with more hubs, until every remaining pair has been
-       compared.  No link between different components is skipped.
+       first compared with a few hubs only, which joins nearly all of a group of
+       near copies.  Then the members left outside are compared with those of
+       other components that share their rare shingles, so no link that joins
+       two groups is missed.
     3. A link counts only if the full shingle sets confirm it.
 
     Texts without words have no set, link with nothing and are kept.  A row
     without doc_id links with nothing, has component_id NULL and is kept.
     Rows that repeat a doc_id count as one document of several texts.
     """
-    signed = checkpointed(signatures(docs, shingle_words))
+    signed = stored(signatures(docs, shingle_words))
     vertices = (signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
                 .agg(F.min("doc_id").alias("vertex"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n")))
-    vertices = checkpointed(vertices)
+    vertices = stored(vertices)
     buckets = vertices.select("vertex", "n", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = checkpointed(buckets.join(shared, "band"))
+    members = stored(buckets.join(shared, "band"))
     wanted = vertices.join(members.select("vertex").distinct(), "vertex", "left_semi").select("vertex", "set_key")
-    sets = checkpointed(_full_sets(docs, wanted, shingle_words))
-    links = None
-    label = members.select("vertex", F.col("vertex").alias("component")).distinct()
-    hubs = FIRST_HUBS
-    while not members.isEmpty():
-        found = _confirmed_links(members, label, sets, hubs, percent)
-        links = checkpointed(found if links is None else links.union(found))
-        label = connected_components(links)
-        labelled = members.join(label, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
-        mixed = (labelled.where(F.col("members") > hubs).groupBy("band")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-        members = checkpointed(members.join(mixed.select("band"), "band", "left_semi"))
-        hubs *= MORE_HUBS
+    sets = stored(_full_sets(docs, wanted, shingle_words))
+    links = stored(_confirmed(_hub_pairs(members), sets, percent))
+    label = connected_components(links)
+    members = members.drop("members").join(label, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    links = stored(links.union(_confirmed(_remaining_pairs(members, sets, percent), sets, percent)))
+    label = connected_components(links)
     rows = signed.select("doc_id", "n_shingles", "set_key").join(vertices.select("set_key", "vertex"), "set_key", "left")
-    if links is not None:
-        rows = rows.join(label, "vertex", "left")
-    else:
-        rows = rows.withColumn("component", F.lit(None).cast("bigint"))
+    rows = rows.join(label, "vertex", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "vertex", "doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"),
                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _confirmed_links(members: DataFrame, label: DataFrame, sets: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Links (a, b) between bucket members and up to ``hubs`` of their bucket, checked on full sets."""
-    members = (members.join(label, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
-               .withColumn("slot", F.when(F.col("members") <= hubs, F.col("vertex"))
-                           .otherwise(F.pmod(F.xxhash64("vertex"), F.lit(hubs)))))
-    chosen = (members.groupBy("band", "slot").agg(F.min(F.struct("vertex", "n", "component")).alias("hub"))
-              .select("band", "hub"))
-    low, high = F.least("n", "hub.n"), F.greatest("n", "hub.n")
-    pairs = (members.join(chosen, "band")
-             .where((F.col("component") != F.col("hub.component")) & (100 * low >= percent * high))
-             .select(F.least("vertex", "hub.vertex").alias("a"), F.greatest("vertex", "hub.vertex").alias("b")).distinct())
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with up to HUBS members of it: pairs grow with the bucket, not its square."""
+    members = members.withColumn("slot", F.when(F.col("members") <= HUBS, F.col("vertex"))
+                                 .otherwise(F.pmod(F.xxhash64("vertex"), F.lit(HUBS))))
+    hubs = members.groupBy("band", "slot").agg(F.min("vertex").alias("hub")).select("band", "hub")
+    return (members.join(hubs, "band").where("vertex != hub")
+            .select(F.least("vertex", "hub").alias("a"), F.greatest("vertex", "hub").alias("b")).distinct())
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one component's outsiders with other components that may still be similar enough.
+
+    Most members of a large bucket are linked by now.  For buckets that still
+    hold several components, each member's shingles are ranked from the rarest
+    on.  Two sets that are similar enough share one of their first shingles, and
+    have enough shingles left from the first shared one on.  Texts that only
+    have common passages between them fail this, so they are not paired.
+    """
+    parts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+    main = (parts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+            .where("parts > 1").select("band", F.col("main.component").alias("main")))
+    mixed = (members.join(main, "band").groupBy("vertex")
+             .agg(F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside")))
+    shingles = stored(sets.join(mixed, "vertex").select(
+        "vertex", "component", "outside", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rarest = Window.partitionBy("vertex").orderBy(F.coalesce("texts", F.lit(1)), "shingle")
+    first = stored(shingles.join(counts, "shingle", "left").withColumn("rank", F.row_number().over(rarest))
+                   .where((F.col("texts") > 1) & (100 * (F.col("n") - F.col("rank") + 1) >= percent * F.col("n"))))
+    other = first.where("outside").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("vertex", "component", "n", "rank")])
+    left = F.least(F.col("n") - F.col("rank"), F.col("other_n") - F.col("other_rank")) + 1
+    return (first.join(other, "shingle")
+            .where((F.col("component") != F.col("other_component"))
+                   & ((100 + percent) * left >= percent * (F.col("n") + F.col("other_n"))))
+            .select(F.least("vertex", "other_vertex").alias("a"), F.greatest("vertex", "other_vertex").alias("b")).distinct())
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
     first = sets.select(F.col("vertex").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("vertex").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))

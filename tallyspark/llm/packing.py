@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tallyspark.llm.numbering import number_rows
 from tallyspark.llm.words import LONE_SPACE, NEAR_SPACES, slices
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 CACHED_CHUNKS = 500_000
 
@@ -182,7 +182,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     each length decides on the packing, so the plan is made from at most
     ``capacity`` counts; the pieces stay distributed.
     """
-    pieces = checkpointed(pieces)
+    pieces = stored(pieces)
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect():  # one row per length
         counts[row.length] = row.n

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.words import ALPHANUMERIC_LOWER, find_words, slices, text_buffer
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 INDEX = ("doc_ids array<bigint>, word_starts array<bigint>, terms array<bigint>, posting_starts array<bigint>, "
          "postings array<int>")
@@ -158,7 +158,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 13, slop:
     or more).  Texts that are NULL or have no words contain and match nothing;
     repeated rows are judged one by one.
     """
-    index = checkpointed(build_index(docs))
+    index = stored(build_index(docs))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // ITEM_BLOCK_CHARS) + 1
     items = items.select(F.col("item_id").cast("string"), "text")

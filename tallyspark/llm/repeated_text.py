@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.suffixes import common_prefixes, load_words, suffix_array
 from tallyspark.llm.words import mix, slices, text_buffer
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 SEED_BYTES = 24
 BUCKET_BYTES = 16 << 20
@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -
     size = long_ones.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     seeds = _shared_seeds(long_ones, length, buckets)
-    candidates = checkpointed(long_ones.join(seeds, "doc_id").withColumn("text_key", F.xxhash64("text")))
+    candidates = stored(long_ones.join(seeds, "doc_id").withColumn("text_key", F.xxhash64("text")))
     spans = _repeats(_pieces(candidates, length, buckets), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

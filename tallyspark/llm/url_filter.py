@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.session import checkpointed
+from tallyspark.llm.storage import stored
 
 BITS_PER_KEY, HASHES, WORD_BITS = 10, 6, 64
 # a filter of the largest list takes 125 MB in each task's process
@@ -44,7 +44,7 @@ def build_level(keys: DataFrame, n_keys: int, seed: int) -> FilterLevel:
     every = keys.sparkSession.range(n_words).select(F.col("id").cast("int").alias("at"))
     row = (every.join(words, "at", "left").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("word", F.lit(0)).alias("word")))).alias("all"))
            .select(F.col("all.word").alias("words")))
-    return FilterLevel(seed, n_words, checkpointed(row))
+    return FilterLevel(seed, n_words, stored(row))
 
 
 @dataclass
@@ -73,7 +73,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
     """
     universe = universe.select("key").where("key IS NOT NULL").distinct()
     listed = listed.select("key").distinct()
-    members = checkpointed(universe.join(listed, "key", "left_semi"))
+    members = stored(universe.join(listed, "key", "left_semi"))
     others = universe.join(listed, "key", "left_anti")
     cascade, count = BloomCascade(), members.count()
     if count > MAX_LISTED:
@@ -81,7 +81,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
     while count:
         level = build_level(members, count, len(cascade.levels) + 1)
         cascade.levels.append(level)
-        members, others = checkpointed(others.where(level.holds(F.col("key")))), members
+        members, others = stored(others.where(level.holds(F.col("key")))), members
         count = members.count()
     return cascade
 
@@ -116,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked_sites: DataFrame
     rule_keys = [rule_key(*shape) for shape in shapes]
     depths = blocked_sites.select(F.size(F.split("key", "\\.")).alias("labels")).distinct().collect()  # a host name has few labels
     site_keys = [F.substring_index("host", ".", -row.labels) for row in depths]
-    asked = checkpointed(urls.select("host", "path").distinct()
+    asked = stored(urls.select("host", "path").distinct()
                          .select(F.explode(F.array_distinct(F.array(*rule_keys, *site_keys))).alias("key")).distinct())
     listed = spark.createDataFrame([(rule, action) for rule, action in rules.items()], "key string, action string")
     known = build_cascade(listed, asked)
