@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,26 +20,55 @@ from tallyspark.llm.storage import stored
 CACHED_CHUNKS = 500_000
 
 
+# Up to this character, letters and digits are the same to all Unicode versions.
+PLAIN_END = "\u0250"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """The byte strings of a byte-level BPE file's ordinary tokens, by id."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    shown = {chr(b): b for b in printable}
+    # the file shows other bytes as the characters from 256 on
+    shown |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(printable))}
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(shown[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in special}
+
+
 class ChunkTokenizer:
     """Token ids of texts under a byte-level BPE tokenizer, remembering the ids of frequent chunks.
 
     Such a tokenizer never joins a word with the one before it, so a text may
     be cut at every lone space, and the ids of its chunks put end to end are
-    the ids of the text.
+    the ids of the text.  New plain chunks are encoded many at a time by a faster
+    encoder over the same tokens.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        ranks = byte_ranks(path)
+        self.encoder = tiktoken.Encoding("chunks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.begins_chunk = np.zeros(max(ranks.values()) + 1, bool)
+        self.begins_chunk[[k for token, k in ranks.items() if token.startswith(b" ")]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: set[str]) -> None:
         if len(self.known) + len(chunks) > CACHED_CHUNKS:
             self.known.clear()
-        missing = list(chunks)
-        for lo in range(0, len(missing), 10_000):
-            some = missing[lo:lo + 10_000]
-            for chunk, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        plain, others = [], []
+        for chunk in chunks:
+            simple = chunk[:1] == " " and max(chunk) < PLAIN_END and "<|" not in chunk and chunk.split() == [chunk[1:]]
+            (plain if simple else others).append(chunk)
+        for lo in range(0, len(plain), 10_000):
+            some = plain[lo:lo + 10_000]
+            ids = np.array(self.encoder.encode_ordinary("".join(some)), "<u4")
+            bounds = (4 * np.append(np.flatnonzero(self.begins_chunk[ids]), len(ids))).tolist()
+            found = ids.tobytes()
+            self.known.update(zip(some, [found[a:b] for a, b in zip(bounds, bounds[1:], strict=False)], strict=True))
+        for chunk, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
