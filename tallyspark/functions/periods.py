@@ -7,6 +7,7 @@ Event timestamps are zone-less values holding UTC, so ``to_date`` and
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def parse_date(value, name: str = "date") -> dt.date:
         raise ValueError(f"{name} must be a date, got a timestamp")
     if isinstance(value, dt.date):
         return value
-    if not isinstance(value, str) or len(value) != 10:
+    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"{name} must be 'YYYY-MM-DD', got {value!r}")
     try:
         return dt.date.fromisoformat(value)

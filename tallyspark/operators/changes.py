@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.json_text import is_object, single_value
 from tallyspark import schemas
 from tallyspark.operators import terms
 
@@ -76,11 +77,6 @@ def conforms(payload_col: str, dtype: T.DataType) -> F.Column:
     return F.expr(conforms_sql(f"try_parse_json({payload_col})", dtype))
 
 
-def _json_object(text: F.Column) -> F.Column:
-    v = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(text).endswith("}"), F.lit(False))
-
-
 def _payload_ok(target: str) -> F.Column:
     """Whether a request's payload is one valid document of its target, naming its own record."""
     if target == "plan":
@@ -91,7 +87,7 @@ def _payload_ok(target: str) -> F.Column:
         rules_ok = F.size(terms.contract_violations(doc)) == 0
     typed = conforms("payload", doc_type)
     same_id = F.col(doc)[own_id].eqNullSafe(F.col("record_id"))
-    return F.coalesce(_json_object(F.col("payload")) & typed & rules_ok & same_id, F.lit(False))
+    return F.coalesce(is_object(single_value(F.col("payload"))) & typed & rules_ok & same_id, F.lit(False))
 
 
 def evaluate_changes(changes: DataFrame, plans: DataFrame, companies: DataFrame) -> DataFrame:

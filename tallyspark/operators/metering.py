@@ -112,28 +112,17 @@ def rollup_periods(monthly: DataFrame, unit: str = "MONTH", value_col: str = "se
             .select("company_id", "period_start", "time_label", out_col))
 
 
-def approx_session_counts(events: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_session_counts(events: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct sessions per company and month, for dashboards only.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates
-    every group in one map-side-combined pass.  Sketches misjudge tiny
-    cardinalities by whole units (two sessions sharing a register), which is
-    a large relative error, so groups estimated below ``exact_below`` are
-    recounted exactly; those groups are small by construction.  Large groups
-    keep the sketch, whose error stays far inside 5%.
+    One HyperLogLog sketch of 2**``precision`` registers per group, filled in
+    one pass and combined before the shuffle.  Its standard error is about 0.8%;
+    small groups come out exact.
     """
-    ev = valid_events(events).where(F.col("session_id").isNotNull()).select(
-        "company_id", periods.month_start().alias("month"), "session_id")
-    from tallyspark.session import checkpointed
-    # one small row per company-month, kept so the log is sketched only once
-    approx = checkpointed(ev.groupBy("company_id", "month").agg(
-        F.approx_count_distinct("session_id", rsd).alias("estimate")))
-    small = approx.where(F.col("estimate") < exact_below).select("company_id", "month")
-    exact = (ev.join(checked_broadcast(small), ["company_id", "month"], "left_semi")
-             .groupBy("company_id", "month").agg(F.count_distinct("session_id").alias("exact")))
-    out = approx.join(exact, ["company_id", "month"], "left")
-    return out.select("company_id", "month",
-                      F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("sessions_estimate"))
+    ev = valid_events(events).where(F.col("session_id").isNotNull())
+    sketch = F.hll_sketch_agg("session_id", precision)
+    return (ev.groupBy("company_id", periods.month_start().alias("month"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("sessions_estimate")))
 
 
 # ---------------------------------------------------------------------------

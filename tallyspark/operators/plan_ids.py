@@ -41,7 +41,7 @@ def _closed_form(forms: DataFrame, stored: DataFrame) -> DataFrame:
     as_base = stored.select(F.col("companyID").alias("base_slug"), F.lit(0).cast("long").alias("k"))
     digits = F.regexp_extract("companyID", SUFFIXED, 2)
     canonical = F.format_string("%03d", digits.cast("long")) == digits
-    as_suffix = (stored.where(F.col("companyID").rlike(SUFFIXED) & (F.length(digits) <= 18) & canonical)
+    as_suffix = (stored.where(F.col("companyID").rlike(SUFFIXED) & (F.length(digits) <= 18) & canonical & (digits != "000"))
                  .select(F.regexp_extract("companyID", SUFFIXED, 1).alias("base_slug"),
                          digits.cast("long").alias("k")))
     taken = as_base.unionByName(as_suffix).join(bases, "base_slug", "left_semi").distinct()

@@ -237,7 +237,7 @@ def lookup_companies(plans: DataFrame, requested: DataFrame) -> DataFrame:
 def implied_unit_price(plans: DataFrame) -> DataFrame:
     """Unit price implied by the monthly minimum over the minimum monthly actions."""
     actions = F.col("minimumMonthlyActions")
-    positive = actions.isNotNull() & (actions > 0)
+    positive = actions.isNotNull() & (actions > 0) & F.col("minMonthlyCost").isNotNull()
     implied = F.round(F.col("minMonthlyCost") / actions.cast("decimal(20,0)"), 4).cast(schemas.MONEY)
     price = F.when(positive, implied).otherwise(F.col("SingalActionCost"))
     changed = F.when(positive, ~implied.eqNullSafe(F.col("SingalActionCost"))).otherwise(F.lit(False))

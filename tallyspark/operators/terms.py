@@ -248,7 +248,7 @@ def plan_level_issues(plans: DataFrame) -> DataFrame:
 
     Issues: 'out_of_order' (stored order differs from ascending ``from``; the
     marginal model fills levels in stored order), 'overlap' (starts at or below
-    the previous level's end), 'gap' (starts more than one unit after it;
+    the furthest end of the levels before), 'gap' (starts more than one unit after it;
     counts in the gap fall back to the base price under volume pricing),
     'open_not_last' (an unbounded level followed by others) and
     'bounded_last' (units past the last level are free under marginal
@@ -258,16 +258,16 @@ def plan_level_issues(plans: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     levels = plans.select("plan_idx", "companyID", F.posexplode("levels").alias("pos", "lv"))
     by_from = Window.partitionBy("plan_idx").orderBy(F.col("lv.from").asc_nulls_last(), "pos")
+    before = by_from.rowsBetween(Window.unboundedPreceding, -1)
     ranked = (levels.withColumn("rank", F.row_number().over(by_from) - 1)
-              .withColumn("prev_to", F.lag("lv.to").over(by_from))
-              .withColumn("prev_exists", F.lag("pos").over(by_from).isNotNull())
+              .withColumn("prev_to", F.max("lv.to").over(before))
+              .withColumn("prev_open", F.coalesce(F.max(F.col("lv.to").isNull()).over(before), F.lit(False)))
               .withColumn("is_last", F.lead("pos").over(by_from).isNull()))
     frm, to = F.col("lv.from"), F.col("lv.to")
     issue = F.array_compact(F.array(
         F.when(F.col("rank") != F.col("pos"), F.lit("out_of_order")),
-        F.when(F.col("prev_exists") & F.col("prev_to").isNotNull() & (frm <= F.col("prev_to")), F.lit("overlap")),
-        F.when(F.col("prev_exists") & F.col("prev_to").isNull(), F.lit("overlap")),
-        F.when(F.col("prev_exists") & (frm > F.col("prev_to") + 1), F.lit("gap")),
+        F.when(F.col("prev_open") | (frm <= F.col("prev_to")), F.lit("overlap")),
+        F.when(~F.col("prev_open") & (frm > F.col("prev_to") + 1), F.lit("gap")),
         F.when(to.isNull() & ~F.col("is_last"), F.lit("open_not_last")),
         F.when(to.isNotNull() & F.col("is_last"), F.lit("bounded_last"))))
     return (ranked.select("plan_idx", "companyID", F.col("pos").cast("int").alias("level_pos"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.json_text import is_object, single_value
 from tallyspark.functions import periods
 
 TEXT_FIELDS = ["company_id", "service_name", "event_name", "flow_id", "form_name", "session_id"]
@@ -26,12 +27,8 @@ QUARANTINE_COLUMNS = ["file_name", "record_no", "reason"]
 
 # Accepted timestamp texts: ISO with 'T', optional fraction and a 'Z' or
 # numeric offset; or 'YYYY-MM-DD HH:MM:SS' taken as UTC.
-ISO_ZONED = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
-SPACED_UTC = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-
-def _is_object(v) -> F.Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+ISO_ZONED = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(\.\d+)?(Z|[+-]\d{2}:?\d{2})\z"
+SPACED_UTC = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_timestamp_text(text: F.Column) -> F.Column:
@@ -59,17 +56,6 @@ def parse_timestamp_text(text: F.Column) -> F.Column:
     return F.when(iso | spaced, utc)
 
 
-def _single_value(text) -> F.Column:
-    """The one JSON value that makes up ``text``, else NULL.
-
-    The text is parsed inside an extra pair of brackets, so the parser has to
-    consume everything up to the closing bracket: trailing text after the
-    value, or a second value, makes the parse fail instead of being ignored.
-    """
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
-
-
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per file: file_name, ok (valid for its layout) and ``records``.
 
@@ -78,11 +64,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     is_array = content.rlike(r"^\s*\[")
-    array_objects = F.try_variant_get(_single_value(content), "$", "array<variant>")
-    array_ok = array_objects.isNotNull() & F.forall(array_objects, _is_object)
+    array_objects = F.try_variant_get(single_value(content), "$", "array<variant>")
+    array_ok = array_objects.isNotNull() & F.forall(array_objects, is_object)
     lines = F.filter(F.split(content, "\n"), lambda line: ~line.rlike(r"^\s*$"))
-    line_objects = F.transform(lines, _single_value)
-    lines_ok = F.forall(line_objects, lambda v: v.isNotNull() & _is_object(v))
+    line_objects = F.transform(lines, single_value)
+    lines_ok = F.forall(line_objects, lambda v: v.isNotNull() & is_object(v))
     return files.select(
         "file_name", "received_at",
         F.when(is_array, array_ok).otherwise(lines_ok).alias("ok"),

@@ -201,39 +201,16 @@ def test_wide_matrix_holds_rule_usage_under_aliases(spark, data_root):
     assert cells == expected
 
 
-def test_seven_rule_shapes(spark, taxonomy, make_companies):
-    """Counts of the rule shapes billing is configured with, on the small example events."""
-    from tests.conftest import GOLDEN_EVENTS, event_rows, tier
-    shapes = {
-        "k1": ("itemized_usage", [rule("ocr_ended", flows=["11"]), rule("bio_ended", flows=["8", "10"])]),
-        "k2": ("itemized_usage", [rule("ocr_started"), rule("liveness_started"),
-                                  rule("mobile_form_loaded", form="single")]),
-        "k3": ("sum_minus_minimum", [rule("ocr_started"), rule("liveness_started"), rule("stt_started"),
-                                     rule("bio_ended")]),
-        "k4": ("volume_tiered", [rule("ocr_started"), rule("liveness_started")]),
-        "k5": ("itemized_usage", [rule(service="ocr"), rule(service="liveness"), rule(service="video_statement")]),
-        "k6": ("volume_tiered", [rule("ocr_started")]),
-        "k7": ("volume_tiered", [rule("ocr_started", tiers=[tier(0, 25000, 7.2), tier(25000, "unlimited", 4.5)])]),
-    }
-    rows = []
-    for company in shapes:
-        rows += [(company if e[0] == "c1" else company + "_forms",) + tuple(e[1:]) for e in GOLDEN_EVENTS]
-    events = event_rows(spark, rows)
-    docs = [(c, "USD", [contract("2026-01-01", "2026-12-31", model, rules, fee=15000 if c == "k7" else None)])
-            for c, (model, rules) in shapes.items()]
-    docs.append(("k2_forms", "USD", [contract("2026-01-01", "2026-12-31", "itemized_usage", shapes["k2"][1])]))
-    got = defaultdict(dict)
-    for r in contracts.usage_by_rule(events, make_companies(docs), taxonomy).collect():
-        got[r.company_id][(r.rule_idx, r.month)] = r.usage
-
-    def counts(per_rule):
-        return {(i, m): n for i, months in enumerate(per_rule) for m, n in zip((JAN, FEB, MAR), months)}
-
-    assert got["k1"] == counts([(0, 0, 0), (0, 1, 0)])
-    assert got["k2"] == counts([(3, 1, 0), (1, 0, 0), (0, 0, 0)])
-    assert got["k2_forms"] == {(0, JAN): 0, (1, JAN): 0, (2, JAN): 1}
-    assert got["k3"] == counts([(3, 1, 0), (1, 0, 0), (0, 0, 0), (0, 2, 0)])
-    assert got["k4"] == counts([(3, 1, 0), (1, 0, 0)])
-    assert got["k5"] == counts([(2, 1, 0), (1, 0, 0), (0, 0, 0)])
-    assert got["k6"] == counts([(3, 1, 0)])
-    assert got["k7"] == counts([(3, 1, 0)])
+def test_rule_targets(spark, taxonomy, make_companies):
+    """A service outranks an event; flows and forms narrow a rule; one event can match several rules."""
+    events = event_rows(spark, [
+        ("m", "2026-01-03 08:00:00", "liveness", "check_liveness_request", "5", None, "p"),
+        ("m", "2026-01-04 08:00:00", "liveness", "liveness_complete_result_response", "6", None, "q"),
+        ("m", "2026-01-05 08:00:00", "mobile_form", "mobile_form_loaded", None, "business", "r"),
+    ])
+    rules = [rule("otp_started", service="liveness"), rule("liveness_started", flows=["5", "7"]), rule("liveness_ended", flows=["5"]),
+             rule("mobile_form_loaded", form="joint"), rule("mobile_form_loaded", form="business"), rule()]
+    companies = make_companies([("m", "ILS", [contract("2026-01-01", "2026-01-31", "volume_tiered", rules)])])
+    usage = {r.rule_idx: r.usage for r in contracts.usage_by_rule(events, companies, taxonomy).collect()}
+    assert {k: usage[k] for k in range(5)} == {0: 2, 1: 1, 2: 0, 3: 0, 4: 1}
+    assert usage.get(5, 0) == 0

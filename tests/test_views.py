@@ -72,7 +72,7 @@ def test_implied_unit_price(spark, folder):
         if actions is not None and actions > 0 and p["minMonthlyCost"] is not None:
             implied = _half_up(p["minMonthlyCost"] / actions, 4)
             assert (row.implied_unit_price, row.changed) == (implied, implied != p["SingalActionCost"])
-        elif actions is None or actions <= 0:
+        else:
             assert (row.implied_unit_price, row.changed) == (p["SingalActionCost"], False)
 
 
