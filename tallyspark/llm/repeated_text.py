@@ -60,8 +60,37 @@ def _by_bucket(seeds: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarra
             yield int(bucket[some[0]]), some
 
 
+FINDINGS = "block int, owners binary, found binary"
+
+
+def _to_blocks(owners: np.ndarray, found: np.ndarray, blocks: int) -> pa.Table:
+    """Findings on their way back to their documents: one row per block of documents that has any.
+
+    Each column of ``owners`` (int64) and ``found`` (uint32) is one finding.
+    """
+    rows = [(block, owners[:, some].tobytes(), found[:, some].tobytes())
+            for block, some in _by_bucket(mix(owners.view(np.uint64).sum(0)), blocks)]
+    types = {"block": pa.int32(), "owners": pa.binary(), "found": pa.binary()}
+    return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(types.items())})
+
+
+def _by_owner(table: pa.Table, keys: int, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The owners in a block, ``keys`` numbers each, and the findings of each, ``width`` numbers each."""
+    owners = np.concatenate([np.frombuffer(x, np.int64).reshape(keys, -1) for x in table["owners"].to_pylist()], 1)
+    found = np.concatenate([np.frombuffer(x, np.uint32).reshape(width, -1) for x in table["found"].to_pylist()], 1)
+    order = np.lexsort(owners)
+    owners = owners[:, order]
+    first = np.flatnonzero(np.concatenate([[True], (owners[:, 1:] != owners[:, :-1]).any(0)]))
+    return owners[:, first], np.split(found[:, order], first[1:], 1)
+
+
+def _short(seeds: np.ndarray) -> np.ndarray:
+    """The upper half of each seed: enough to know the seeds of one text apart."""
+    return (seeds >> np.uint64(32)).astype(np.uint32)
+
+
 def _shared_seeds(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(doc_id, seeds): the seeds of each document that another document has too."""
+    """(doc_id, seeds): the seeds of each document that another document has too, shortened."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -89,15 +118,14 @@ def _shared_seeds(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], seeds[1:] != seeds[:-1]]))
         several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
         shared = np.repeat(several, np.diff(np.append(starts, len(seeds))))
-        ids, seeds = ids[shared], seeds[shared]
-        order = np.argsort(ids, kind="stable")
-        owners, starts = np.unique(ids[order], return_index=True)
-        parts = [x.tobytes() for x in np.split(seeds[order], starts[1:])] if len(owners) else []
-        return pa.table({"doc_id": pa.array(owners, pa.int64()), "seeds": pa.array(parts, pa.binary())})
+        return _to_blocks(ids[shared][None], _short(seeds[shared])[None], buckets)
+
+    def gather(table: pa.Table) -> pa.Table:
+        (ids,), seeds = _by_owner(table, 1, 1)
+        return pa.table({"doc_id": pa.array(ids), "seeds": pa.array([x.tobytes() for x in seeds], pa.binary())})
 
     return (docs.mapInArrow(find, "bucket int, ids binary, seeds binary").groupBy("bucket")
-            .applyInArrow(match, "doc_id bigint, seeds binary")
-            .groupBy("doc_id").agg(F.collect_list("seeds").alias("seeds")))  # at most the seeds of one text
+            .applyInArrow(match, FINDINGS).groupBy("block").applyInArrow(gather, "doc_id bigint, seeds binary"))
 
 
 def _pieces(docs: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -109,9 +137,8 @@ def _pieces(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             seeds, row, first, last = seed_runs(data, offsets, length)
             keep = np.zeros(len(seeds), bool)
             at = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            for k, lists in enumerate(batch.column("seeds").to_pylist()):
-                shared = np.frombuffer(b"".join(lists), np.uint64)
-                keep[at[k]:at[k + 1]] = np.isin(seeds[at[k]:at[k + 1]] & HASH_BITS, shared)
+            for k, shared in enumerate(batch.column("seeds").to_pylist()):
+                keep[at[k]:at[k + 1]] = np.isin(_short(seeds[at[k]:at[k + 1]]), np.frombuffer(shared, np.uint32))
             seeds, row, first, end = seeds[keep], row[keep], first[keep], last[keep] + length
             ids, keys, rows = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy(), []
             for bucket, some in _by_bucket(seeds, buckets):
@@ -148,8 +175,8 @@ def earlier_strings(pieces: list[bytes], ids: np.ndarray, length: int) -> list[n
     return np.split(order[by_owner] - begins[owner[by_owner]], np.searchsorted(owner[by_owner], np.arange(1, len(pieces))))
 
 
-def _repeats(pieces: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_key, spans): the byte ranges that repeat strings of a document with a smaller id."""
+def _repeats(pieces: DataFrame, length: int, blocks: int) -> DataFrame:
+    """(doc_id, text_key, spans): the merged byte ranges that repeat strings of a document with a smaller id."""
 
     def search(table: pa.Table) -> pa.Table:
         columns, variants, variant_of = [], {}, []
@@ -179,15 +206,16 @@ def _repeats(pieces: DataFrame, length: int) -> DataFrame:
                     a = start[k] + starts[np.concatenate([[0], breaks + 1])]
                     b = start[k] + starts[np.append(breaks, len(starts) - 1)] + length
                     found.append(np.stack([np.full(len(a), ids[k]), np.full(len(a), keys[k]), a, b]))
-        ids, keys, a, b = np.concatenate(found, 1)
-        order = np.lexsort((a, keys, ids))
-        ids, keys, a, b = ids[order], keys[order], a[order], b[order]
-        first = np.flatnonzero(np.concatenate([np.ones(min(1, len(ids)), bool), (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]))
-        spans = [x.tobytes() for x in np.split(np.stack([a, b], 1), first[1:])] if len(ids) else []
-        return pa.table({"doc_id": pa.array(ids[first]), "text_key": pa.array(keys[first]), "spans": pa.array(spans, pa.binary())})
+        found = np.concatenate(found, 1)
+        return _to_blocks(found[:2], found[2:].astype(np.uint32), blocks)
+
+    def gather(table: pa.Table) -> pa.Table:
+        (ids, keys), spans = _by_owner(table, 2, 2)
+        merged = [merge_spans(x.T.astype(np.int64)).tobytes() for x in spans]
+        return pa.table({"doc_id": pa.array(ids), "text_key": pa.array(keys), "spans": pa.array(merged, pa.binary())})
 
-    return (pieces.groupBy("bucket").applyInArrow(search, "doc_id bigint, text_key bigint, spans binary")
-            .groupBy("doc_id", "text_key").agg(F.collect_list("spans").alias("spans")))
+    return (pieces.groupBy("bucket").applyInArrow(search, FINDINGS)
+            .groupBy("block").applyInArrow(gather, "doc_id bigint, text_key bigint, spans binary"))
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:
@@ -213,7 +241,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -
     2. The text around shared seeds is dealt by seed, so equal strings meet.
        Equal pieces collapse to the smallest document's; suffix arrays compare
        those that differ.
-    3. The ranges found return to their documents.
+    3. The ranges found return to their documents, packed by block of documents.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     long_ones = rows.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull())
@@ -221,15 +249,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = False) -
     buckets = int(size // BUCKET_BYTES) + 1
     seeds = _shared_seeds(long_ones, length, buckets)
     candidates = stored(long_ones.join(seeds, "doc_id").withColumn("text_key", F.xxhash64("text")))
-    spans = _repeats(_pieces(candidates, length, buckets), length)
+    spans = _repeats(_pieces(candidates, length, buckets), length, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets = text_buffer(batch.column("text"))
             out = []
-            for k, lists in enumerate(batch.column("spans").to_pylist()):
+            for k, spans in enumerate(batch.column("spans").to_pylist()):
                 text = data[offsets[k]:offsets[k + 1]].tobytes()
-                merged = merge_spans(np.frombuffer(b"".join(lists), np.int64).reshape(-1, 2))
+                merged = np.frombuffer(spans, np.int64).reshape(-1, 2)
                 bounds = [0, *merged.ravel().tolist(), len(text)]
                 kept = b"".join([text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)])
                 out.append((len(text) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept if with_text else None))

@@ -59,7 +59,7 @@ def test_near_duplicates_finds_all_links(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
-def test_repeats_are_cut_as_in_a_plain_search(docs, no_docs):
+def test_repeats_are_cut_as_in_a_plain_search(docs, no_docs, monkeypatch):
     first = {}
     for i, text in TEXTS:
         data = (text or "").encode()
@@ -77,6 +77,8 @@ def test_repeats_are_cut_as_in_a_plain_search(docs, no_docs):
         expected[i, len(data), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest()] += 1
     assert Counter(map(tuple, repeated_text.remove_repeats(docs).collect())) == expected
     assert repeated_text.remove_repeats(no_docs).count() == 0
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 1 << 9)  # many buckets and blocks
+    assert Counter(map(tuple, repeated_text.remove_repeats(docs).collect())) == expected
 
 
 def test_suffix_array_orders_all_suffixes():
