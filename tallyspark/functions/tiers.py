@@ -20,8 +20,8 @@ def plain_number(text: Column, to_type: str = "decimal(18,4)") -> Column:
 
 
 def up_to_valid(text: Column) -> Column:
-    """A tier bound is valid when exactly 'unlimited' or a plain non-negative number."""
-    return F.coalesce((text == F.lit("unlimited")) | plain_number(text).isNotNull(), F.lit(False))
+    """A tier bound is valid when exactly 'unlimited' or a plain non-negative number of any size."""
+    return F.coalesce((text == F.lit("unlimited")) | text.rlike(PLAIN_NUMBER), F.lit(False))
 
 
 def volume_rate(n: Column, levels: Column, base: Column) -> Column:
@@ -59,14 +59,15 @@ def graduated_cost(n: Column, tiers: Column) -> Column:
     """Contract tiers: sort by from (ties by stored position), each holds up_to - from units.
 
     Walking while units remain: take = least(remaining, capacity), with an
-    'unlimited' tier taking all.  Units past a bounded last tier are free, no
+    'unlimited' tier taking all, as does one whose bound is too large for a
+    decimal (10^14 or more).  Units past a bounded last tier are free, no
     tiers cost 0, and any bound that is neither 'unlimited' nor a plain
     non-negative number makes the cost NULL.
     """
     indexed = F.transform(tiers, lambda t, i: F.struct(
         t["from_num_actions"].alias("lo"), i.alias("pos"),
         plain_number(t["up_to_num_actions"]).alias("hi"),
-        (t["up_to_num_actions"] == F.lit("unlimited")).alias("open"),
+        plain_number(t["up_to_num_actions"]).isNull().alias("open"),  # a cost with an invalid bound is dropped below
         up_to_valid(t["up_to_num_actions"]).alias("valid"),
         t["price_per_unit"].alias("price")))
     ordered = F.array_sort(indexed)  # struct order: (lo, pos, ...) = from ascending, then position

@@ -30,8 +30,14 @@ def _events(spark, d):
     return T.scan_events(spark, d)
 
 
-def _plans(spark, d):
-    return T.read_plans(spark, d)
+def _plans(spark, d, changed_terms=False):
+    """The plans as given or, with ``changed_terms``, as the applied term changes left them."""
+    return _snapshot(spark, d, "plans_snapshot") if changed_terms else T.read_plans(spark, d)
+
+
+def _snapshot(spark, d, name):
+    from tallyspark.session import shared_path
+    return spark.read.parquet(shared_path(spark, _store_key(d), name))
 
 
 # --- selection -------------------------------------------------------------
@@ -44,16 +50,17 @@ def busiest_company(events: DataFrame) -> str | None:
     return top["company_id"] if top else None
 
 
-def filter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events of the busiest company within the first quarter of 2025 (inclusive dates)."""
+def filter_events(spark: SparkSession, tables_dir: str, company_id: str | None = None,
+                  date_from: str = FILTER_DATE_FROM, date_to: str = FILTER_DATE_TO) -> DataFrame:
+    """Events of one company, by default the busiest, within inclusive dates."""
     events = _events(spark, tables_dir)
-    return filters.filter_events(events, company_id=busiest_company(events),
-                                 date_from=FILTER_DATE_FROM, date_to=FILTER_DATE_TO)
+    return filters.filter_events(events, company_id=company_id or busiest_company(events), date_from=date_from,
+                                 date_to=date_to)
 
 
-def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events of the second quarter of 2025."""
-    return filters.filter_period(_events(spark, tables_dir), PERIOD_UNIT, PERIOD_START)
+def filter_period(spark: SparkSession, tables_dir: str, unit: str = PERIOD_UNIT, period: str = PERIOD_START) -> DataFrame:
+    """Events of the month, quarter or year that starts on ``period``."""
+    return filters.filter_period(_events(spark, tables_dir), unit, period)
 
 
 def exclude_internal_services(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,21 +170,27 @@ def price_per_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating.price_per_service(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
 
 
-def plan_billing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarterly plan billing report of every company."""
-    return plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
+def plan_billing_report(spark: SparkSession, tables_dir: str, unit: str = REPORT_UNIT, company_id: str | None = None,
+                        service: str | None = None, date_from: str | None = None, date_to: str | None = None,
+                        changed_terms: bool = False) -> DataFrame:
+    """Plan billing report per month, quarter or year, of every company or one.
 
+    With ``changed_terms`` it bills by the plans that ``apply_term_changes`` stored.
+    """
+    return plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir, changed_terms), unit,
+                                            company_id, service, date_from, date_to)
 
-def billing_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def billing_kpis(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
+    """Totals of the plan billing report, which takes the ``choices``."""
     from tallyspark.plans import report_views
-    report = plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
-    return report_views.billing_kpis(report)
+    return report_views.billing_kpis(plan_billing_report(spark, tables_dir, **choices))
 
 
-def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def format_report(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
+    """The plan billing report as text for export; it takes the ``choices``."""
     from tallyspark.plans import report_views
-    report = plan_billing.plan_billing_report(_events(spark, tables_dir), _plans(spark, tables_dir), REPORT_UNIT)
-    return report_views.format_report(report)
+    return report_views.format_report(plan_billing_report(spark, tables_dir, **choices))
 
 
 # --- contracts ---------------------------------------------------------------
@@ -190,8 +203,9 @@ def _taxonomy(spark, d):
     return T.read_taxonomy(spark, d)
 
 
-def _contract_inputs(spark, d):
-    return _events(spark, d), _companies(spark, d), _taxonomy(spark, d)
+def _contract_inputs(spark, d, changed_terms=False):
+    companies = _snapshot(spark, d, "companies_snapshot") if changed_terms else _companies(spark, d)
+    return _events(spark, d), companies, _taxonomy(spark, d)
 
 
 def flatten_contract_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,10 +291,14 @@ def invoice_prepaid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoicing.invoice_prepaid(_months(spark, tables_dir))
 
 
-def payment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarterly payment table of every contract customer."""
+def payment_table(spark: SparkSession, tables_dir: str, unit: str = REPORT_UNIT, service: str | None = None,
+                  changed_terms: bool = False) -> DataFrame:
+    """Payments of every contract customer per month, quarter or year.
+
+    With ``changed_terms`` it bills by the contracts that ``apply_term_changes`` stored.
+    """
     from tallyspark.plans import contract_billing
-    return contract_billing.payment_table(*_contract_inputs(spark, tables_dir), unit=REPORT_UNIT)
+    return contract_billing.payment_table(*_contract_inputs(spark, tables_dir, changed_terms), unit=unit, service=service)
 
 
 def revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,14 +407,14 @@ def materialize_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame
                                             _usage_store(spark, tables_dir))
 
 
-def restate_late_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restate the company-months touched by events that arrived after the default checkpoint."""
+def restate_late_months(spark: SparkSession, tables_dir: str, since: str = RESTATE_AFTER) -> DataFrame:
+    """Restate the company-months touched by events that arrived after ``since``."""
     from tallyspark.plans import stores
     from tallyspark.session import shared_path
     return stores.run_restatement(spark, _events(spark, tables_dir), _plans(spark, tables_dir),
                                   _usage_store(spark, tables_dir),
                                   shared_path(spark, _store_key(tables_dir), "restatement_checkpoint"),
-                                  since=RESTATE_AFTER)
+                                  since=since)
 
 
 def monthly_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,12 +426,13 @@ def monthly_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(stores.INVOICES).parquet(target).select(*stores.INVOICE_COLUMNS)
 
 
-def close_billing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Close the default month: store its invoices, replacing an earlier close of it."""
+def close_billing_month(spark: SparkSession, tables_dir: str, month: str = CLOSE_MONTH,
+                        changed_terms: bool = False) -> DataFrame:
+    """Close the month that starts on ``month``: store its invoices, replacing an earlier close of it."""
     from tallyspark.plans import stores
     from tallyspark.session import shared_path
     target = shared_path(spark, _store_key(tables_dir), "closed_invoices")
-    return stores.close_billing_month(*_contract_inputs(spark, tables_dir), CLOSE_MONTH, target)
+    return stores.close_billing_month(*_contract_inputs(spark, tables_dir, changed_terms), month, target)
 
 
 def event_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,18 +445,18 @@ def unmapped_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmapped_event_names(_events(spark, tables_dir), _taxonomy(spark, tables_dir))
 
 
-def breakdown_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plan action counts per company and service for the default month."""
+def breakdown_actions(spark: SparkSession, tables_dir: str, unit: str = BREAKDOWN_UNIT,
+                      period: str = BREAKDOWN_PERIOD) -> DataFrame:
+    """Plan action counts per company and service for one period."""
     from tallyspark.operators import breakdown
-    return breakdown.breakdown_actions(_events(spark, tables_dir), _plans(spark, tables_dir), BREAKDOWN_UNIT,
-                                       BREAKDOWN_PERIOD)
+    return breakdown.breakdown_actions(_events(spark, tables_dir), _plans(spark, tables_dir), unit, period)
 
 
-def breakdown_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct sessions per company and service for the default month."""
+def breakdown_sessions(spark: SparkSession, tables_dir: str, unit: str = BREAKDOWN_UNIT,
+                       period: str = BREAKDOWN_PERIOD) -> DataFrame:
+    """Distinct sessions per company and service for one period."""
     from tallyspark.operators import breakdown
-    return breakdown.breakdown_sessions(_events(spark, tables_dir), _plans(spark, tables_dir), BREAKDOWN_UNIT,
-                                        BREAKDOWN_PERIOD)
+    return breakdown.breakdown_sessions(_events(spark, tables_dir), _plans(spark, tables_dir), unit, period)
 
 
 # --- terms upkeep --------------------------------------------------------------
@@ -501,16 +520,20 @@ def companies_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_usage_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usage months made stale by the pending term change batches."""
+    """Months of the usage store to recount after the pending term changes; fills a missing store first."""
     from tallyspark.plans import stores
+    from tallyspark.sources.stores import read_store
     change_rows, plans, companies = _change_inputs(spark, tables_dir)
-    return stores.stale_usage_months(_events(spark, tables_dir), plans, change_rows, companies)
+    store = read_store(spark, _usage_store(spark, tables_dir), stores.USAGE_STORE)
+    if store is None:
+        store = materialize_monthly_usage(spark, tables_dir)
+    return stores.stale_usage_months(store, _events(spark, tables_dir), plans, change_rows, companies)
 
 
-def restatement_invoice_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice changes caused by events that arrived after the default checkpoint."""
+def restatement_invoice_delta(spark: SparkSession, tables_dir: str, since: str = RESTATE_AFTER) -> DataFrame:
+    """Invoice changes caused by events that arrived after ``since``."""
     from tallyspark.plans import contract_billing
-    return contract_billing.restatement_invoice_delta(*_contract_inputs(spark, tables_dir), RESTATE_AFTER)
+    return contract_billing.restatement_invoice_delta(*_contract_inputs(spark, tables_dir), since)
 
 
 def plan_level_issues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ WHERE len(c.contract_configurations) > 0 AND e.event_timestamp IS NOT NULL
 def flatten_contract_terms(companies: DataFrame) -> DataFrame:
     """One row per tier of every rule of every contract, with 0-based positions.
 
-    'unlimited' becomes an open (NULL) bound; any other text that is not a
+    'unlimited', or a number of 10^14 or more, becomes an open (NULL) bound; any other text that is not a
     plain non-negative number is NULL with ``up_to_valid`` false.
     """
     c = companies.select("company_id", F.posexplode("contract_configurations").alias("contract_idx", "c"))
@@ -292,14 +292,15 @@ def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: Dat
 def usage_matrix_wide(rule_usage: DataFrame, companies: DataFrame) -> DataFrame:
     """Pivot rule usage to one column per rule alias per company, contract and month.
 
-    Aliases not used by a contract are NULL.  The column set is the distinct
-    aliases of the terms, which Spark collects before pivoting.
+    Aliases not used by a contract are NULL.  The columns are the distinct
+    aliases of the terms, in order; usage is not counted to find them.
     """
     rules = contract_rules(companies).select("company_id", "contract_idx", "rule_idx", "alias")
+    aliases = [row["alias"] for row in rules.select("alias").distinct().orderBy("alias").collect()]
     named = rule_usage.join(rules, ["company_id", "contract_idx", "rule_idx"])
     return (named.groupBy("company_id", "contract_idx", F.year("month").alias("year"),
                           F.month("month").alias("month"))
-            .pivot("alias").agg(F.first("usage")))
+            .pivot("alias", aliases).agg(F.first("usage")))
 
 
 def pool_shared_buckets(rule_usage: DataFrame, companies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # executor.  Beyond it the join is left to the planner: a shuffle join whose
 # skewed partitions adaptive execution splits.
 DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 256 << 20
 
 
 def broadcast_rows_limit(df: DataFrame) -> int:
@@ -20,12 +21,14 @@ _CHECKED: dict[tuple[int, int, int], bool] = {}
 
 
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (remembered per session and plan)."""
+    """Whether ``df`` holds at most ``max_rows`` rows and BROADCAST_BYTES bytes as JSON text (remembered per session and plan)."""
     limit = max_rows if max_rows is not None else broadcast_rows_limit(df)
     key = (id(df.sparkSession), df.semanticHash(), limit)
     small = _CHECKED.get(key)
     if small is None:
-        small = df.limit(limit + 1).count() <= limit
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))
+        rows, n_bytes = df.limit(limit + 1).agg(F.count(F.lit(1)), size).first()
+        small = rows <= limit and (n_bytes or 0) <= BROADCAST_BYTES
         _CHECKED[key] = small
     return small
 

@@ -319,7 +319,7 @@ def custom_sql_texts(plans: DataFrame, by_precedence: bool = False) -> list[dict
         candidates = candidates.where(F.col("meter_source") == "custom")
     else:
         candidates = candidates.withColumn("meter_source", F.lit("custom"))
-    rows = candidates.select(F.expr(CUSTOM_AGGREGATE_SQL).alias("a"), F.expr(CUSTOM_FILTER_SQL).alias("f")).collect()
+    rows = candidates.select(F.expr(CUSTOM_AGGREGATE_SQL).alias("a"), F.expr(CUSTOM_FILTER_SQL).alias("f")).distinct().collect()
     return [{"custom_aggregate": a, "custom_filter": f} for a, f in sorted({(r.a, r.f) for r in rows}, key=str)]
 
 

@@ -222,7 +222,7 @@ def restatement_invoice_delta(events: DataFrame, companies: DataFrame, taxonomy:
     since_ts = F.lit(str(since)).cast("timestamp_ntz")
     late = (events.where((F.col("ingested_at") > since_ts) & F.col("company_id").isNotNull())
             .select("company_id").distinct())
-    scoped = events.join(checked_broadcast(late, bound_by=companies), "company_id", "left_semi")
+    scoped = events.join(late, "company_id", "left_semi")
     keys = ["company_id", "contract_idx", "target_month"]
     before = monthly_invoices(scoped.where(F.col("ingested_at") <= since_ts), companies, taxonomy).select(
         *keys, F.col("final_invoice_amount").alias("amount_before"), F.col("invoice_status").alias("status_before"))
@@ -233,7 +233,7 @@ def restatement_invoice_delta(events: DataFrame, companies: DataFrame, taxonomy:
     changed = ~F.col("amount_before").eqNullSafe(F.col("amount_after")) | \
         ~F.col("status_before").eqNullSafe(F.col("status_after"))
     return joined.where(changed).select(
-        *keys, "currency", "amount_before", "amount_after",
+        *keys, "currency", "status_before", "status_after", "amount_before", "amount_after",
         (F.coalesce(F.col("amount_after"), F.lit(0)) - F.coalesce(F.col("amount_before"), F.lit(0)))
         .cast(schemas.AMOUNT).alias("difference"))
 

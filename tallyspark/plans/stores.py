@@ -167,23 +167,29 @@ def close_billing_month(events: DataFrame, companies: DataFrame, taxonomy: DataF
     return stored.where(F.col("target_month") == F.lit(month))
 
 
-def stale_usage_months(events: DataFrame, plans: DataFrame, changes: DataFrame, companies: DataFrame) -> DataFrame:
-    """Stored usage months whose meter changes once the pending term changes are applied.
+def stale_usage_months(usage_store: DataFrame, events: DataFrame, plans: DataFrame, changes: DataFrame,
+                       companies: DataFrame) -> DataFrame:
+    """Usage months to recount once the pending term changes are applied.
 
     The usage store keeps counts, not prices, with a fingerprint of the meter
     that counted them.  A change batch that only touches prices leaves the
-    store valid; one that changes what a company counts (or gives it a plan,
-    or takes its plan away) makes every stored month of that company stale.
-    Columns: company_id, month, stored_fingerprint, new_fingerprint.
+    store valid.  One that changes what a company counts makes all its stored
+    months stale, and also those months that only the new meter counts; only
+    events of such companies are read to find them.
+    Columns: company_id, month, stored_fingerprint (NULL: not stored), new_fingerprint.
     """
-    from tallyspark import schemas as S
     from tallyspark.operators import changes as term_changes
-    stored = (monthly_usage_rows(events, plans)
-              .select("company_id", "month", F.col("meter_fingerprint").alias("stored_fingerprint")).distinct())
-    after = term_changes.plans_after_changes(changes, plans, companies).select(
-        "plan_idx", *[f.name for f in S.PLAN_FIELDS])
-    prints = meter_fingerprints(after).withColumnRenamed("meter_fingerprint", "planned")
-    joined = stored.join(checked_broadcast(prints, bound_by=after), "company_id", "left")
-    new = F.coalesce(F.col("planned"), default_fingerprint())
-    return (joined.where(F.col("stored_fingerprint") != new)
-            .select("company_id", "month", "stored_fingerprint", new.alias("new_fingerprint")))
+    stored = usage_store.select("company_id", "month", F.col("meter_fingerprint").alias("stored_fingerprint")).distinct()
+    after = checkpointed(term_changes.plans_after_changes(changes, plans, companies).select(
+        "plan_idx", *[f.name for f in schemas.PLAN_FIELDS]))
+    used = stored.select("company_id", F.col("stored_fingerprint").alias("used")).unionByName(
+        meter_fingerprints(plans).withColumnRenamed("meter_fingerprint", "used")).distinct()
+    planned = meter_fingerprints(after).withColumnRenamed("meter_fingerprint", "planned")
+    old, new = F.coalesce("used", default_fingerprint()), F.coalesce("planned", default_fingerprint())
+    changed = checkpointed(used.join(planned, "company_id", "full_outer").where(old != new)
+                           .select("company_id", new.alias("new_fingerprint")).distinct())
+    counted = monthly_usage_rows(events.join(changed, "company_id", "left_semi"), after).select("company_id", "month")
+    months = stored.select("company_id", "month").unionByName(counted).distinct().join(changed, "company_id")
+    return (months.join(stored, ["company_id", "month"], "left")
+            .where(~F.col("stored_fingerprint").eqNullSafe(F.col("new_fingerprint")))
+            .select("company_id", "month", "stored_fingerprint", "new_fingerprint"))

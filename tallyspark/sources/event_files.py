@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.json_text import is_object, single_value
+from tallyspark.functions.json_text import BLANKS, allow_repeated_keys, array_elements, is_object, single_value
 from tallyspark.functions import periods
 
 TEXT_FIELDS = ["company_id", "service_name", "event_name", "flow_id", "form_name", "session_id"]
@@ -62,9 +62,10 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``records`` is the array of parsed objects in file order (array order or
     order of non-blank lines).
     """
+    allow_repeated_keys(files.sparkSession)
     content = F.col("content")
-    is_array = content.rlike(r"^\s*\[")
-    array_objects = F.try_variant_get(single_value(content), "$", "array<variant>")
+    is_array = F.ltrim(content, F.lit(BLANKS)).startswith("[")
+    array_objects = array_elements(content)
     array_ok = array_objects.isNotNull() & F.forall(array_objects, is_object)
     lines = F.filter(F.split(content, "\n"), lambda line: ~line.rlike(r"^\s*$"))
     line_objects = F.transform(lines, single_value)

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from tallyspark.__main__ import job_names, main
 
 
@@ -10,3 +12,14 @@ def test_cli_writes_a_job_result(spark, data_root):
     out = tempfile.mkdtemp(prefix="tallyspark-test-") + "/usage"
     assert main(["usage_by_event", f"{data_root}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["company_id", "month", "sessions"]
+
+
+def test_cli_reports_one_company_by_month(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    company = spark.read.parquet(f"{folder}/billing_plans.parquet").where("bqCompanyId <> ''").first().bqCompanyId
+    out = tempfile.mkdtemp(prefix="tallyspark-test-") + "/report"
+    assert main(["plan_billing_report", folder, "--unit", "MONTH", "--company-id", company, "--out", out]) == 0
+    rows = spark.read.parquet(out)
+    assert {r.company_id for r in rows.collect()} <= {company}
+    with pytest.raises(SystemExit):
+        main(["usage_by_event", folder, "--unit", "MONTH"])

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.functions.json_text import single_value
+from tallyspark.functions.json_text import allow_repeated_keys, array_elements, single_value
 from tallyspark.functions.periods import parse_date
 from tallyspark.operators import metering
 from tests.conftest import event_rows
@@ -32,3 +32,12 @@ def test_session_estimates_at_all_sizes(spark):
         events = some if events is None else events.union(some)
     found = {r.company_id: r.sessions_estimate for r in metering.approx_session_counts(events).collect()}
     assert all(abs(found[c] - n) <= 0.05 * n for c, n in sizes.items())
+
+
+def test_array_elements_end_where_the_text_ends(spark):
+    good = {'[{"a":1},{"a":"x"}]': 2, " [ ] ": 0, '[{"a":1,"a":2}]\n': 1, "[[1],2]": 2}
+    bad = ['[{"a":1}]]', '[{"a":1}]] junk', '[{"a":1},]', '[{"a":1}', '[{"a":1}][{"a":2}]', '[{"a":1} {"a":2}]', "[,]", ""]
+    allow_repeated_keys(spark)
+    texts = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    found = {r.t: r.n for r in texts.select("t", F.size(array_elements(F.col("t"))).alias("n")).collect()}
+    assert found == good | {t: None for t in bad} or found == good | {t: -1 for t in bad}

@@ -61,6 +61,8 @@ def test_graduated_sorts_by_lower_bound_and_rejects_bad_bounds(spark):
                     tiers.graduated_cost(F.col("n"), F.col("b")).alias("bad"),
                     tiers.graduated_cost(F.col("n"), F.col("e")).alias("none")).first()
     assert (row.c, row.bad, row.none) == (Decimal("33000"), None, Decimal("0"))
+    vast = spark.createDataFrame([(7000, [tier(0, "9" * 15, 5)])], f"n bigint, t {TIER_TYPE}")
+    assert vast.select(tiers.graduated_cost(F.col("n"), F.col("t"))).first()[0] == Decimal("35000")
 
 
 def test_graduated_never_falls_as_usage_grows(spark):

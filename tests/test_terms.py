@@ -170,9 +170,13 @@ def test_stale_usage_months(spark, golden_events, make_plans, make_companies):
     batch = spark.createDataFrame([(0, 0, dt.datetime(2026, 3, 1), "plan", "replace", "p_c1", meter_change),
                                    (1, 0, dt.datetime(2026, 3, 1), "plan", "replace", "p_c2", price_change)],
                                   schemas.TERM_CHANGES)
-    stale = stores.stale_usage_months(golden_events, plans, batch, docs).collect()
+    store = stores.monthly_usage_rows(golden_events, plans)
+    stale = stores.stale_usage_months(store, golden_events, plans, batch, docs).collect()
     assert sorted((r.company_id, r.month) for r in stale) == [("c1", dt.date(2026, 1, 1)), ("c1", dt.date(2026, 2, 1))]
     assert all(r.stored_fingerprint != r.new_fingerprint for r in stale)
+    empty = store.where("company_id <> 'c1'")  # only the new meter counts these months
+    added = stores.stale_usage_months(empty, golden_events, plans, batch, docs).collect()
+    assert {r.company_id for r in added} == {"c1"} and all(r.stored_fingerprint is None for r in added)
 
 
 def test_plan_level_issues(spark, make_plans):
