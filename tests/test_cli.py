@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from tallyspark import jobs
 from tallyspark.__main__ import job_names, main
 
 
@@ -23,3 +24,12 @@ def test_cli_reports_one_company_by_month(spark, data_root):
     assert {r.company_id for r in rows.collect()} <= {company}
     with pytest.raises(SystemExit):
         main(["usage_by_event", folder, "--unit", "MONTH"])
+
+
+def test_billing_by_changed_terms(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    jobs.apply_term_changes(spark, folder)
+    given, changed = (jobs.plan_billing_report(spark, folder, changed_terms=on) for on in (False, True))
+    assert changed.columns == given.columns and changed.exceptAll(given).count() > 0
+    assert jobs.payment_table(spark, folder, changed_terms=True).columns == jobs.payment_table(spark, folder).columns
+    assert jobs.payment_table(spark, folder, changed_terms=True).count() > 0
