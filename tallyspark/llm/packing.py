@@ -54,9 +54,8 @@ class ChunkTokenizer:
         self.begins_chunk[[k for token, k in ranks.items() if token.startswith(b" ")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.known) + len(chunks) > CACHED_CHUNKS:
-            self.known.clear()
+    def _learn(self, chunks: set[str], known: dict[str, bytes]) -> None:
+        """Add the ids of new chunks to ``known``."""
         plain, others = [], []
         for chunk in chunks:
             simple = chunk[:1] == " " and max(chunk) < PLAIN_END and "<|" not in chunk and chunk.split() == [chunk[1:]]
@@ -66,9 +65,9 @@ class ChunkTokenizer:
             ids = np.array(self.encoder.encode_ordinary("".join(some)), "<u4")
             bounds = (4 * np.append(np.flatnonzero(self.begins_chunk[ids]), len(ids))).tolist()
             found = ids.tobytes()
-            self.known.update(zip(some, [found[a:b] for a, b in zip(bounds, bounds[1:], strict=False)], strict=True))
+            known.update(zip(some, [found[a:b] for a, b in zip(bounds, bounds[1:], strict=False)], strict=True))
         for chunk, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+            known[chunk] = np.array(found.ids, "<u4").tobytes()
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -77,11 +76,14 @@ class ChunkTokenizer:
             chunks = LONE_SPACE.split(text) if NEAR_SPACES.search(text) else text.split(" ")
             split.append([chunks[0], *[" " + chunk for chunk in chunks[1:]]])
         wanted = set().union(*split)
-        if missing := wanted.difference(self.known):
-            self._learn(missing)
-            self._learn(wanted.difference(self.known))
+        known, missing = self.known, wanted.difference(self.known)
+        if len(known) + len(missing) > CACHED_CHUNKS:
+            known = {chunk: known[chunk] for chunk in wanted.difference(missing)}
+        self._learn(missing, known)
+        # these texts may need more chunks than are remembered for the next ones
+        self.known = known if len(known) <= CACHED_CHUNKS else {}
         for chunks in split:
-            yield b"".join(map(self.known.__getitem__, chunks))
+            yield b"".join(map(known.__getitem__, chunks))
 
 
 _LOADED: dict[str, ChunkTokenizer] = {}

@@ -126,6 +126,16 @@ def test_packing_keeps_every_token(docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_texts_may_hold_more_chunks_than_are_remembered(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, chunks = Tokenizer.from_file(path), packing.ChunkTokenizer(path)
+    for texts in ([prose(1, 8)], [LONG, prose(2, 60)], [prose(1, 8), "é  ü"], [prose(3, 15)]):
+        expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+        assert list(chunks.ids(texts)) == expected
+        assert len(chunks.known) <= 20
+
+
 def test_dominance_fixes_exact_pairs_and_lone_pieces():
     counts = np.bincount([10, 7, 7, 3, 6, 6], minlength=11)
     assert sorted(packing.plan_places(counts, 10)) and sum(n for _, n in packing.reduce_by_dominance(counts, 10)) == 5
