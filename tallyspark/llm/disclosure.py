@@ -20,7 +20,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "term"]
 CONTEXT_TERMS, CONTEXT_CHARS = 3, 100
-MIN_CONTEXTS, MIN_DISCLOSED = 3, 0.9
+MIN_TEXTS, MIN_DISCLOSED = 3, 0.9
 
 
 def _passes(kind: Column, value: Column) -> Column:
@@ -84,22 +84,20 @@ def find_entities(docs: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """The (value, term) pairs whose term gives the protected value away.
 
-    A value's information is log2(documents / documents with it).  Pointwise
-    mutual information says how much of it a term discloses: all, if the term
-    occurs nowhere else.  Terms that disclose MIN_DISCLOSED of it or more are
-    returned, if MIN_CONTEXTS different pairs of next words show that the
-    documents are not copies of each other.  Words are counted over all documents.
+    A value's information is log2(texts / texts with it).  Pointwise mutual
+    information says how much of it a term discloses: all, if the term occurs
+    nowhere else.  Terms that disclose MIN_DISCLOSED of it or more are returned,
+    if MIN_TEXTS texts or more hold both.  Copies of a text count once.
     """
-    n_docs = docs.count()
-    with_both = near.groupBy("value", "term").agg(
-        F.count_distinct("doc_id", "text_key").alias("both"), F.count_distinct("next_words").alias("contexts"))
-    with_both = with_both.where((F.col("contexts") >= MIN_CONTEXTS) & (2 * F.col("contexts") >= F.col("both")))
-    with_value = near.groupBy("value").agg(F.count_distinct("doc_id", "text_key").alias("with_value"))
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text").dropDuplicates(["text_key"])
+    n_texts = docs.where("text IS NOT NULL").select(F.xxhash64("text")).distinct().count()
+    with_both = near.groupBy("value", "term").agg(F.count_distinct("text_key").alias("both")).where(F.col("both") >= MIN_TEXTS)
+    with_value = near.groupBy("value").agg(F.count_distinct("text_key").alias("with_value"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    with_term = (docs.select(F.explode(F.transform(words, lambda word: F.xxhash64(word))).alias("term_key"))
+    with_term = (texts.select(F.explode(F.transform(words, lambda word: F.xxhash64(word))).alias("term_key"))
                  .groupBy("term_key").agg(F.count(F.lit(1)).alias("with_term")))
-    information = F.log2(F.lit(float(max(n_docs, 1))) / F.col("with_value"))
-    shared = F.log2(F.lit(float(max(n_docs, 1))) * F.col("both") / (F.col("with_value") * F.col("with_term")))
+    information = F.log2(F.lit(float(max(n_texts, 1))) / F.col("with_value"))
+    shared = F.log2(F.lit(float(max(n_texts, 1))) * F.col("both") / (F.col("with_value") * F.col("with_term")))
     return (with_both.join(with_value, "value").withColumn("term_key", F.xxhash64("term")).join(with_term, "term_key")
             .where((information > 0) & (shared >= MIN_DISCLOSED * information)).select("value", "term"))
 
@@ -118,10 +116,8 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     for side in ("before", "after"):
         word = F.col("word")
         start = F.col("start") - word["gap"] - word["size"] if side == "before" else F.col("end") + word["gap"]
-        sides.append(entities.select("doc_id", "text_key", "value", "start", "end", F.explode(side).alias("word"),
-                                     F.struct(F.col("before")[0]["term"].alias("left"), F.col("after")[0]["term"].alias("right"))
-                                     .alias("next_words"))
-                     .where("word.term != ''").select("doc_id", "text_key", "value", "next_words", word["term"].alias("term"),
+        sides.append(entities.select("doc_id", "text_key", "value", "start", "end", F.explode(side).alias("word"))
+                     .where("word.term != ''").select("doc_id", "text_key", "value", word["term"].alias("term"),
                                                       start.alias("start"), (start + word["size"]).alias("end")))
     near = sides[0].union(sides[1])
     terms = near.join(revealing_terms(docs, near), ["value", "term"]).select(

@@ -215,3 +215,14 @@ def test_personal_data_and_revealing_names(spark, docs, no_docs):
     assert texts[100] == "amber [term] [email] grove"
     assert texts[300] == prose(0, 20)
     assert disclosure.sanitise_texts(docs).count() == len(TEXTS) and disclosure.sanitise_texts(no_docs).count() == 0
+
+
+def test_copies_and_fixed_phrases_hide_no_revealing_name(spark):
+    # addresses and names are invented
+    rows = [(k, f"{prose(k, 20)} Contact Zorblat z@mail.example.org for details") for k in range(8)]
+    rows += [(100 + k, f"{prose(50 + min(k, 3), 9)} Quibnar q@mail.example.org {WORDS[min(k, 3)]}") for k in range(40)]
+    rows += [(200 + k, f"{prose(90, 9)} Wexford w@mail.example.org {WORDS[0]}") for k in range(9)]
+    rows += [(300 + k, prose(100 + k, 20)) for k in range(60)]
+    texts = {r.doc_id: r.text for r in disclosure.sanitise_texts(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert not any("Zorblat" in text or "Quibnar" in text for text in texts.values())
+    assert all("Wexford" in texts[200 + k] for k in range(9))  # copies of one text show nothing
