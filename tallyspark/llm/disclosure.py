@@ -19,7 +19,7 @@ PATTERNS = {
 # What a text must hold for a pattern to be tried on it
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "term"]
-CONTEXT_TERMS, CONTEXT_CHARS = 3, 100
+WORD = r"\p{L}+"
 MIN_TEXTS, MIN_DISCLOSED = 3, 0.9
 
 
@@ -40,40 +40,45 @@ def _passes(kind: Column, value: Column) -> Column:
             .when(kind == "phone", n.between(10, 15)).otherwise(True))
 
 
-def _neighbour(text: Column, nth: int, before: bool) -> Column:
-    """(term, distance) of the nth word of letters next to an entity, in the text on one side of it."""
-    if before:
-        pattern = r"(?<!\p{L})(\p{L}{2,})((?:[^\p{L}]+\p{L}+){%d}[^\p{L}]*)$" % nth
-        text = F.when(F.length(text) > CONTEXT_CHARS, F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)).otherwise(text)
-        term, gap = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
-    else:
-        pattern = r"^([^\p{L}]*(?:\p{L}+[^\p{L}]+){%d})(\p{L}{2,})(?!\p{L})" % nth
-        text = F.substring(text, 1, CONTEXT_CHARS)
-        term, gap = F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 1)
-    return F.struct(F.lower(term).alias("term"), F.length(term).alias("size"), F.length(gap).alias("gap"))
+def _hinted() -> Column:
+    return reduce(Column.__or__, [F.col("text").rlike(hint) for hint in HINTS.values()])
+
+
+def _without_emails() -> Column:
+    """The text with spaces for its addresses, whose letters are no words; other personal data has no letters."""
+    parts = F.arrays_zip(F.split("text", PATTERNS["email"], -1).alias("gap"),
+                         F.regexp_extract_all("text", F.lit(PATTERNS["email"]), F.lit(0)).alias("value"))
+    blank = F.transform(parts, lambda x: F.concat(x["gap"], F.repeat(F.lit(" "), F.coalesce(F.length(x["value"]), F.lit(0)))))
+    return F.when(F.col("text").contains("@"), F.array_join(blank, "")).otherwise(F.col("text"))
+
+
+def _term_key(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
+def _text_terms(texts: DataFrame) -> DataFrame:
+    """One row (text_key, term_key) for each different word of each row's text."""
+    words = F.regexp_extract_all(_without_emails(), F.lit(WORD), F.lit(0))
+    return texts.select("text_key", F.explode(F.array_distinct(F.transform(words, _term_key))).alias("term_key"))
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """All personal data of the patterns, one row each, with the words around it.
+    """All personal data of the patterns, one row each.
 
     Returns doc_id, text_key (a hash of the text), kind, value, start and end
-    (characters, end exclusive), before and after (the nearest words).
+    (characters, end exclusive).
     Matches are leftmost and do not overlap within a kind; those that fail the
     checks are left out.
     """
     found = F.array(*[F.when(F.col("text").rlike(HINTS[kind]), F.struct(
         F.lit(kind).alias("kind"), F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)).alias("values"),
         F.split("text", PATTERNS[kind], -1).alias("gaps"))) for kind in PATTERNS])
-    hinted = reduce(Column.__or__, [F.col("text").rlike(hint) for hint in HINTS.values()])
-    matches = (docs.where(hinted).select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(found).alias("m"))
+    matches = (docs.where(_hinted()).select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(found).alias("m"))
                .where("size(m.values) > 0")
                .select("doc_id", "text_key", "m.kind", F.posexplode(F.arrays_zip(
-                   F.col("m.values").alias("value"), F.col("m.gaps").alias("gap"),
-                   F.slice("m.gaps", F.lit(2), F.size("m.values")).alias("next"))).alias("nth", "x"))
+                   F.col("m.values").alias("value"), F.col("m.gaps").alias("gap"))).alias("nth", "x"))
                .where("x.value IS NOT NULL")
-               .select("doc_id", "text_key", "kind", "nth", "x.value", F.length("x.gap").alias("gap"),
-                       F.array(*[_neighbour(F.col("x.gap"), k, True) for k in range(CONTEXT_TERMS)]).alias("before"),
-                       F.array(*[_neighbour(F.col("x.next"), k, False) for k in range(CONTEXT_TERMS)]).alias("after"))
+               .select("doc_id", "text_key", "kind", "nth", "x.value", F.length("x.gap").alias("gap"))
                .dropDuplicates(["doc_id", "text_key", "kind", "nth"]))
     so_far = Window.partitionBy("doc_id", "text_key", "kind").orderBy("nth")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
@@ -81,29 +86,62 @@ def find_entities(docs: DataFrame) -> DataFrame:
             .where(_passes(F.col("kind"), F.col("value"))).drop("nth", "gap"))
 
 
-def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """The (value, term) pairs whose term gives the protected value away.
+def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame | None:
+    """The keys of all terms that give a protected value away, or None if there are none.
 
     A value's information is log2(texts / texts with it).  Pointwise mutual
     information says how much of it a term discloses: all, if the term occurs
     nowhere else.  Terms that disclose MIN_DISCLOSED of it or more are returned,
-    if MIN_TEXTS texts or more hold both.  Copies of a text count once.
+    if MIN_TEXTS texts or more hold both, wherever in them.  Copies of a text
+    count once.
+
+    Even a term that is in all texts with a value discloses too little of it if it
+    is in more than ``most`` texts.  Such terms are ruled out before pairs are formed.
     """
-    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text").dropDuplicates(["text_key"])
-    n_texts = docs.where("text IS NOT NULL").select(F.xxhash64("text")).distinct().count()
-    with_both = near.groupBy("value", "term").agg(F.count_distinct("text_key").alias("both")).where(F.col("both") >= MIN_TEXTS)
-    with_value = near.groupBy("value").agg(F.count_distinct("text_key").alias("with_value"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    with_term = (texts.select(F.explode(F.transform(words, lambda word: F.xxhash64(word))).alias("term_key"))
-                 .groupBy("term_key").agg(F.count(F.lit(1)).alias("with_term")))
-    information = F.log2(F.lit(float(max(n_texts, 1))) / F.col("with_value"))
-    shared = F.log2(F.lit(float(max(n_texts, 1))) * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    return (with_both.join(with_value, "value").withColumn("term_key", F.xxhash64("term")).join(with_term, "term_key")
-            .where((information > 0) & (shared >= MIN_DISCLOSED * information)).select("value", "term"))
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
+    n_texts = texts.select("text_key").distinct().count()
+    holders = entities.select("text_key", "value").distinct()
+    most = F.col("with_value") * F.pow(n_texts / F.col("with_value"), F.lit(1 - MIN_DISCLOSED))
+    values = (holders.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+              .where((F.col("with_value") >= MIN_TEXTS) & (F.col("with_value") < n_texts)).withColumn("most", most))
+    holders = stored(holders.join(values, "value"))
+    largest = holders.agg(F.max("most")).first()[0]
+    if largest is None:
+        return None
+    with_term = (_text_terms(texts.dropDuplicates(["text_key"])).groupBy("term_key").agg(F.count(F.lit(1)).alias("with_term"))
+                 .where(F.col("with_term").between(MIN_TEXTS, largest)))
+    held = texts.where(_hinted()).join(holders.select("text_key").distinct(), "text_key", "left_semi")
+    rare = _text_terms(held).distinct().join(with_term, "term_key")
+    pairs = (rare.join(holders, "text_key").where("with_term <= most")
+             .groupBy("value", "term_key", "with_value", "with_term", "most").agg(F.count(F.lit(1)).alias("both")))
+    terms = stored(pairs.where((F.col("both") >= MIN_TEXTS) & (F.col("both") * F.col("most") >= F.col("with_term") * F.col("with_value")))
+                   .select("term_key").distinct())
+    return None if terms.isEmpty() else terms
+
+
+def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the terms in all texts: doc_id, text_key, start and end."""
+    texts = docs.where("text IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
+    having = stored(_text_terms(texts).join(terms, "term_key", "left_semi").distinct()
+                    .groupBy("text_key").agg(F.collect_list("term_key").alias("term_keys")))
+    blanked = texts.join(having, "text_key").select("doc_id", "text_key", "term_keys", _without_emails().alias("text"))
+    forms = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))),
+                     lambda word: F.array_contains("term_keys", _term_key(word)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
+    found = (blanked.withColumn("pattern", pattern)
+             .select("doc_id", "text_key", F.posexplode(F.arrays_zip(
+                 F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("word"),
+                 F.split("text", F.col("pattern"), -1).alias("gap"))).alias("nth", "x"))
+             .where("x.word IS NOT NULL")
+             .select("doc_id", "text_key", "nth", F.length("x.word").alias("size"), F.length("x.gap").alias("gap"))
+             .dropDuplicates(["doc_id", "text_key", "nth"]))
+    so_far = Window.partitionBy("doc_id", "text_key").orderBy("nth")
+    return (found.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
+            .select("doc_id", "text_key", (F.col("end") - F.col("size")).alias("start"), "end"))
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
-    """Spans to take out of each text: personal data, and the terms beside it that reveal it.
+    """Spans to take out of each text: personal data, and the terms that reveal it, wherever they occur.
 
     Takes (doc_id, text, ...).  Returns one row per different (doc_id, text)
     with a finding: doc_id, text_key and spans, an array of (start, rank, end,
@@ -112,17 +150,9 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     entities = stored(find_entities(docs))
-    sides = []
-    for side in ("before", "after"):
-        word = F.col("word")
-        start = F.col("start") - word["gap"] - word["size"] if side == "before" else F.col("end") + word["gap"]
-        sides.append(entities.select("doc_id", "text_key", "value", "start", "end", F.explode(side).alias("word"))
-                     .where("word.term != ''").select("doc_id", "text_key", "value", word["term"].alias("term"),
-                                                      start.alias("start"), (start + word["size"]).alias("end")))
-    near = sides[0].union(sides[1])
-    terms = near.join(revealing_terms(docs, near), ["value", "term"]).select(
-        "doc_id", "text_key", F.lit("term").alias("kind"), "start", "end")
-    spans = entities.select("doc_id", "text_key", "kind", "start", "end").union(terms)
+    spans = entities.select("doc_id", "text_key", "kind", "start", "end")
+    if (terms := revealing_terms(docs, entities)) is not None:
+        spans = spans.union(find_terms(docs, terms).select("doc_id", "text_key", F.lit("term").alias("kind"), "start", "end"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     return spans.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("spans"))

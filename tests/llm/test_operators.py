@@ -226,3 +226,12 @@ def test_copies_and_fixed_phrases_hide_no_revealing_name(spark):
     texts = {r.doc_id: r.text for r in disclosure.sanitise_texts(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert not any("Zorblat" in text or "Quibnar" in text for text in texts.values())
     assert all("Wexford" in texts[200 + k] for k in range(9))  # copies of one text show nothing
+
+
+def test_revealing_names_go_wherever_they_stand(spark):
+    # addresses and names are invented
+    rows = [(k, f"É Zorblat {prose(k, 60)} ZORBLAT, z@mail.example.org {prose(20 + k, 60)} zorblat") for k in range(12)]
+    rows += [(50, "Only Zorblat, mail example"), (51, "Zorblats stay")] + [(100 + k, prose(100 + k, 20)) for k in range(80)]
+    texts = {r.doc_id: r.text for r in disclosure.sanitise_texts(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert texts[3] == f"[term] [term] {prose(3, 60)} [term], [email] {prose(23, 60)} [term]"
+    assert texts[50] == "Only [term], mail example" and texts[51] == "Zorblats stay" and texts[100] == prose(100, 20)
