@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import near_duplicates as near
-from tallyspark.llm import disclosure, line_quality, packing, phrase_index, repeated_text, sharding, target_likeness, token_counts, url_filter
-
+from tallyspark.llm import (disclosure, line_quality, packing, phrase_index, repeated_text, set_join, sharding,
+                            target_likeness, token_counts, url_filter, whitening)
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -106,3 +106,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are cut out."""
     return repeated_text.remove_repeats(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place on the 16 leading components of all distinct embeddings, one row per component."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, components=16)
+    explained = F.array(*[F.lit(x) for x in model.explained]) if model else F.array().cast("array<double>")
+    rows = whitening.whiten_vectors(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"),
+                       "deviation", "whitened", explained[F.col("at")].alias("explained"),
+                       F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def similar_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents linked by a similarity of 0.8 or more over five-word shingles."""
+    return set_join.join_similar_sets(_table(spark, tables_dir, "documents"), shingle_words=5, percent=80)
