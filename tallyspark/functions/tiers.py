@@ -55,6 +55,33 @@ def marginal_cost(n: Column, levels: Column) -> Column:
     return F.aggregate(levels, start, step, lambda acc: acc["cost"].cast(COST))
 
 
+def _filling_order(tiers: Column) -> Column:
+    """The tiers as numbers, from the lowest ``from`` upward (ties by stored position)."""
+    indexed = F.transform(tiers, lambda t, i: F.struct(
+        t["from_num_actions"].alias("lo"), i.alias("pos"),
+        plain_number(t["up_to_num_actions"]).alias("hi"),
+        plain_number(t["up_to_num_actions"]).isNull().alias("open"),  # a cost with an invalid bound is dropped by the callers
+        up_to_valid(t["up_to_num_actions"]).alias("valid"),
+        t["price_per_unit"].alias("price")))
+    return F.array_sort(indexed)  # struct order: (lo, pos, ...) = from ascending, then position
+
+
+def graduated_units(n: Column, tiers: Column) -> Column:
+    """What ``graduated_cost`` adds up: (tier_idx, quantity, unit_price) of every tier that takes units, in filling order."""
+    line = "struct<tier_idx:int,quantity:decimal(18,4),unit_price:decimal(28,6)>"
+    start = F.struct(n.cast(WORK).alias("remaining"), F.array().cast(f"array<{line}>").alias("lines"))
+
+    def step(acc, t):
+        take = F.when(t["open"], acc["remaining"]).otherwise(F.least(acc["remaining"], (t["hi"] - t["lo"]).cast(WORK)))
+        taken = F.struct(t["pos"].alias("tier_idx"), take.alias("quantity"), t["price"].alias("unit_price")).cast(line)
+        return F.when(acc["remaining"] > 0, F.struct(
+            (acc["remaining"] - take).cast(WORK).alias("remaining"),
+            F.concat(acc["lines"], F.array(taken)).alias("lines"))).otherwise(acc)
+
+    lines = F.aggregate(_filling_order(tiers), start, step, lambda acc: acc["lines"])
+    return F.coalesce(F.filter(lines, lambda x: x["quantity"] != 0), F.array().cast(f"array<{line}>"))
+
+
 def graduated_cost(n: Column, tiers: Column) -> Column:
     """Contract tiers: sort by from (ties by stored position), each holds up_to - from units.
 
@@ -64,13 +91,6 @@ def graduated_cost(n: Column, tiers: Column) -> Column:
     tiers cost 0, and any bound that is neither 'unlimited' nor a plain
     non-negative number makes the cost NULL.
     """
-    indexed = F.transform(tiers, lambda t, i: F.struct(
-        t["from_num_actions"].alias("lo"), i.alias("pos"),
-        plain_number(t["up_to_num_actions"]).alias("hi"),
-        plain_number(t["up_to_num_actions"]).isNull().alias("open"),  # a cost with an invalid bound is dropped below
-        up_to_valid(t["up_to_num_actions"]).alias("valid"),
-        t["price_per_unit"].alias("price")))
-    ordered = F.array_sort(indexed)  # struct order: (lo, pos, ...) = from ascending, then position
     start = F.struct(n.cast(WORK).alias("remaining"), F.lit(0).cast(WORK).alias("cost"))
 
     def step(acc, t):
@@ -80,6 +100,6 @@ def graduated_cost(n: Column, tiers: Column) -> Column:
             (acc["remaining"] - take).cast(WORK).alias("remaining"),
             (acc["cost"] + take * t["price"]).cast(WORK).alias("cost"))).otherwise(acc)
 
-    cost = F.aggregate(ordered, start, step, lambda acc: acc["cost"].cast(COST))
+    cost = F.aggregate(_filling_order(tiers), start, step, lambda acc: acc["cost"].cast(COST))
     all_valid = F.coalesce(F.forall(tiers, lambda t: up_to_valid(t["up_to_num_actions"])), F.lit(True))
     return F.when(tiers.isNull(), F.lit(0).cast(COST)).when(all_valid, cost)

@@ -374,8 +374,8 @@ def streaming_monthly_sessions(spark: SparkSession, tables_dir: str) -> DataFram
     from tallyspark.streaming import sessions
     key = _store_key(tables_dir)
     target = shared_path(spark, key, "live_monthly_sessions")
-    sessions.run_monthly_sessions(spark, tables_dir, shared_path(spark, key, "live_monthly_sessions_checkpoint"),
-                                  target, file_glob="usage_events.parquet")
+    sessions.run_monthly_sessions(spark, T.table_path(tables_dir, "usage_events"),
+                                  shared_path(spark, key, "live_monthly_sessions_checkpoint"), target)
     return spark.read.parquet(target)
 
 
@@ -388,8 +388,8 @@ def stream_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = _store_key(tables_dir)
     events_path = shared_path(spark, key, "streamed_events")
     quarantine_path = shared_path(spark, key, "streamed_quarantine")
-    file_stream.run_file_ingest(spark, tables_dir, shared_path(spark, key, "streamed_events_checkpoint"),
-                                events_path, quarantine_path, file_glob="event_files.parquet")
+    file_stream.run_file_ingest(spark, T.table_path(tables_dir, "event_files"),
+                                shared_path(spark, key, "streamed_events_checkpoint"), events_path, quarantine_path)
     files = T.read_table(spark, tables_dir, "event_files").select(F.col("file_name").alias("source_file"))
     stored = spark.read.parquet(events_path)
     return stored.join(files, "source_file", "left_semi").select(*event_files.INGESTED_COLUMNS)
@@ -546,3 +546,54 @@ def contract_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days on which contract customers have events no contract covers."""
     from tallyspark.plans import contract_billing
     return contract_billing.contract_coverage_gaps(_events(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def clean_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the event log for billing: store the clean events by month and the unusable rows; return the clean events."""
+    from pyspark.sql import functions as F
+    from tallyspark.functions import periods
+    from tallyspark.operators import cleaning
+    from tallyspark.session import shared_path
+    from tallyspark.sources import stores
+    events, key = _events(spark, tables_dir), _store_key(tables_dir)
+    target = shared_path(spark, key, "clean_events")
+    clean = cleaning.clean_events(events)
+    months = clean.withColumn("month", periods.month_start()).hint("rebalance", "month")
+    stores.overwrite_table(months, target, "month")
+    stores.overwrite_table(cleaning.unusable_events(events), shared_path(spark, key, "unusable_events"), "reason")
+    return spark.read.schema(clean.schema).parquet(target).select(*[F.col(c) for c in clean.columns])
+
+
+def session_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many started checks were completed, and how long they took, per company, component and month."""
+    from tallyspark.operators import sessions
+    return sessions.session_completion(_events(spark, tables_dir), _taxonomy(spark, tables_dir))
+
+
+def invoice_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sessions behind every invoiced count."""
+    from tallyspark.operators import sessions
+    return sessions.invoice_sessions(*_contract_inputs(spark, tables_dir))
+
+
+def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract invoice as the lines that add up to it."""
+    from tallyspark.operators import invoicing
+    return invoicing.invoice_lines(_months(spark, tables_dir))
+
+
+def unbilled_minimums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers owe for contract months without any event."""
+    from tallyspark.plans import contract_billing
+    return contract_billing.unbilled_minimums(*_contract_inputs(spark, tables_dir))
+
+
+def stream_prepaid_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the event log through the prepaid wallets; return their balances."""
+    from tallyspark.session import shared_path
+    from tallyspark.streaming import wallets
+    key = _store_key(tables_dir)
+    target = shared_path(spark, key, "wallet_changes")
+    wallets.run_wallet_changes(spark, T.table_path(tables_dir, "usage_events"), _companies(spark, tables_dir),
+                               _taxonomy(spark, tables_dir), shared_path(spark, key, "wallet_changes_checkpoint"), target)
+    return wallets.wallet_balances(spark.read.schema(wallets.CHANGES).parquet(target), _companies(spark, tables_dir))

@@ -24,8 +24,9 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
 
     The count follows the plan's weighted actions, else its own SQL, else
     distinct sessions of the default event; companies without a plan use the
-    default.  ``active_days`` counts distinct days of all the company's
-    events in the period.
+    default.  ``active_days`` counts distinct days, across services, of the
+    company's events that pass the plan's filter: its weighted event names, else
+    its own filter text, else none.
     """
     ev = _period_events(events, unit, period_start, service)
     br = F.col("billing_rules")
@@ -36,19 +37,21 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
     meters = governing_plans(plans).select(
         "company_id",
         F.when(has_wa, summed_weights(wa, "event_name", "weight"))
-         .when(has_sql, empty).otherwise(metering.default_meters()).alias("meters"))
-    # Unmatched events are kept (NULL entry) because active days count every event of the company.
+         .when(has_sql, empty).otherwise(metering.default_meters()).alias("meters"),
+        (has_wa | has_sql).alias("filtered"))
+    # Unmatched events are kept (NULL entry) because without a filter active days count every event of the company.
     valid = metering.valid_events(ev).select("company_id", "service_name", "event_name", "session_id",
                                              periods.event_date().alias("day"))
     joined = valid.join(checked_broadcast(meters, bound_by=governing_plans(plans)), "company_id", "left")
     entries = F.coalesce(F.col("meters"), metering.default_meters())
-    # every event paired with each meter entry of its company; pairs that do not match keep no name
-    # but still carry their day, because active days count every event of the company
-    exploded = joined.select("company_id", "service_name", "event_name", "session_id", "day",
+    # every event paired with each meter entry of its company; pairs that do not match keep no name,
+    # and carry their day only where the plan has no filter
+    exploded = joined.select("company_id", "service_name", "event_name", "session_id", "day", "filtered",
                              F.explode_outer(entries).alias("entry"))
     e = F.col("entry")
     hit = F.coalesce((e["kind"] == "event") & (e["match_value"] == F.col("event_name")), F.lit(False))
-    exploded = exploded.withColumn("m", F.when(hit, e))
+    passes = hit | ~F.coalesce(F.col("filtered"), F.lit(False))
+    exploded = exploded.withColumn("m", F.when(hit, e)).withColumn("day", F.when(passes, F.col("day")))
     name = F.col("m.match_value")
     # a group's day set holds at most the days of one period, however many events it has
     per_name = (exploded.groupBy("company_id", "service_name", name.alias("name"), F.col("m.weight").alias("weight"))
@@ -59,8 +62,7 @@ def breakdown_actions(events: DataFrame, plans: DataFrame, unit: str, period_sta
                         .cast(schemas.QUANTITY).alias("action_count"),
                         F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")))
     custom = metering.sql_meters(governing_plans(plans).where(~has_wa))
-    custom_counts = _custom_by_service(ev, custom, governing_plans(plans)).withColumn(
-        "days", F.lit(None).cast("array<date>"))
+    custom_counts = _custom_by_service(ev, custom, governing_plans(plans))
     # every company with events in the period has rows here, so its days are found without a join
     company = Window.partitionBy("company_id")
     active_days = F.size(F.array_distinct(F.flatten(F.collect_list("days").over(company)))).cast("long")
@@ -73,13 +75,14 @@ def _custom_by_service(ev: DataFrame, custom: DataFrame, bound_by: DataFrame) ->
     found = custom.select("custom_aggregate", "custom_filter").distinct().collect()
     pairs = [{"custom_aggregate": a, "custom_filter": f}
              for a, f in sorted({(r["custom_aggregate"], r["custom_filter"]) for r in found}, key=str)]
-    out = ev.sparkSession.createDataFrame([], "company_id string, service_name string, action_count decimal(18,4)")
+    out = ev.sparkSession.createDataFrame([], "company_id string, service_name string, action_count decimal(18,4), days array<date>")
     if not pairs:
         return out
     sub = metering.custom_scope(ev, custom, pairs, bound_by)
     for pair, branch in metering.custom_branches(sub, pairs):
         out = out.unionByName(branch.groupBy("company_id", "service_name").agg(
-            F.expr(pair["custom_aggregate"]).cast(schemas.QUANTITY).alias("action_count")))
+            F.expr(pair["custom_aggregate"]).cast(schemas.QUANTITY).alias("action_count"),
+            F.collect_set(periods.event_date()).alias("days")))
     return out
 
 

@@ -234,40 +234,58 @@ def _zero_filled(counts: DataFrame, companies: DataFrame) -> DataFrame:
                       .alias("usage"))
 
 
-def _rule_sessions(df: DataFrame, rules: F.Column) -> DataFrame:
-    """Distinct sessions per (company, contract, month, matched rule).
+def _rule_pairs(df: DataFrame, rules: F.Column, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each event with every rule it matches; other pairs keep a NULL rule and session.
 
     Each event row is paired with the contract's few rules and matched on
     plain columns (the filter stays above the explode and inside generated
-    code).  Pairs that do not match keep a NULL rule, so a month whose events
-    match no rule still appears; partial aggregation collapses those rows
-    before the shuffle.
+    code).  Pairs that do not match stay, so a month whose events match no rule
+    still appears; partial aggregation collapses those rows before the shuffle.
     """
-    pairs = df.select("company_id", "contract_idx", "month", "session_id", *EVENT_MATCH_FIELDS,
+    pairs = df.select("company_id", "contract_idx", "month", "session_id", *EVENT_MATCH_FIELDS, *extra,
                       F.posexplode_outer(rules).alias("rule_idx", "r"))
     hit = rule_matches(F.col("r"), F.struct(*[F.col(c) for c in EVENT_MATCH_FIELDS]))
-    return (pairs.select("company_id", "contract_idx", "month",
-                         F.when(hit, F.col("rule_idx")).cast("int").alias("rule_idx"),
-                         F.when(hit, F.col("session_id")).alias("session_id"))
-            .groupBy("company_id", "contract_idx", "month", "rule_idx")
-            .agg(F.count_distinct("session_id").alias("usage")))
+    return pairs.select("company_id", "contract_idx", "month", F.when(hit, F.col("rule_idx")).cast("int").alias("rule_idx"),
+                        F.when(hit, F.col("session_id")).alias("session_id"),
+                        *EVENT_MATCH_FIELDS, *extra)
 
 
-def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Monthly distinct sessions per payment rule of the contract in force, zero-filled.
+def _rule_sessions(df: DataFrame, rules: F.Column) -> DataFrame:
+    """Distinct sessions per (company, contract, month, matched rule)."""
+    return (_rule_pairs(df, rules).groupBy("company_id", "contract_idx", "month", "rule_idx")
+            .agg(F.count_distinct("session_id").alias("usage")))
 
-    A company-month appears for a contract when at least one of its events is
-    assigned to that contract; every rule of the contract then has a row.
-    """
+
+def _events_in_force(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Events under the contract in force on their date, with its position, their month and all contracts."""
     ev = events.where(F.col("event_timestamp").isNotNull() & non_empty(F.col("company_id"))).select(
         "company_id", "event_timestamp", "service_name", "event_name", "flow_id", "form_name", "session_id")
     docs = checked_broadcast(_documents(companies), bound_by=companies)
     joined = classify_events(ev, taxonomy).join(docs, "company_id")
     idx = covering_contract(F.col("contracts"), periods.event_date())
     assigned = joined.withColumn("contract_idx", idx.cast("int")).where(F.col("contract_idx").isNotNull())
-    rules = F.get(F.col("contracts"), F.col("contract_idx"))["payment_rules"]
-    assigned = assigned.withColumn("month", periods.month_start())
-    return _zero_filled(_rule_sessions(assigned, rules), companies)
+    return assigned.withColumn("month", periods.month_start())
+
+
+RULES_IN_FORCE = "get(contracts, contract_idx).payment_rules"
+
+
+def rule_events(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Every event with each rule it is billed under, by the contract in force on its date.
+
+    A rule that an event does not match gives a row with NULL rule_idx and
+    session_id.  Works on a stream of events as well.
+    """
+    return _rule_pairs(_events_in_force(events, companies, taxonomy), F.expr(RULES_IN_FORCE), ("event_name", "event_timestamp"))
+
+
+def usage_by_rule(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Monthly distinct sessions per payment rule of the contract in force, zero-filled.
+
+    A company-month appears for a contract when at least one of its events is
+    assigned to that contract; every rule of the contract then has a row.
+    """
+    return _zero_filled(_rule_sessions(_events_in_force(events, companies, taxonomy), F.expr(RULES_IN_FORCE)), companies)
 
 
 def contract_transactions(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ def contract_months(rule_usage: DataFrame, companies: DataFrame) -> DataFrame:
     Columns: company_id, company_name, currency, contract_idx, month,
     billing_model, total_usage, billable_usage, raw_cost, fee, counts
     (alias -> usage), historical_usage, wallet_remaining, overage_actions,
+    overage_price, charges (the units each tier took, as the model prices them),
     amount, invoice_status.
     """
     rules = contract_rules(companies)
@@ -65,18 +66,21 @@ def contract_months(rule_usage: DataFrame, companies: DataFrame) -> DataFrame:
              "prepaid_action_wallet"]
     pools = (df.groupBy(*CONTRACT_KEYS, *terms, pool_key.alias("pool_key"))
              .agg(F.sum("usage").cast("long").alias("pool_usage"),
-                  F.min_by(F.struct("tiers", "overage_price_per_unit"), F.col("rule_idx")).alias("first"),
+                  F.min_by(F.struct("rule_idx", "tiers", "overage_price_per_unit"), F.col("rule_idx")).alias("first"),
                   F.collect_list(F.struct("alias", "usage")).alias("entries")))
     effective = F.when(model == POOLED,
                        F.greatest(F.col("pool_usage"), F.coalesce(F.col("minimum_monthly_actions"), F.lit(0))))\
         .otherwise(F.col("pool_usage"))
     pools = (pools.withColumn("effective_usage", effective.cast("long"))
-             .withColumn("pool_cost", tiers.graduated_cost(F.col("effective_usage"), F.col("first.tiers"))))
+             .withColumn("pool_cost", tiers.graduated_cost(F.col("effective_usage"), F.col("first.tiers")))
+             .withColumn("pool_charges", F.struct(F.col("first.rule_idx").alias("rule_idx"), tiers.graduated_units(
+                 F.col("effective_usage"), F.col("first.tiers")).alias("units"))))
     months = (pools.groupBy(*CONTRACT_KEYS, *terms)
               .agg(F.sum("pool_usage").cast("long").alias("total_usage"),
                    F.max("effective_usage").cast("long").alias("billable_usage"),
                    _null_if_any_null(F.col("pool_cost")).cast(schemas.AMOUNT).alias("raw_cost"),
                    F.max(F.col("first.overage_price_per_unit")).alias("overage_price"),
+                   F.collect_list("pool_charges").alias("charges"),
                    F.map_from_entries(F.flatten(F.collect_list("entries"))).alias("counts")))
     contract = Window.partitionBy("company_id", "contract_idx").orderBy("month") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +108,7 @@ def contract_months(rule_usage: DataFrame, companies: DataFrame) -> DataFrame:
     return months.select(
         "company_id", "company_name", F.col("company_currency").alias("currency"), "contract_idx", "month",
         "billing_model", "total_usage", "billable_usage", "raw_cost", "fee", "counts", "historical_usage",
-        "wallet_remaining", "overage_actions", amount.cast(schemas.AMOUNT).alias("amount"),
+        "wallet_remaining", "overage_actions", "overage_price", "charges", amount.cast(schemas.AMOUNT).alias("amount"),
         status.alias("invoice_status"))
 
 
@@ -147,3 +151,43 @@ def monthly_invoices(months: DataFrame) -> DataFrame:
         F.col("billing_model").alias("billing_model_applied"), "invoice_status",
         F.col("counts").alias("raw_database_counts"), F.col("fee").alias("minimum_fee_enforced"),
         F.col("amount").alias("final_invoice_amount"))
+
+
+LINE = "struct<line_type:string,rule_idx:int,tier_idx:int,quantity:decimal(18,4),unit_price:decimal(28,6),line_amount:decimal(28,6)>"
+
+
+def _line(line_type: str, quantity, unit_price: F.Column, rule_idx=None) -> F.Column:
+    """A line of one price, or NULL if its amount is 0."""
+    amount = (quantity * unit_price).cast(schemas.AMOUNT)
+    line = F.struct(F.lit(line_type).alias("line_type"), F.lit(rule_idx).alias("rule_idx"), F.lit(None).alias("tier_idx"),
+                    quantity.alias("quantity"), unit_price.alias("unit_price"), amount.alias("line_amount"))
+    return F.when(amount != 0, line.cast(LINE))
+
+
+def invoice_lines(months: DataFrame) -> DataFrame:
+    """Every invoice that has an amount, as the lines that add up to it.
+
+    Tiered models have a usage line per tier that took units, the deducted fee
+    and what is missing to the minimum; prepaid contracts have the fee and the
+    overage.  Lines of one invoice are made within its row.
+    """
+    def usage_line(pool):
+        return F.transform(pool["units"], lambda t: F.struct(
+            F.lit("usage").alias("line_type"), pool["rule_idx"].alias("rule_idx"), t["tier_idx"].alias("tier_idx"),
+            t["quantity"].alias("quantity"), t["unit_price"].alias("unit_price"),
+            (t["quantity"] * t["unit_price"]).cast(schemas.AMOUNT).alias("line_amount")).cast(LINE))
+
+    billed = months.where(F.col("amount").isNotNull() & (F.col("invoice_status") == SUCCESS))
+    one, fee, model = F.lit(1).cast(schemas.QUANTITY), F.col("fee"), F.col("billing_model")
+    deducted = F.when(model == DEDUCTIBLE, fee).otherwise(F.lit(0)).cast(schemas.AMOUNT)
+    billed = billed.withColumn("usage_lines", F.flatten(F.transform("charges", usage_line)))
+    used = F.aggregate("usage_lines", F.lit(0).cast(schemas.AMOUNT), lambda total, x: (total + x["line_amount"]).cast(schemas.AMOUNT))
+    missing = F.greatest(F.lit(0).cast(schemas.AMOUNT), (fee - (used - deducted)).cast(schemas.AMOUNT))
+    tiered = F.concat("usage_lines", F.array(_line("deductible", one, -deducted), _line("minimum", one, missing)))
+    over = F.when(F.col("overage_actions") > 0, F.struct(
+        F.lit("overage").alias("line_type"), F.lit(0).alias("rule_idx"), F.lit(None).alias("tier_idx"),
+        F.col("overage_actions").alias("quantity"), F.col("overage_price").alias("unit_price"),
+        (F.col("overage_actions").cast("decimal(20,0)") * F.col("overage_price")).cast(schemas.AMOUNT).alias("line_amount")).cast(LINE))
+    lines = F.array_compact(F.when(model == PREPAID, F.array(_line("fee", one, fee), over)).otherwise(tiered))
+    return (billed.select("company_id", "contract_idx", F.col("month").alias("target_month"), "currency", F.explode(lines).alias("line"))
+            .select("company_id", "contract_idx", "target_month", "line.*", "currency"))

@@ -111,6 +111,7 @@ def contract_violations_sql(doc: str) -> str:
 
     top = [_when(f"{doc}.company_name IS NULL", v("missing", "company_name")),
            _when(f"{doc}.currency IS NULL", v("missing", "currency")),
+           _when(f"{doc}.contract_configurations IS NULL", v("missing", "contract_configurations")),
            _when(f"{doc}.currency IS NOT NULL AND {doc}.currency NOT IN {_in(CONTRACT_CURRENCIES)}",
                  v("bad_currency", "currency"))]
     tier_items = [
@@ -131,6 +132,7 @@ def contract_violations_sql(doc: str) -> str:
               v("bad_service_name", "service_name", "ci", "ri")),
         _when(f"r.service_name = 'mobile_form' AND NOT {_nonempty('r.form_name')}",
               v("form_name_required", "form_name", "ci", "ri")),
+        _when("r.tiers IS NULL", v("missing", "tiers", "ci", "ri")),
     ]
     rule_body = (f"concat(array_compact(array({', '.join(rule_items)})), "
                  f"{_nested_sql('r.tiers', 't', 'ti', tier_items, CONTRACT_VIOLATION)})")
@@ -140,6 +142,7 @@ def contract_violations_sql(doc: str) -> str:
         _when("c.contract_start_date IS NULL", v("missing", "contract_start_date", "ci")),
         _when("c.contract_end_date IS NULL", v("missing", "contract_end_date", "ci")),
         _when("c.billing_model IS NULL", v("missing", "billing_model", "ci")),
+        _when("c.fixed_yearly_fee IS NULL", v("missing", "fixed_yearly_fee", "ci")),
         _when("c.payment_rules IS NULL", v("missing", "payment_rules", "ci")),
         _when("c.contract_end_date < c.contract_start_date", v("end_before_start", "contract_end_date", "ci")),
         _when(f"c.billing_model IS NOT NULL AND c.billing_model NOT IN {_in(BILLING_MODELS)}",

@@ -12,6 +12,7 @@ from tallyspark.functions import periods
 from tallyspark.operators import contracts, filters, invoicing, metering
 from tallyspark.operators.joins import checked_broadcast
 from tallyspark.operators.plan_terms import governing_plans
+from tallyspark.session import checkpointed
 
 
 DATED_MINIMUM_STATEMENT_SQL = """
@@ -258,3 +259,46 @@ def contract_coverage_gaps(events: DataFrame, companies: DataFrame) -> DataFrame
             .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"),
                  F.count(F.lit(1)).alias("days_with_events"), F.sum("events").alias("uncovered_events"))
             .drop("run"))
+
+
+def days_in_force(companies: DataFrame) -> DataFrame:
+    """(company_id, contract_idx, first_day, last_day): the days on which each contract is the one in force.
+
+    Terms may overlap, and the first listed contract then counts.  That can change
+    only on a day on which some contract starts or has just ended, so a company's
+    terms are cut at those days instead of listing every day.
+    """
+    docs = companies.select("company_id", F.col("contract_configurations").alias("contracts"))
+    ends = F.transform("contracts", lambda c: F.date_add(c["contract_end_date"], 1))
+    cuts = F.array_sort(F.array_distinct(F.array_compact(F.concat(F.transform("contracts", lambda c: c["contract_start_date"]), ends))))
+    parts = docs.withColumn("cuts", cuts).select("company_id", "contracts", "cuts", F.posexplode("cuts").alias("at", "first_day"))
+    parts = parts.withColumn("contract_idx", contracts.covering_contract(F.col("contracts"), F.col("first_day")))
+    return parts.where("contract_idx IS NOT NULL").select(
+        "company_id", "contract_idx", "first_day", F.date_sub(F.get("cuts", F.col("at") + 1), 1).alias("last_day"))
+
+
+def unbilled_minimums(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Billed months in which a contract was in force but had no event, with what its minimum terms charge.
+
+    A month counts as billed once any company has an invoice for it; the latest
+    such month may be unfinished and is left out.
+    """
+    usage = contracts.usage_by_rule(events, companies, taxonomy)
+    invoiced = checkpointed(usage.select("company_id", "contract_idx", "month").distinct())
+    months = invoiced.select("month").distinct()
+    months = months.join(months.agg(F.max("month").alias("latest")), F.col("month") < F.col("latest")).select("month")
+    bounds = months.agg(F.min("month").alias("low"), F.last_day(F.max("month")).alias("high"))
+    spans = days_in_force(companies).join(F.broadcast(bounds), F.expr("first_day <= high AND last_day >= low"))
+    spans = spans.select("company_id", "contract_idx", F.greatest("first_day", "low").alias("first_day"),
+                         F.least("last_day", "high").alias("last_day"))
+    each = F.sequence(F.trunc("first_day", "month"), F.trunc("last_day", "month"), F.expr("INTERVAL 1 MONTH"))
+    days = F.datediff(F.least("last_day", F.last_day("month")), F.greatest("first_day", "month")) + 1
+    covered = (spans.select("*", F.explode(each).alias("month")).join(F.broadcast(months), "month")
+               .groupBy("company_id", "contract_idx", "month").agg(F.sum(days).cast("int").alias("days_in_force")))
+    silent = covered.join(invoiced, ["company_id", "contract_idx", "month"], "left_anti")
+    rules = contracts.contract_rules(companies).select("company_id", "contract_idx", "rule_idx")
+    unused = silent.join(rules, ["company_id", "contract_idx"]).withColumn("usage", F.lit(0).cast("long"))
+    owed = invoicing.contract_months(unused.drop("days_in_force"), companies)
+    return owed.join(silent, ["company_id", "contract_idx", "month"]).select(
+        "company_id", "company_name", "currency", "contract_idx", "month", "billing_model", "days_in_force", "invoice_status",
+        F.col("amount").alias("amount_owed"))

@@ -51,6 +51,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     df.sparkSession.catalog.refreshByPath(path)
 
 
+def overwrite_table(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the whole table at ``path``, partitions without new rows included."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**COMMIT)
+       .partitionBy(partition_by).parquet(path))
+    df.sparkSession.catalog.refreshByPath(path)
+
+
 def clear_partition(spark: SparkSession, path: str, partition_col: str, value: str, schema) -> None:
     """Leave partition ``partition_col=value`` present but empty.
 

@@ -12,20 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schemas
 from tallyspark.sources import event_files
+from tallyspark.streaming.tables import stream_table
 
 
-def run_file_ingest(spark: SparkSession, source_dir: str, checkpoint: str, events_path: str, quarantine_path: str,
-                    file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Ingest every upload table file now in ``source_dir``; return when done."""
-    reader = spark.readStream.schema(schemas.EVENT_FILES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-
+def run_file_ingest(spark: SparkSession, source: str, checkpoint: str, events_path: str, quarantine_path: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Ingest every file of the uploads table at ``source``; return when done."""
     def load(batch: DataFrame, batch_id: int) -> None:
         event_files.load_event_files(batch, events_path, quarantine_path)
 
-    query = (reader.parquet(source_dir).writeStream.foreachBatch(load)
+    query = (stream_table(spark, source, schemas.EVENT_FILES, max_files_per_trigger).writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

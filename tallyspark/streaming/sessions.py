@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.functions import periods
 from tallyspark.operators.plan_terms import DEFAULT_EVENT, non_empty
+from tallyspark.streaming.tables import stream_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,21 +31,16 @@ def session_counts(stream: DataFrame, event_name: str = DEFAULT_EVENT) -> DataFr
     return distinct.groupBy("company_id", "month").agg(F.count(F.lit(1)).alias("sessions"))
 
 
-def run_monthly_sessions(spark: SparkSession, source_dir: str, checkpoint: str, target: str,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Process every event file now in ``source_dir`` and keep ``target`` current.
+def run_monthly_sessions(spark: SparkSession, source: str, checkpoint: str, target: str,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Process every file of the event table at ``source`` and keep ``target`` current.
 
     Progress and state live in ``checkpoint``; a restart resumes from it
     without double counting.  Returns when all available files are processed.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    reader = spark.readStream.schema(schemas.EVENTS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = session_counts(reader.parquet(source_dir))
+    counts = session_counts(stream_table(spark, source, schemas.EVENTS, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyspark import jobs
 from tallyspark.functions import periods
-from tallyspark.operators import contracts, filters, metering, plan_terms, quality, rating
+from tallyspark.operators import cleaning, contracts, filters, metering, plan_terms, quality, rating, sessions
 from tallyspark.plans import contract_billing
 
 TABLES = ["usage_events", "billing_plans", "company_contracts", "event_taxonomy", "minimum_schedule"]
@@ -33,6 +33,8 @@ CASES = {
     "company_directory": (jobs.company_directory, plan_terms.CUSTOMER_DIRECTORY_SQL),
     "dated_minimum_statement": (jobs.dated_minimum_statement, contract_billing.DATED_MINIMUM_STATEMENT_SQL),
     "unpriced_usage": (jobs.unpriced_usage, contract_billing.UNPRICED_USAGE_SQL),
+    "clean_event_log": (jobs.clean_event_log, cleaning.CLEAN_EVENTS_SQL),
+    "session_completion": (jobs.session_completion, sessions.SESSION_COMPLETION_SQL),
 }
 
 

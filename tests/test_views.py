@@ -201,6 +201,8 @@ def test_breakdown_actions_recomputed(spark, data_root):
         for (c, service, name), members in sessions.items():
             if c == company and name in weights:
                 totals[service] += weights[name] * len(members)
+        if rules.get("weighted_actions"):
+            days[company] = {e["event_timestamp"].date() for e in period if e["company_id"] == company and e["event_name"] in weights}
         for service, total in totals.items():
             if total > 0:
                 expected[(company, service)] = (total, len(days[company]))
@@ -211,10 +213,11 @@ def test_breakdown_actions_recomputed(spark, data_root):
         condition = (rules.get("additional_filters") or "").strip()
         condition = condition[3:].strip() if condition.upper().startswith("AND") else condition
         where = f"company_id = '{company}'" + (f" AND ({condition})" if condition else "")
+        n_days = spark.sql(f"SELECT COUNT(DISTINCT date(event_timestamp)) FROM period_events WHERE {where}").first()[0]
         for r in spark.sql(f"SELECT service_name, {aggregate} AS n FROM period_events WHERE {where} "
                            f"GROUP BY service_name").collect():
             if r.n > 0:
-                expected[(company, r.service_name)] = (Decimal(r.n), len(days[company]))
+                expected[(company, r.service_name)] = (Decimal(r.n), n_days)
     assert got == expected
 
 
