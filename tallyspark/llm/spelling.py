@@ -20,7 +20,9 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 _LETTERS = WordRule((_LOWER >= 97) & (_LOWER <= 122) | (_BYTES >= 128), _BYTES)
 _ACCENT = 0xC3
 # A gram grows from the least length on while one word in FREQUENT or more holds it.
+# Words are padded, so that their first and last letters have grams of their own.
 LEAST_GRAM, LARGEST_GRAM, FREQUENT = 2, 4, 500
+PAD = "\0" * (LARGEST_GRAM - 1)
 CLOSE_CUTS = 32
 
 
@@ -58,8 +60,7 @@ def frequent_grams(words: DataFrame) -> frozenset[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = Counter(gram for word in batch.column(0).to_pylist() for gram in
-                            {word[i:i + size] for size in range(LEAST_GRAM, LARGEST_GRAM) for i in range(len(word) - size + 1)})
+            grams = Counter(gram for word in batch.column(0).to_pylist() for gram in _grams(PAD + word + PAD))
             yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())],
                                              ["gram", "n"])
 
@@ -68,6 +69,10 @@ def frequent_grams(words: DataFrame) -> frozenset[str]:
     return frozenset(r.gram for r in counts.where(F.col("n") * FREQUENT >= total).collect())
 
 
+def _grams(padded: str) -> set[str]:
+    return {padded[i:i + size] for size in range(LEAST_GRAM, LARGEST_GRAM) for i in range(len(padded) - size + 1)}
+
+
 def _coarse(distance: int) -> bool:
     """Whether a cut so far from the word's end counts: the further, the fewer, so that long words have few."""
     return distance % (1 << max(0, (distance // CLOSE_CUTS).bit_length())) == 0
@@ -80,11 +85,12 @@ def gram_cuts(word: str, frequent: frozenset[str]) -> set[int]:
     depends on the letters before it alone, so an edit moves no cut to its left.
     """
     cuts = {0}
-    for i in range(len(word) - LEAST_GRAM + 1):
-        for end in range(i + LEAST_GRAM, min(i + LARGEST_GRAM, len(word)) + 1):
-            if end == i + LARGEST_GRAM or word[i:end] not in frequent:
-                if _coarse(end):
-                    cuts.add(end)
+    padded, before = PAD + word, len(PAD)
+    for i in range(len(padded) - LEAST_GRAM + 1):
+        for end in range(i + LEAST_GRAM, min(i + LARGEST_GRAM, len(padded)) + 1):
+            if end == i + LARGEST_GRAM or padded[i:end] not in frequent:
+                if end > before and _coarse(end - before):
+                    cuts.add(end - before)
                 break
     return cuts
 
@@ -146,10 +152,10 @@ def _checksums(word: str, lengths: set[int]) -> dict[int, int]:
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n): all pairs of the distinct ``words`` that one inserted, deleted or replaced letter sets apart."""
-    index = gram_index(words, frequent_grams(words))
-    other = index.select("part", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return (index.join(other, "part").where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
-            .select("word", "near", "near_n"))
+    index = stored(gram_index(words, frequent_grams(words)))
+    pairs = index.alias("a").join(index.alias("b"), F.col("a.part") == F.col("b.part"))  # both sides are shuffled as one
+    return (pairs.where((F.col("a.word") != F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1))
+            .select("a.word", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")))
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
