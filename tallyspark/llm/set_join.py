@@ -8,7 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
@@ -20,6 +20,8 @@ from tallyspark.llm.words import mix, slices
 ENUMERATED = 2
 CHOSEN_PARTS = 2
 COUNT_BITS = 8
+# A holder is first compared with the smallest one if they share one in CLOSE of its signatures.
+CLOSE = 5
 
 
 @cache
@@ -130,10 +132,6 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b").distinct())
 
 
-def _pair(left: str, right: str) -> list:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
-
-
 def join_similar_sets(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word sequences have a Jaccard similarity of ``percent`` or more.
 
@@ -143,10 +141,10 @@ def join_similar_sets(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     1. Rows with equal sets become one vertex, named by their smallest doc_id.
     2. Every vertex gets signatures from parts of the shingle domain, one of which
        each similar vertex shares.
-    3. The holders of a signature are compared with its smallest and its largest
-       vertex, so pairs grow with the holders.  Where a signature still joins
-       several groups, the vertices outside its largest group are compared with
-       those of the other groups.
+    3. The holders of a signature are compared with its smallest vertex if they
+       share more signatures with it, so pairs grow with the holders.  Where a
+       signature still joins several groups, its holders are compared across these
+       groups if their rarest shingles allow a link.
     4. Only links that the whole sets confirm count.
 
     A text without words has no set and is a group of its own, as is a row
@@ -154,31 +152,44 @@ def join_similar_sets(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     doc_id, which takes a repeated doc_id, count as one document.
     """
     signed = stored(_signed_sets(docs, shingle_words, percent))
-    vertices = stored(signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("vertex"), F.first("n_shingles").alias("n"), F.first("signatures").alias("signatures")))
-    holders = vertices.select("vertex", "n", F.explode("signatures").alias("signature"))
-    shared = (holders.groupBy("signature").agg(F.min("vertex").alias("low"), F.max("vertex").alias("high"))
-              .where("low < high"))
+    vertices = stored(signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("vertex")))
+    holders = (signed.join(vertices.withColumnRenamed("vertex", "doc_id"), ["doc_id", "set_key"], "left_semi")
+               .select(F.col("doc_id").alias("vertex"), F.size("signatures").alias("width"), F.explode("signatures").alias("signature")))
+    shared = stored(holders.groupBy("signature").agg(F.min("vertex").alias("low"), F.max("vertex").alias("high"))
+                    .where("low < high").select("signature", "low"))
     members = stored(holders.join(shared, "signature"))
     sets = stored(_shingles_of(docs, members.select("vertex").distinct(), shingle_words))
-    hubs = members.select("vertex", F.explode(F.array("low", "high")).alias("hub")).where("vertex <> hub")
-    links = stored(_similar(hubs.select(*_pair("vertex", "hub")).distinct(), sets, percent))
+    near_lowest = (members.where("vertex <> low").groupBy("vertex", "width", "low").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") * CLOSE >= F.col("width")).select(F.col("low").alias("a"), F.col("vertex").alias("b")))
+    links = stored(_similar(near_lowest, sets, percent))
     members = members.join(connected_components(links), "vertex", "left").select(
-        "signature", "vertex", "n", F.coalesce("component", "vertex").alias("component"))
-    links = stored(links.union(_similar(_pairs_between_groups(members, percent), sets, percent)))
+        "signature", "vertex", F.coalesce("component", "vertex").alias("component"))
+    links = stored(links.union(_similar(_pairs_between_groups(members, sets, percent), sets, percent)))
     rows = signed.select("doc_id", "n_shingles", "set_key").join(vertices.select("set_key", "vertex"), "set_key", "left")
     rows = rows.join(connected_components(links), "vertex", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "vertex", "doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def _pairs_between_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a signature but no group yet, and whose sizes allow a link."""
-    members = stored(members)
+def _pairs_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of holders of one signature that are in no common group yet and may still be similar enough.
+
+    Two sets that are similar enough share one of their rarest shingles, as many
+    as may differ and one more.  Texts that have only common passages between them
+    do not, so groups of them cause no pairs.
+    """
     groups = members.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = (groups.groupBy("signature").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                              F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-    members = members.join(mixed.select("signature", "main"), "signature")
-    outside = members.where("component <> main").select("signature", *[F.col(c).alias(f"other_{c}") for c in ("vertex", "n", "component")])
-    fits = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (F.col("component") != F.col("other_component"))
-    return members.join(outside, "signature").where(fits).select(*_pair("vertex", "other_vertex")).distinct()
+    open_ = (members.join(mixed.select("signature", "main"), "signature").groupBy("vertex", "component")
+             .agg(F.max(F.col("component") != F.col("main")).alias("outside")))
+    shingles = stored(sets.join(open_, "vertex").select("vertex", "component", "outside", F.size("shingles").alias("n"),
+                                                        F.explode("shingles").alias("shingle")))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rarest = Window.partitionBy("vertex").orderBy(F.coalesce("texts", F.lit(1)), "shingle")
+    first = stored(shingles.join(common, "shingle", "left").withColumn("left", F.col("n") + 1 - F.row_number().over(rarest))
+                   .where((F.col("texts") > 1) & (100 * F.col("left") >= percent * F.col("n"))).drop("texts"))
+    other = first.where("outside").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("vertex", "component", "n", "left")])
+    enough = (100 + percent) * F.least("left", "other_left") >= percent * (F.col("n") + F.col("other_n"))
+    return (first.join(other, "shingle").where(enough & (F.col("component") != F.col("other_component")))
+            .select(F.least("vertex", "other_vertex").alias("a"), F.greatest("vertex", "other_vertex").alias("b")).distinct())
