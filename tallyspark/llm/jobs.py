@@ -11,6 +11,10 @@ from tallyspark.llm import near_duplicates as near
 from tallyspark.llm import (disclosure, line_quality, packing, phrase_index, repeated_text, set_join, sharding,
                             target_likeness, token_counts, url_filter, whitening)
 
+# Labelled documents from which the trusted n-gram shares are counted, at most.
+TRUSTED_DOCUMENTS = 50_000
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -20,10 +24,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
 
 
-def trusted_texts(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """The documents labelled as good."""
-    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+def trusted_texts(spark: SparkSession, tables_dir: str, docs: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
+    """Up to ``limit`` of the documents labelled as good, picked by their id's hash.
+
+    The limit bounds what is sent to the executors, which is the ids alone; the
+    texts stay where they are read.
+    """
+    good = _table(spark, tables_dir, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
+    return docs.join(F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)), "doc_id", "left_semi")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
