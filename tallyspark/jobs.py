@@ -597,3 +597,46 @@ def stream_prepaid_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     wallets.run_wallet_changes(spark, T.table_path(tables_dir, "usage_events"), _companies(spark, tables_dir),
                                _taxonomy(spark, tables_dir), shared_path(spark, key, "wallet_changes_checkpoint"), target)
     return wallets.wallet_balances(spark.read.schema(wallets.CHANGES).parquet(target), _companies(spark, tables_dir))
+
+
+# --- what other terms would bill ---------------------------------------------------
+
+def rebill_after_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the pending term changes, store the resulting documents, and compare every monthly bill under both."""
+    from tallyspark.plans import term_impact
+    apply_term_changes(spark, tables_dir)
+    events, companies, taxonomy = _contract_inputs(spark, tables_dir)
+    return term_impact.rebill_after_changes(
+        events, taxonomy, _plans(spark, tables_dir), companies, _plans(spark, tables_dir, changed_terms=True),
+        _snapshot(spark, tables_dir, "companies_snapshot"))
+
+
+def plan_level_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a fault of a plan's price levels changes what the customer pays."""
+    from tallyspark.plans import level_impact
+    return level_impact.plan_level_impact(_events(spark, tables_dir), _plans(spark, tables_dir))
+
+
+def renewal_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past usage of every contract that has a successor, billed under both."""
+    from tallyspark.plans import term_impact
+    return term_impact.renewal_impact(*_contract_inputs(spark, tables_dir))
+
+
+def recover_unlinked_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans that bill nothing for want of a warehouse id, with their likely customer and missed payments."""
+    from tallyspark.plans import term_impact
+    return term_impact.recover_unlinked_plans(_events(spark, tables_dir), _plans(spark, tables_dir),
+                                              _companies(spark, tables_dir))
+
+
+def revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue changes per currency, by new, returned, grown, reduced and lost customers."""
+    from tallyspark.plans import contract_billing, revenue
+    return revenue.revenue_movements(contract_billing.monthly_invoices(*_contract_inputs(spark, tables_dir)))
+
+
+def failed_session_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract invoice with and without the sessions that broke off with an error."""
+    from tallyspark.plans import revenue
+    return revenue.failed_session_credits(*_contract_inputs(spark, tables_dir))

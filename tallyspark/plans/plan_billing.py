@@ -57,14 +57,14 @@ def monthly_plan_usage(events: DataFrame, plans: DataFrame) -> DataFrame:
     return usage.unionByName(custom)
 
 
-def price_period_total(n: F.Column) -> F.Column:
+def price_period_total(n: F.Column, levels: str = "levels") -> F.Column:
     """Payment of a period's total: flat, marginal or volume by the plan's model."""
-    has_levels = F.coalesce(F.size("levels"), F.lit(0)) > 0
+    has_levels = F.coalesce(F.size(levels), F.lit(0)) > 0
     model = F.col("pricing_model")
     base = F.col("SingalActionCost")
     return (F.when(~has_levels | (model == "flat"), n * base)
-             .when(model == "tiered_marginal", tiers.marginal_cost(n, F.col("levels")))
-             .otherwise(n * tiers.volume_rate(n, F.col("levels"), base))).cast(schemas.AMOUNT)
+             .when(model == "tiered_marginal", tiers.marginal_cost(n, F.col(levels)))
+             .otherwise(n * tiers.volume_rate(n, F.col(levels), base))).cast(schemas.AMOUNT)
 
 
 def plan_billing_report(events: DataFrame, plans: DataFrame, unit: str = "MONTH", company_id: str | None = None,
