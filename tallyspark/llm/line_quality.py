@@ -133,7 +133,8 @@ def fit_line_model(row: np.ndarray, features: np.ndarray, good: np.ndarray) -> L
 def learn_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
     """Fit a model on up to TRAIN_DOCUMENTS of the labelled documents, picked by their id's hash.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad).  Only line features of the
+    ``labels`` has doc_id and quality (1 good, 0 bad).  Of a document with more than
+    TRAIN_LINES lines, so many from its middle are taken.  Only line features of the
     sample reach the driver.  Returns None if no labelled document has a line.
     """
     sample = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -143,8 +144,10 @@ def learn_line_model(docs: DataFrame, labels: DataFrame) -> LineModel | None:
         for batch in slices(batches):
             lines = read_lines(batch.column("text"))
             at = np.concatenate([[0], np.cumsum(np.bincount(lines.row, minlength=batch.num_rows))])
-            some = np.flatnonzero((np.diff(at) > 0) & (np.diff(at) <= TRAIN_LINES))
-            features = [lines.features[at[k]:at[k + 1]].astype(np.float32).tobytes() for k in some.tolist()]
+            some = np.flatnonzero(np.diff(at))
+            start = at[:-1] + np.maximum(np.diff(at) - TRAIN_LINES, 0) // 2
+            features = [lines.features[start[k]:min(start[k] + TRAIN_LINES, at[k + 1])].astype(np.float32).tobytes()
+                        for k in some.tolist()]
             yield pa.RecordBatch.from_arrays([batch.column("quality").take(pa.array(some)), pa.array(features, pa.binary())],
                                              ["quality", "features"])
 

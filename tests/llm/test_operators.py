@@ -235,3 +235,11 @@ def test_revealing_names_go_wherever_they_stand(spark):
     texts = {r.doc_id: r.text for r in disclosure.sanitise_texts(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert texts[3] == f"[term] [term] {prose(3, 60)} [term], [email] {prose(23, 60)} [term]"
     assert texts[50] == "Only [term], mail example" and texts[51] == "Zorblats stay" and texts[100] == prose(100, 20)
+
+
+def test_long_labelled_documents_teach_the_line_model(spark):
+    good, bad = "The committee met on a quiet morning and agreed.", "$$$ BUY BUY ### 99 99 <<WIN>> $$$"
+    rows = [(k, "\n".join([good if k % 2 else bad] * 100), k % 2) for k in range(20)]  # made-up prose and junk
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = line_quality.learn_line_model(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    assert all((r.score > 0.5) == r.quality for r in line_quality.score_documents(table, model).collect())
