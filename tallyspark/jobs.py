@@ -24,6 +24,7 @@ PERIOD_UNIT = "QUARTER"
 PERIOD_START = "2025-04-01"
 CLOSE_MONTH = "2025-06-01"
 RESTATE_AFTER = "2026-05-15 00:00:00"
+LAST_COMPLETE_MONTH = "2026-06-01"
 
 
 def _events(spark, d):
@@ -640,3 +641,12 @@ def failed_session_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contract invoice with and without the sessions that broke off with an error."""
     from tallyspark.plans import revenue
     return revenue.failed_session_credits(*_contract_inputs(spark, tables_dir))
+
+
+def forecast_usage(spark: SparkSession, tables_dir: str, last_month: str = LAST_COMPLETE_MONTH) -> DataFrame:
+    """Every customer's billable usage of the three months after ``last_month``, with a backtest."""
+    from pyspark.sql import functions as F
+    from tallyspark.plans import forecast
+    report = plan_billing_report(spark, tables_dir, unit="MONTH")
+    usage = report.select("company_id", F.col("period_start").alias("month"), F.col("transaction_count").alias("usage"))
+    return forecast.forecast_usage(usage, last_month)
