@@ -2,10 +2,12 @@
 
 import datetime as dt
 import json
+import random
 import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tests.conftest import contract, plan, rule, tier
 
 from tallyspark import schemas
@@ -101,6 +103,33 @@ def test_assign_ids_collisions(spark, make_plans):
     assert got == {1: "acme_001", 2: "acme_002", 3: "acme_001_001", 4: "solo_co", 5: "solo_co_002"}
 
 
+def test_assign_ids_when_names_look_like_given_ids(spark, make_plans):
+    """Many small families of made-up names, of which any may be another one's numbered id."""
+    rng = random.Random(7)
+    endings = ["", "", "", " 001", " 002", " 003", " 005", " 001 001", " 001 002", " 002 001 001", " 000", " 0001", " 12"]
+    named = [f"{rng.choice(['Co', 'חברה'])}{n if n % 9 else ''}{rng.choice(endings)}" for n in range(150) for _ in range(rng.randint(1, 9))]
+    rng.shuffle(named)
+    forms = [{"form_id": i, "submitted_at": dt.datetime(2026, 1, 1, 0, rng.randint(0, 59)), "mode": "create", "companyname": name}
+             for i, name in enumerate(named)]
+    stored = [f"co{rng.randint(1, 149)}{rng.choice(['', '_001', '_002', '_001_001', '_004'])}" for _ in range(100)] + ["_002", ""]
+    rows = spark.createDataFrame([tuple(f.values()) for f in forms], "form_id long, submitted_at timestamp_ntz, mode string, companyname string")
+    plans = make_plans([plan(i, "x", companyID=s) for i, s in enumerate(stored) if s] + [plan(999, "x")])
+    got = {r.form_id: r.companyID for r in plan_ids.assign_plan_ids(rows, plans).collect()}
+    assert got == _sequential_ids(forms, [s for s in stored if s] + ["plan_999"])
+
+
+def test_assign_ids_of_one_very_common_slug(spark, make_plans):
+    """Names without Latin letters share the empty slug; one more form is named like its second id."""
+    n = 100_000
+    forms = spark.range(n + 1).select(
+        F.col("id").alias("form_id"), F.timestamp_seconds(F.col("id")).cast("timestamp_ntz").alias("submitted_at"),
+        F.lit("create").alias("mode"), F.when(F.col("id") == n, "_001").otherwise("חברה").alias("companyname"))
+    got = plan_ids.assign_plan_ids(forms, make_plans([plan(0, "x")]))
+    assert got.select("companyID").distinct().count() == n + 1
+    assert [r.companyID for r in got.where(f"form_id IN (0, 1, {n - 1}, {n})").orderBy("form_id").collect()] == [
+        "", "_001", f"_{n - 1}", "_001_001"]
+
+
 def _plan_payload(company_id, name="P", cost=1.5, **extra):
     doc = {"companyname": name, "companyID": company_id, "bqCompanyId": "b", "services": [],
            "annualFixedPayment": 0, "minimumMonthlyActions": 0, "SingalActionCost": cost, "currency": "USD",
