@@ -323,6 +323,7 @@ def plan_contract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     from tallyspark.plans import contract_billing
     events, companies, taxonomy = _contract_inputs(spark, tables_dir)
     plans = _plans(spark, tables_dir)
+    events = contract_billing.events_on_both_paths(events, plans, companies)
     report = plan_billing.plan_billing_report(events, plans, "MONTH")
     invoices = contract_billing.monthly_invoices(events, companies, taxonomy)
     return contract_billing.plan_contract_reconciliation(report, invoices, plans, companies)

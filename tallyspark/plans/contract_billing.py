@@ -162,6 +162,12 @@ def unpriced_usage(events: DataFrame, plans: DataFrame, companies: DataFrame) ->
                       F.coalesce(F.col("has_contract_document"), F.lit(False)).alias("has_contract_document"))
 
 
+def events_on_both_paths(events: DataFrame, plans: DataFrame, companies: DataFrame) -> DataFrame:
+    """Events of companies that have both a metered plan and a company document."""
+    both = governing_plans(plans).select("company_id").join(companies.select("company_id"), "company_id", "left_semi")
+    return events.join(checked_broadcast(both), "company_id", "left_semi")
+
+
 def plan_contract_reconciliation(plan_report: DataFrame, invoices: DataFrame, plans: DataFrame,
                                  companies: DataFrame) -> DataFrame:
     """Plan bill against contract invoices per company-month, for companies on both paths.

@@ -14,11 +14,13 @@ are parsed in parallel without Python and without a shuffle:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.json_text import BLANKS, allow_repeated_keys, array_elements, is_object, single_value
 from tallyspark.functions import periods
+from tallyspark.session import checkpointed
+from tallyspark.sources import stores
 
 TEXT_FIELDS = ["company_id", "service_name", "event_name", "flow_id", "form_name", "session_id"]
 INGESTED_COLUMNS = ["company_id", "event_timestamp", "service_name", "event_name", "flow_id", "form_name",
@@ -76,54 +78,78 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.when(is_array, array_objects).otherwise(line_objects).alias("records"))
 
 
-def file_records(parsed: DataFrame) -> DataFrame:
-    """Objects of accepted files with their 1-based position and parsed fields."""
-    rows = parsed.where(F.col("ok")).select(
-        "file_name", F.posexplode("records").alias("pos", "obj"))
+def file_items(parsed: DataFrame) -> DataFrame:
+    """Every object of accepted files with its 1-based position and parsed fields; one row without position for other files."""
+    rows = parsed.select("file_name", "ok", F.posexplode_outer(F.when(F.col("ok"), F.col("records"))).alias("pos", "obj"))
     fields = [F.try_variant_get(F.col("obj"), f"$.{name}", "string").alias(name) for name in TEXT_FIELDS]
     ts_text = F.try_variant_get(F.col("obj"), "$.event_timestamp", "string")
-    return rows.select("file_name", (F.col("pos") + 1).cast("long").alias("record_no"),
+    return rows.select("file_name", "ok", (F.col("pos") + 1).cast("long").alias("record_no"),
                        parse_timestamp_text(ts_text).alias("event_timestamp"), *fields)
 
 
-def accepted_events(parsed: DataFrame) -> DataFrame:
+def accepted(items: DataFrame) -> DataFrame:
     """Events of accepted files whose timestamp is usable, with month and source file."""
-    recs = file_records(parsed).where(F.col("event_timestamp").isNotNull())
-    return recs.select("company_id", "event_timestamp", "service_name", "event_name", "flow_id", "form_name",
-                       "session_id", periods.month_start().alias("event_month"),
-                       F.col("file_name").alias("source_file"))
+    return items.where(F.col("event_timestamp").isNotNull()).select(
+        "company_id", "event_timestamp", "service_name", "event_name", "flow_id", "form_name",
+        "session_id", periods.month_start().alias("event_month"), F.col("file_name").alias("source_file"))
 
 
-def rejected_items(parsed: DataFrame) -> DataFrame:
+def rejected(items: DataFrame) -> DataFrame:
     """Rejected files ('malformed_json', record_no NULL) and objects ('bad_timestamp')."""
-    bad_files = parsed.where(~F.col("ok")).select(
-        "file_name", F.lit(None).cast("long").alias("record_no"), F.lit("malformed_json").alias("reason"))
-    bad_records = file_records(parsed).where(F.col("event_timestamp").isNull()).select(
-        "file_name", "record_no", F.lit("bad_timestamp").alias("reason"))
-    return bad_files.unionByName(bad_records)
+    sound = F.coalesce("ok", F.lit(False))
+    reason = F.when(~F.col("ok"), "malformed_json").when(
+        sound & F.col("record_no").isNotNull() & F.col("event_timestamp").isNull(), "bad_timestamp")
+    return items.select("file_name", "record_no", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def ingest_event_files(files: DataFrame) -> DataFrame:
     """Accepted events of every uploaded file (see module docstring for the rules)."""
-    return accepted_events(parse_files(files))
+    return accepted(file_items(parse_files(files)))
 
 
 def quarantine_event_files(files: DataFrame) -> DataFrame:
     """Every file or object the ingest rejects, with the reason."""
-    return rejected_items(parse_files(files))
+    return rejected(file_items(parse_files(files)))
+
+
+LOAD_MARKS = "source_file string, loaded boolean"
+
+
+def _load_marks(spark: SparkSession, path: str, events_path: str) -> DataFrame:
+    """Which files were loaded; started from the stored events if there is no such table yet."""
+    marks = stores.read_store(spark, path, LOAD_MARKS)
+    if marks is None:
+        stored = stores.read_store(spark, events_path, "source_file string")
+        known = spark.createDataFrame([], "source_file string") if stored is None else stored.distinct()
+        stores.append(known.withColumn("loaded", F.lit(True)), path)
+        marks = spark.read.schema(LOAD_MARKS).parquet(path)
+    return marks.withColumnRenamed("source_file", "file_name")
 
 
 def load_event_files(files: DataFrame, events_path: str, quarantine_path: str) -> None:
     """Append accepted events (partitioned by event_month) and rejects to their tables.
 
-    A file already present in the event table, or a reject already in the
-    quarantine table, is not written again, so reruns and replays of the same
-    files append nothing.
+    Files loaded before are passed over, so reruns and replays append nothing.
+    Which ones those are stands in a small table beside the events (``events_path``
+    with ``_files`` added): a file is marked before its events are written, and as
+    loaded after it.  The stored events are searched only for files that a
+    stopped load left with the first mark alone.
     """
-    parsed = parse_files(files)
-    from tallyspark.sources import stores
-    stores.append_new(rejected_items(parsed), quarantine_path, ["file_name", "record_no", "reason"])
-    stores.append_new(accepted_events(parsed), events_path, ["source_file"], partition_by="event_month")
+    spark = files.sparkSession
+    marks_path = f"{events_path.rstrip('/')}_files"
+    marks = _load_marks(spark, marks_path, events_path)
+    items = checkpointed(file_items(parse_files(files.join(marks.where("loaded"), "file_name", "left_anti"))))
+    if items.isEmpty() and stores.read_store(spark, events_path, "source_file string") is not None:
+        return
+    names = items.select("file_name").distinct()
+    events = accepted(items)
+    if not names.join(marks, "file_name", "left_semi").isEmpty():
+        events = stores.not_stored(events, events_path, ["source_file"])
+    marked = names.withColumnRenamed("file_name", "source_file")
+    stores.append(marked.withColumn("loaded", F.lit(False)), marks_path)
+    stores.append_new(rejected(items), quarantine_path, QUARANTINE_COLUMNS)
+    stores.append(events, events_path, "event_month")
+    stores.append(marked.withColumn("loaded", F.lit(True)), marks_path)
 
 
 def read_event_files(spark, path: str) -> DataFrame:

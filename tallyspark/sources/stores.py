@@ -22,28 +22,37 @@ def read_store(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
-def append_new(df: DataFrame, path: str, key_cols: list[str], partition_by: str | None = None) -> None:
-    """Append the rows of ``df`` whose key is not stored yet.
-
-    Rows are keyed by ``key_cols`` (for events: the source file), so running
-    the same load twice appends nothing the second time.
-    """
+def not_stored(df: DataFrame, path: str, key_cols: list[str]) -> DataFrame:
+    """The rows of ``df`` whose key the table at ``path`` does not hold yet."""
     existing = read_store(df.sparkSession, path, df.schema)
-    new = df
-    if existing is not None:
-        stored = existing.select(*[existing[c].alias(f"stored_{c}") for c in key_cols]).distinct()
-        same = None
-        for c in key_cols:
-            cond = df[c].eqNullSafe(stored[f"stored_{c}"])
-            same = cond if same is None else same & cond
-        new = df.join(stored, same, "left_anti")
-    writer = new.write.mode("append").options(**COMMIT)
+    if existing is None:
+        return df
+    stored = existing.select(*[existing[c].alias(f"stored_{c}") for c in key_cols]).distinct()
+    same = None
+    for c in key_cols:
+        cond = df[c].eqNullSafe(stored[f"stored_{c}"])
+        same = cond if same is None else same & cond
+    return df.join(stored, same, "left_anti")
+
+
+def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Append the rows of ``df`` to the table at ``path``."""
+    writer = df.write.mode("append").options(**COMMIT)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     df.sparkSession.catalog.refreshByPath(path)
 
 
+def append_new(df: DataFrame, path: str, key_cols: list[str], partition_by: str | None = None) -> None:
+    """Append the rows of ``df`` whose key is not stored yet.
+
+    Rows are keyed by ``key_cols``, so running the same load twice appends
+    nothing the second time.
+    """
+    append(not_stored(df, path, key_cols), path, partition_by)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**COMMIT)

@@ -6,6 +6,7 @@ import re
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
@@ -134,6 +135,30 @@ def test_load_twice_appends_nothing(spark, data_root):
     assert first == second and first[0] == event_files.ingest_event_files(files).count()
 
 
+def test_stopped_load_is_completed_without_repeats(spark, data_root, monkeypatch):
+    """A load may stop before or after its events are written; the next one ends with the same tables."""
+    files = tables.read_table(spark, f"{data_root}/sf0.001", "event_files")
+    wanted = event_files.ingest_event_files(files).count(), event_files.quarantine_event_files(files).count()
+    assert min(wanted) > 0
+    append = event_files.stores.append
+    for stop_at in (2, 3, 4, 5):
+        out = tempfile.mkdtemp(prefix="tallyspark-test-")
+        calls = []
+
+        def stopping(*args, stop_at=stop_at, calls=calls, **options):
+            calls.append(args)
+            if len(calls) == stop_at:
+                raise InterruptedError
+            append(*args, **options)
+
+        monkeypatch.setattr(event_files.stores, "append", stopping)
+        with pytest.raises(InterruptedError):
+            event_files.load_event_files(files, f"{out}/events", f"{out}/quarantine")
+        monkeypatch.setattr(event_files.stores, "append", append)
+        event_files.load_event_files(files, f"{out}/events", f"{out}/quarantine")
+        assert (spark.read.parquet(f"{out}/events").count(), spark.read.parquet(f"{out}/quarantine").count()) == wanted
+
+
 def test_file_stream_equals_batch_across_restart(spark, data_root):
     folder = f"{data_root}/sf0.01"
     files = tables.read_table(spark, folder, "event_files").orderBy("received_at").collect()
