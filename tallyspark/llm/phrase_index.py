@@ -16,8 +16,9 @@ from tallyspark.llm.storage import stored
 
 INDEX = ("doc_ids array<bigint>, word_starts array<bigint>, terms array<bigint>, posting_starts array<bigint>, "
          "postings array<int>")
-# Items are searched for in blocks of this many characters; a block is what each task holds at once.
-ITEM_BLOCK_CHARS = 32 << 20
+# Items are searched for in blocks of about this many characters, one after the other.  The driver and each
+# task hold the phrases of one block, about 17 bytes for each of its characters.
+ITEM_BLOCK_CHARS = 4 << 20
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -102,19 +103,22 @@ def match_phrases(shard: dict[str, np.ndarray], phrases: Phrases, slop: int) ->
 HITS = "shard bigint, row bigint, spans array<struct<first:bigint,last:bigint>>, items array<string>"
 
 
-def _search(index: DataFrame, item_ids: list[str | None], phrases: list[Phrases], slop: int) -> DataFrame:
-    """Per document with matches: the word ranges they cover and the items they come from."""
-    shared = index.sparkSession.sparkContext.broadcast(phrases)  # at most one block of items
-    names = np.array(item_ids, dtype=object)
+def _search(index: DataFrame, item_ids: list[list[str | None]], phrases: list[Phrases], slop: int) -> DataFrame:
+    """Per document with matches: the word ranges they cover and the items they come from.
+
+    ``item_ids`` holds, for each text searched for, the ids of the items with it.
+    """
+    shared = index.sparkSession.sparkContext.broadcast((item_ids, phrases))  # at most one block of items
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, phrases = shared.value
         for batch in batches:
             for k in range(batch.num_rows):
                 shard = {name: batch.column(name)[k].values.to_numpy() for name in
                          ("word_starts", "terms", "posting_starts", "postings")}
                 bounds = shard["word_starts"]
                 steps, pairs = np.zeros(bounds[-1] + 1, np.int64), [np.zeros((0, 2), np.int64)]
-                for some in shared.value:
+                for some in phrases:
                     phrase, start = match_phrases(shard, some, slop)
                     np.add.at(steps, start, 1)
                     np.add.at(steps, start + some.terms.shape[1], -1)
@@ -125,7 +129,8 @@ def _search(index: DataFrame, item_ids: list[str | None], phrases: list[Phrases]
                 for row in np.unique(pairs[:, 0]).tolist():
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], covered[bounds[row]:bounds[row + 1]], [False]])))
                     spans = [{"first": a, "last": b} for a, b in edges.reshape(-1, 2).tolist()]
-                    found.append((batch.column("shard")[k].as_py(), row, spans, list(names[pairs[pairs[:, 0] == row, 1]])))
+                    items = [name for text in pairs[pairs[:, 0] == row, 1].tolist() for name in names[text]]
+                    found.append((batch.column("shard")[k].as_py(), row, spans, items))
                     if len(found) >= 1000:
                         yield flush()
         yield flush()
@@ -140,7 +145,9 @@ def _search(index: DataFrame, item_ids: list[str | None], phrases: list[Phrases]
         found.clear()
         return batch
 
-    return index.mapInArrow(search, HITS)
+    hits = stored(index.mapInArrow(search, HITS))
+    shared.destroy()
+    return hits
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 13, slop: int = 0,
@@ -159,14 +166,16 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 13, slop:
     repeated rows are judged one by one.
     """
     index = stored(build_index(docs))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Equal texts are searched for once; the struct keeps items without an id.
+    texts = stored(items.where("text IS NOT NULL").groupBy("text")
+                   .agg(F.collect_set(F.struct(F.col("item_id").cast("string").alias("id"))).alias("items")))
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // ITEM_BLOCK_CHARS) + 1
-    items = items.select(F.col("item_id").cast("string"), "text")
     found = []
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
+        rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
         phrases = item_phrases(pa.array([r.text for r in rows], pa.string()), length)
-        found.append(_search(index, [r.item_id for r in rows], phrases, slop))
+        found.append(_search(index, [[i.id for i in r["items"]] for r in rows], phrases, slop))
     hits = (reduce(DataFrame.union, found).groupBy("shard", "row")
             .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
