@@ -2,31 +2,27 @@
 
 An action is one session billed under one rule in one month, and it counts on
 the day of its earliest event.  A late event can move an action to an earlier
-day, so the stream keeps every action's day as state and passes on changes: an
-action more on a day, or one less where it counted before.  Each micro-batch
-stores its changes under its own number.  A batch that is repeated after a stop
-replaces what it had stored, so nothing is lost or counted twice.
+day, so each micro-batch stores the first day of its actions, compares them with
+those of the batches before it, and stores the changes: an action more on a day,
+or one less where it counted before.  Both are stored under the batch's number.
+A batch that is repeated after a stop replaces what it had stored, so nothing is
+lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark import schemas
 from tallyspark.functions import periods
 from tallyspark.operators import contracts
 from tallyspark.operators.invoicing import PREPAID
-from tallyspark.sources.stores import COMMIT
-from tallyspark.streaming.sessions import ROCKSDB
+from tallyspark.sources.stores import COMMIT, overwrite_table
 from tallyspark.streaming.tables import stream_table
 
 ACTION = ["company_id", "contract_idx", "month", "rule_idx", "session_id"]
-ACTION_DAYS = "company_id string, contract_idx int, month date, rule_idx int, session_id string, day date"
+ACTION_DAYS = "company_id string, contract_idx int, rule_idx int, session_id string, day date, batch long, month date"
 CHANGES = "company_id string, contract_idx int, day date, actions long"
 # events that match no rule stand for the contract itself, which then has a wallet without any action
 NO_RULE, NO_SESSION = -1, ""
@@ -45,40 +41,36 @@ def action_days(events: DataFrame, companies: DataFrame, taxonomy: DataFrame) ->
                           F.when(found, F.col("session_id")).otherwise(NO_SESSION).alias("session_id"), periods.event_date().alias("day"))
 
 
-def first_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The earliest day of each action within a batch, so that frequent ones are few before the shuffle."""
-    for batch in batches:
-        yield batch.groupby(ACTION, as_index=False, sort=False)["day"].min()
-
-
-def day_changes(key: tuple, days: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an action's earliest day; return how that changes the number of actions per day."""
-    day = min(batch["day"].min() for batch in days)
-    before = state.get[0] if state.exists else None
-    if before is not None and before <= day:
-        return
-    state.update((day,))
-    counts = key[3] != NO_RULE
-    rows = [(key[0], key[1], day, int(counts))]
-    if before is not None and counts:
-        rows.append((key[0], key[1], before, -1))
-    yield pd.DataFrame(rows, columns=["company_id", "contract_idx", "day", "actions"])
+def day_changes(days: DataFrame, known: DataFrame) -> DataFrame:
+    """How the first ``days`` of some actions change the number of actions per day, given the days ``known`` before."""
+    before = known.groupBy(*ACTION).agg(F.min("day").alias("before"))
+    moved = days.join(before, ACTION, "left").where("before IS NULL OR day < before")
+    counts = (F.col("rule_idx") != NO_RULE).cast("long")
+    changes = F.array(F.struct(F.col("day"), counts.alias("actions")), F.struct(F.col("before").alias("day"), (-counts).alias("actions")))
+    return (moved.select("company_id", "contract_idx", F.inline(changes)).where("day IS NOT NULL")
+            .groupBy("company_id", "contract_idx", "day").agg(F.sum("actions").alias("actions")))
 
 
 def run_wallet_changes(spark: SparkSession, source: str, companies: DataFrame, taxonomy: DataFrame, checkpoint: str,
                        target: str, max_files_per_trigger: int | None = None) -> None:
-    """Process all event files now in ``source``, which a restart does not read again, and store the daily changes in ``target``."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    """Process all event files now in ``source``, which a restart does not read again, and store the daily changes in ``target``.
+
+    The first days of all actions are kept beside it, in ``<target>_actions``, by
+    batch and month; a batch reads only the months that it has events of.
+    """
+    actions = f"{target}_actions"
     days = action_days(stream_table(spark, source, schemas.EVENTS, max_files_per_trigger), companies, taxonomy)
-    changes = (days.mapInPandas(first_days, ACTION_DAYS).groupBy(*ACTION)
-               .applyInPandasWithState(day_changes, CHANGES, "day date", "update", GroupStateTimeout.NoTimeout))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        daily = batch.groupBy("company_id", "contract_idx", "day").agg(F.sum("actions").alias("actions"))
-        daily.write.mode("overwrite").options(**COMMIT).parquet(f"{target}/batch={batch_id}")
-
-    (changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+        first = batch.groupBy(*ACTION).agg(F.min("day").alias("day")).hint("rebalance", "month")
+        overwrite_table(first, f"{actions}/batch={batch_id}", "month")
+        stored = batch.sparkSession.read.schema(ACTION_DAYS).parquet(actions)
+        new = stored.where(F.col("batch") == batch_id)
+        months = [row.month for row in new.select("month").distinct().collect()]
+        known = stored.where((F.col("batch") < batch_id) & F.col("month").isin(months))
+        day_changes(new.drop("batch"), known).write.mode("overwrite").options(**COMMIT).parquet(f"{target}/batch={batch_id}")
+
+    (days.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 

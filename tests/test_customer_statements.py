@@ -151,6 +151,17 @@ def test_wallets_do_not_depend_on_arrival_order(spark, tmp_path, taxonomy, make_
         ("p", 0, 2, 4, 0, dt.date(2026, 5, 9)), ("q", 0, 2, 0, 2, None)}
 
 
+def test_a_batch_moves_actions_to_earlier_days_only(spark):
+    def may(day):
+        return dt.date(2026, 5, day)
+
+    schema = "company_id string, contract_idx int, month date, rule_idx int, session_id string, day date"
+    known = spark.createDataFrame([("p", 0, may(1), 0, s, may(day)) for s, day in (("a", 9), ("a", 5), ("b", 3))], schema)
+    days = spark.createDataFrame([("p", 0, may(1), 0, "a", may(4)), ("p", 0, may(1), 0, "b", may(3)), ("p", 0, may(1), 0, "c", may(5)),
+                                  ("q", 0, may(1), wallets.NO_RULE, wallets.NO_SESSION, may(2))], schema)
+    assert {tuple(r) for r in wallets.day_changes(days, known).collect()} == {("p", 0, may(4), 1), ("p", 0, may(5), 0), ("q", 0, may(2), 0)}
+
+
 def test_streams_read_tables_of_several_files(spark, data_root, tmp_path):
     for name in ("usage_events", "event_files", "company_contracts", "event_taxonomy"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
