@@ -19,6 +19,8 @@ INDEX = ("doc_ids array<bigint>, word_starts array<bigint>, terms array<bigint>,
 # Items are searched for in blocks of about this many characters, one after the other.  The driver and each
 # task hold the phrases of one block, about 17 bytes for each of its characters.
 ITEM_BLOCK_CHARS = 4 << 20
+# Shards take several megabytes each, and the shards of one file are in memory together.
+SHARDS_PER_FILE = 4
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, length: int = 13, slop:
     or more).  Texts that are NULL or have no words contain and match nothing;
     repeated rows are judged one by one.
     """
-    index = stored(build_index(docs))
+    index = stored(build_index(docs), SHARDS_PER_FILE)
     # Equal texts are searched for once; the struct keeps items without an id.
     texts = stored(items.where("text IS NOT NULL").groupBy("text")
                    .agg(F.collect_set(F.struct(F.col("item_id").cast("string").alias("id"))).alias("items")))

@@ -243,3 +243,14 @@ def test_long_labelled_documents_teach_the_line_model(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     model = line_quality.learn_line_model(table.select("doc_id", "text"), table.select("doc_id", "quality"))
     assert all((r.score > 0.5) == r.quality for r in line_quality.score_documents(table, model).collect())
+
+
+def test_phrase_index_keeps_few_shards_in_one_file(spark, monkeypatch):
+    tables, store = [], phrase_index.stored
+    monkeypatch.setattr(phrase_index, "stored", lambda *args: tables.append(store(*args)) or tables[-1])
+    # made-up texts, each longer than a shard
+    docs = spark.range(9).select(F.col("id").alias("doc_id"), F.expr("repeat('some words ', 400000)").alias("text")).coalesce(1)
+    items = spark.createDataFrame([("i", "words some words")], "item_id string, text string")
+    assert {(r.n_words, r.n_hit) for r in phrase_index.benchmark_overlap(docs, items).collect()} == {(800_000, 799_999)}
+    shards = [r["count"] for r in tables[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(shards) == 9 and max(shards) <= phrase_index.SHARDS_PER_FILE
