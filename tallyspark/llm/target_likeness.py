@@ -16,6 +16,8 @@ GRAM_BYTES, BUCKET_BITS = 4, 15
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WORDS = 10, 20, 5
 MIN_LOG_RATIO = -0.5
+# the counts take about 60 bytes of memory for each byte of text judged at once
+JUDGED_BYTES = 1 << 20
 LINES = WordRule(np.arange(256) != 10, np.arange(256, dtype=np.uint8))
 
 
@@ -44,7 +46,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=JUDGED_BYTES):
             data, offsets = text_buffer(batch.column("text"))
             buckets = gram_buckets(data)
             total += np.bincount(buckets[_inside(offsets, len(buckets))], minlength=len(total))
@@ -130,7 +132,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_log_ratio: float =
     docs = docs.drop(*COUNTS, "base_failed", "log_ratio", "kept")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=JUDGED_BYTES):
             counts = text_statistics(batch.column("text"))
             added = [pa.array(counts[name]) for name in COUNTS] + [pa.array(mean_log_ratio(batch.column("text"), shared.value))]
             yield pa.RecordBatch.from_arrays(batch.columns + added, batch.schema.names + COUNTS + ["log_ratio"])

@@ -254,3 +254,16 @@ def test_phrase_index_keeps_few_shards_in_one_file(spark, monkeypatch):
     assert {(r.n_words, r.n_hit) for r in phrase_index.benchmark_overlap(docs, items).collect()} == {(800_000, 799_999)}
     shards = [r["count"] for r in tables[0].groupBy(F.input_file_name()).count().collect()]
     assert sum(shards) == 9 and max(shards) <= phrase_index.SHARDS_PER_FILE
+
+
+def test_quality_rules_judge_few_bytes_at_once(spark, monkeypatch):
+    slices = target_likeness.slices
+
+    def checked(*args, **options):
+        for part in slices(*args, **options):
+            assert part.nbytes < 2 << 20
+            yield part
+
+    monkeypatch.setattr(target_likeness, "slices", checked)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('made up ', 250)").alias("text")).coalesce(1)
+    assert target_likeness.judge_documents(docs, docs).where("n_words = 500").count() == 3000
