@@ -12,6 +12,8 @@ from tallyspark import schemas
 EDGE_SPACES = " \t\r\n"
 REPAIRED = ("company_id", "service_name")
 EVENT_KEYS = [c for c in schemas.EVENT_COLUMNS if c != "ingested_at"]
+# A task keeps all its different events in memory, about 300 bytes each and twice.
+EVENTS_PER_TASK = 250_000
 
 CLEAN_EVENTS_SQL = """
 WITH repaired AS (
@@ -42,10 +44,12 @@ def clean_events(events: DataFrame) -> DataFrame:
     """One row per event that can be billed, with its earliest arrival and the number of stored ``copies``.
 
     Rows are the same event when all columns but the arrival time are equal, NULL
-    counting as equal to NULL.  Copies collapse before the shuffle.
+    counting as equal to NULL.  Few events have copies, so rows are dealt to tasks by
+    event before they are grouped, in parts whose size does not depend on the log's.
     """
     usable = repair_events(events).where("company_id IS NOT NULL AND event_timestamp IS NOT NULL")
-    return usable.groupBy(*EVENT_KEYS).agg(F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies")) \
+    parts = max(events.sparkSession.sparkContext.defaultParallelism, events.count() // EVENTS_PER_TASK + 1)
+    return usable.repartition(parts, *EVENT_KEYS).groupBy(*EVENT_KEYS).agg(F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("copies")) \
         .select(*schemas.EVENT_COLUMNS, "copies")
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark import jobs
 from tallyspark.operators import breakdown, changes, cleaning, contracts, invoicing, sessions, terms
@@ -162,6 +163,15 @@ def test_a_batch_moves_actions_to_earlier_days_only(spark):
     assert {tuple(r) for r in wallets.day_changes(days, known).collect()} == {("p", 0, may(4), 1), ("p", 0, may(5), 0), ("q", 0, may(2), 0)}
 
 
+def test_cleaning_tasks_do_not_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "EVENTS_PER_TASK", 20)
+    row = ("c", "2026-01-01 00:00:00", "ocr", "x", None, None)
+    events = event_rows(spark, [(*row, f"s{k}") for k in range(2000)]).coalesce(1)
+    clean = cleaning.clean_events(events)
+    assert clean.count() == 2000
+    assert max(r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
 def test_streams_read_tables_of_several_files(spark, data_root, tmp_path):
     for name in ("usage_events", "event_files", "company_contracts", "event_taxonomy"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
